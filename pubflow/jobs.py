@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubflow.config import new_table_path
 from pubflow.functions.areas import Taxonomy
-from pubflow.plans import areas, authors, catalog, collaboration, decades
+from pubflow.plans import areas, authors, catalog, collaboration, decades, updates
 from pubflow.plans.papers import authorships as _authorships
 from pubflow.sources.tables import Catalog
 
@@ -254,3 +254,39 @@ def top_coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
 def author_profiles(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return collaboration.author_profiles(c.articles, c.inproceedings)
+
+
+# Area change log -----------------------------------------------------------
+
+def latest_area_changes(spark: SparkSession, root: str) -> DataFrame:
+    return updates.latest_area_changes(_tables(spark, root).area_updates)
+
+
+def late_area_updates(spark: SparkSession, root: str) -> DataFrame:
+    return updates.late_area_updates(_tables(spark, root).area_updates)
+
+
+def rejected_area_updates(spark: SparkSession, root: str) -> DataFrame:
+    return updates.rejected_area_updates(_tables(spark, root).area_updates)
+
+
+def unmatched_area_updates(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return updates.unmatched_area_updates(c.area_updates, c.inproceedings, c.articles)
+
+
+def curator_activity(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return updates.curator_activity(c.area_updates, c.inproceedings)
+
+
+def apply_area_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged conference table (plus quarantine and unknown-key report) and return it."""
+    c = _tables(spark, root)
+    path = updates.write_area_updates(
+        c.inproceedings, _tax(c), c.area_updates, c.articles,
+        new_table_path(spark, "inproc_updated"),
+        new_table_path(spark, "area_updates_quarantine"),
+        new_table_path(spark, "area_updates_unmatched"),
+    )
+    return spark.read.parquet(path).select(*areas.INPROC_COLUMNS)
