@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubflow.config import new_table_path
 from pubflow.functions.areas import Taxonomy
-from pubflow.plans import areas, authors, catalog, collaboration, decades, updates
+from pubflow.plans import areas, authors, catalog, collaboration, decades, ingest, updates
 from pubflow.plans.papers import authorships as _authorships
 from pubflow.sources.tables import Catalog
 
@@ -290,3 +290,43 @@ def apply_area_updates(spark: SparkSession, root: str) -> DataFrame:
         new_table_path(spark, "area_updates_unmatched"),
     )
     return spark.read.parquet(path).select(*areas.INPROC_COLUMNS)
+
+
+# Dump ingest ---------------------------------------------------------------
+
+def xml_record_scan(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.xml_record_scan(_tables(spark, root).dump_lines)
+
+
+def xml_entity_decode(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.xml_entity_decode(_tables(spark, root).dump_lines)
+
+
+def xml_field_extract(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.xml_field_extract(_tables(spark, root).dump_lines)
+
+
+def ingest_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Write the publication table (by kind) and the quarantine from the dump; return the table."""
+    table = new_table_path(spark, "dump_publications")
+    ingest.write_ingest(
+        _tables(spark, root).dump_lines, table,
+        new_table_path(spark, "dump_quarantine"), new_table_path(spark, "dump_staging"),
+    )
+    return spark.read.parquet(table).select(*ingest.PUBLICATION_COLUMNS)
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_rejects(_tables(spark, root).dump_lines)
+
+
+def ingest_record_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_record_audit(_tables(spark, root).dump_lines)
+
+
+def title_markup_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.title_markup_prefix(_tables(spark, root).dump_lines)
+
+
+def dump_kind_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.dump_kind_counts(_tables(spark, root).dump_lines)
