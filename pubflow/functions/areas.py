@@ -77,8 +77,14 @@ class Taxonomy:
         return F.element_at(F.create_map(*pairs), venue)
 
 
-def with_area(df: DataFrame, taxonomy: Taxonomy, venue_col: str = "booktitle", out: str = "area") -> DataFrame:
-    """``df`` with column ``out`` set to the taxonomy area of ``venue_col``, else UNKNOWN."""
+def with_area(df: DataFrame, taxonomy: Taxonomy | None, venue_col: str = "booktitle", out: str = "area") -> DataFrame:
+    """``df`` with column ``out`` set to the taxonomy area of ``venue_col``, else UNKNOWN.
+
+    With ``taxonomy`` None the rows are already tagged: their ``area``
+    column is used as it is.
+    """
+    if taxonomy is None:
+        return df if out == "area" else df.withColumn(out, F.col("area"))
     if taxonomy.mapping is not None:
         return df.withColumn(out, F.coalesce(taxonomy.lookup(F.col(venue_col)), F.lit(UNKNOWN)))
     tax = taxonomy.frame.select(F.col("venue").alias("__venue"), F.col("area").alias("__area"))
@@ -86,12 +92,14 @@ def with_area(df: DataFrame, taxonomy: Taxonomy, venue_col: str = "booktitle", o
     return joined.withColumn(out, F.coalesce(F.col("__area"), F.lit(UNKNOWN))).drop("__venue", "__area")
 
 
-def in_area(df: DataFrame, taxonomy: Taxonomy, area: str, venue_col: str = "booktitle") -> DataFrame:
+def in_area(df: DataFrame, taxonomy: Taxonomy | None, area: str, venue_col: str = "booktitle") -> DataFrame:
     """Rows of ``df`` whose venue maps to ``area``.
 
     For a known area this is ``venue IN (...)``, which Parquet pushes into
     the scan and uses to skip row groups.
     """
+    if taxonomy is None:
+        return df.where(F.col("area") == area)
     venues = taxonomy.venues_of(area)
     if venues is not None and area != UNKNOWN:
         return df.where(F.col(venue_col).isin(venues))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubflow.config import new_table_path
 from pubflow.functions.areas import Taxonomy
-from pubflow.plans import areas, authors, catalog, collaboration, decades, ingest, updates
+from pubflow.plans import approx, areas, authors, catalog, collaboration, decades, graph, ingest, report, updates
 from pubflow.plans.papers import authorships as _authorships
 from pubflow.sources.tables import Catalog
 
@@ -330,3 +330,35 @@ def title_markup_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_kind_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dump_kind_counts(_tables(spark, root).dump_lines)
+
+
+# Graph, approximate summaries, report --------------------------------------
+
+def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return graph.coauthor_components(c.articles, c.inproceedings)
+
+
+def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return graph.collaboration_distance(c.articles, c.inproceedings)
+
+
+def approx_distinct_authors_per_decade(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return approx.approx_distinct_authors_per_decade(c.articles, c.inproceedings)
+
+
+def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return approx.approx_top_authors(c.articles, c.inproceedings)
+
+
+def approx_collaborator_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return approx.approx_collaborator_quantiles(c.articles, c.inproceedings)
+
+
+def run_report(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return report.run_report(c.articles, c.inproceedings, _tax(c), new_table_path(spark, "report_tagged"))

@@ -2,7 +2,9 @@
 
 Every job here derives the area from the taxonomy and ignores any area
 stored by an earlier tagging run, except ``area_tag_changes``, which
-compares the two.
+compares the two. Jobs that accept ``taxonomy=None`` instead read the
+``area`` column of a conference table that has already been tagged, as
+the one-shot report does.
 """
 
 from __future__ import annotations
@@ -35,9 +37,10 @@ def write_tagged(inproceedings: DataFrame, taxonomy: Taxonomy, path: str) -> str
     return write_new_table(assign_area(inproceedings, taxonomy), path)
 
 
-def papers_per_area(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def papers_per_area(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Conference papers per area, UNKNOWN included."""
-    tagged = with_area(inproceedings.select("booktitle"), taxonomy)
+    cols = ["booktitle"] + (["area"] if taxonomy is None else [])
+    tagged = with_area(inproceedings.select(*cols), taxonomy)
     return tagged.groupBy("area").agg(F.count(F.lit(1)).alias("papers"))
 
 
@@ -100,7 +103,7 @@ WHERE i.area IS NOT NULL AND i.area <> coalesce(v.area, 'UNKNOWN')
 """
 
 
-def area_trend_per_decade(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def area_trend_per_decade(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Conference papers per decade and area, all five areas."""
     conf = conference_papers(inproceedings, taxonomy).where(F.col("decade").isNotNull())
     return conf.groupBy("decade", "area").agg(F.count(F.lit(1)).alias("papers"))
@@ -111,13 +114,13 @@ SELECT decade, area, count(*) AS papers FROM conf_d WHERE decade IS NOT NULL GRO
 """
 
 
-def conference_authorships(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def conference_authorships(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """``pubkey, area, year, decade, author`` per conference paper and distinct name."""
     conf = conference_papers(inproceedings, taxonomy)
     return explode_authors(conf, ["pubkey", "area", "year", "decade"])
 
 
-def author_decade_areas(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def author_decade_areas(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Distinct (author, decade, known area) memberships from dated conference papers."""
     au = conference_authorships(inproceedings, taxonomy)
     return au.where((F.col("area") != UNKNOWN) & F.col("decade").isNotNull()).select("author", "decade", "area").distinct()
@@ -128,7 +131,7 @@ SELECT DISTINCT author, decade, area FROM conf_authorship WHERE area <> 'UNKNOWN
 """
 
 
-def author_area_decade_counts(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def author_area_decade_counts(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Conference papers per author, area (all five) and decade."""
     au = conference_authorships(inproceedings, taxonomy).where(F.col("decade").isNotNull())
     return au.groupBy("author", "area", "decade").agg(F.count(F.lit(1)).alias("papers"))
@@ -139,7 +142,7 @@ SELECT author, area, decade, count(*) AS papers FROM conf_authorship WHERE decad
 """
 
 
-def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """``author, mask``: one bit per known area the author published in (bit i = KNOWN_AREAS[i]).
 
     A bitwise-or aggregate combines map-side, so prolific authors cost one
@@ -152,7 +155,7 @@ def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame
     return au.groupBy("author").agg(F.bit_or(bit.cast("int")).alias("mask"))
 
 
-def authors_by_area_count(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def authors_by_area_count(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Authors of conference papers by how many distinct known areas they published in."""
     masks = author_area_masks(inproceedings, taxonomy)
     return masks.groupBy(F.bit_count("mask").cast("int").alias("areas")).agg(F.count(F.lit(1)).alias("authors"))
@@ -165,7 +168,7 @@ SELECT CAST(n AS INTEGER) AS areas, count(*) AS authors FROM (
 """
 
 
-def authors_in_n_areas(inproceedings: DataFrame, taxonomy: Taxonomy, n: int = 2) -> DataFrame:
+def authors_in_n_areas(inproceedings: DataFrame, taxonomy: Taxonomy | None, n: int = 2) -> DataFrame:
     """One row: the number of authors with exactly ``n`` known areas."""
     masks = author_area_masks(inproceedings, taxonomy)
     return masks.agg(F.count_if(F.bit_count("mask") == n).alias("authors"))
@@ -178,7 +181,7 @@ SELECT count(*) AS authors FROM (
 """
 
 
-def area_overlap(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def area_overlap(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Authors having both areas, for all 16 ordered pairs of known areas."""
     masks = author_area_masks(inproceedings, taxonomy)
     per_mask = masks.groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
@@ -209,9 +212,10 @@ FROM k k1, k k2
 """
 
 
-def top_authors_in_area(inproceedings: DataFrame, taxonomy: Taxonomy, area: str = "Database", k: int = 20) -> DataFrame:
+def top_authors_in_area(inproceedings: DataFrame, taxonomy: Taxonomy | None, area: str = "Database", k: int = 20) -> DataFrame:
     """The ``k`` authors with most conference papers in ``area``; ties by name."""
-    papers_in = in_area(inproceedings.select("_id", "booktitle", "authors"), taxonomy, area)
+    cols = ["_id", "booktitle", "authors"] + (["area"] if taxonomy is None else [])
+    papers_in = in_area(inproceedings.select(*cols), taxonomy, area)
     counts = explode_authors(papers_in, []).groupBy("author").agg(F.count(F.lit(1)).alias("papers"))
     return top_k(counts, [F.col("papers").desc(), F.col("author").asc()], k)
 
@@ -222,7 +226,7 @@ GROUP BY 1 ORDER BY papers DESC, author LIMIT 20
 """
 
 
-def top_authors_per_area(inproceedings: DataFrame, taxonomy: Taxonomy, k: int = 20) -> DataFrame:
+def top_authors_per_area(inproceedings: DataFrame, taxonomy: Taxonomy | None, k: int = 20) -> DataFrame:
     """The ``k`` best authors of each of the five areas, ranked 1..k."""
     au = conference_authorships(inproceedings, taxonomy)
     counts = au.groupBy("area", "author").agg(F.count(F.lit(1)).alias("papers"))

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubflow.functions.areas import Taxonomy, with_area
 from pubflow.operators.ranking import top_k, top_k_per_group
@@ -59,9 +60,9 @@ SELECT count(*) AS authors FROM j LEFT JOIN c ON j.author = c.author WHERE j.n >
 """
 
 
-def cohort_totals(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, area: str = "Database", since: int = 2000) -> DataFrame:
+def cohort_totals(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy | None, area: str = "Database", since: int = 2000) -> DataFrame:
     """Every author of a conference paper in ``area`` with their papers since ``since``, zeros kept."""
-    p = papers(articles, inproceedings)
+    p = papers(articles, inproceedings, with_stored_area=taxonomy is None)
     p = with_area(p, taxonomy, "venue", "area")
     p = p.withColumn("in_cohort", (F.col("kind") == INPROCEEDINGS) & (F.col("area") == area))
     au = explode_authors(p, ["in_cohort", "year"])
@@ -83,7 +84,7 @@ SELECT cohort.author, coalesce(t.n, 0) AS papers FROM cohort LEFT JOIN t ON coho
 """
 
 
-def top_cohort_authors(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, area: str = "Database", since: int = 2000, k: int = 5) -> DataFrame:
+def top_cohort_authors(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy | None, area: str = "Database", since: int = 2000, k: int = 5) -> DataFrame:
     """The ``k`` cohort members with most papers since ``since``; ties by name."""
     totals = cohort_totals(articles, inproceedings, taxonomy, area, since)
     return top_k(totals, [F.col("papers").desc(), F.col("author").asc()], k)
@@ -136,7 +137,7 @@ def fold_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def folded_name(names: pd.Series) -> pd.Series:
     """Vectorised ``fold_name`` (Spark has no Unicode normalisation or full case folding)."""
     return names.map(fold_name)

@@ -19,24 +19,33 @@ ARTICLE = "article"
 INPROCEEDINGS = "inproceedings"
 
 
-def papers(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """``pubkey, kind, title, authors, venue, year_text, year, decade`` for both kinds."""
+def papers(articles: DataFrame, inproceedings: DataFrame, with_stored_area: bool = False) -> DataFrame:
+    """``pubkey, kind, title, authors, venue, year_text, year, decade`` for both kinds.
+
+    ``with_stored_area`` also carries the conference rows' ``area`` (null for journal rows).
+    """
     art = articles.select(
         F.col("_id").alias("pubkey"), F.lit(ARTICLE).alias("kind"), "title", "authors",
         F.col("journal").alias("venue"), F.col("year").alias("year_text"),
+        *([F.lit(None).cast("string").alias("area")] if with_stored_area else []),
     )
     inp = inproceedings.select(
         F.col("_id").alias("pubkey"), F.lit(INPROCEEDINGS).alias("kind"), "title", "authors",
         F.col("booktitle").alias("venue"), F.col("year").alias("year_text"),
+        *(["area"] if with_stored_area else []),
     )
     both = art.unionByName(inp)
     return both.withColumn("year", parse_year(F.col("year_text"))).withColumn("decade", decade_of(F.col("year")))
 
 
-def conference_papers(inproceedings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Conference papers with their taxonomy area (stored area ignored), year and decade."""
+def conference_papers(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
+    """Conference papers with their taxonomy area (stored area ignored), year and decade.
+
+    With ``taxonomy`` None the stored ``area`` column of an already tagged table is used.
+    """
+    tagged = ["area"] if taxonomy is None else []
     inp = inproceedings.select(
-        F.col("_id").alias("pubkey"), "authors", "booktitle", F.col("year").alias("year_text"),
+        F.col("_id").alias("pubkey"), "authors", "booktitle", F.col("year").alias("year_text"), *tagged,
     )
     inp = with_area(inp, taxonomy, "booktitle", "area")
     return inp.withColumn("year", parse_year(F.col("year_text"))).withColumn("decade", decade_of(F.col("year")))
