@@ -46,19 +46,30 @@ def xml_field_extract(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_dump(lines: DataFrame) -> DataFrame:
-    """Every paper record with its parsed fields and ``reason`` (null when it loads)."""
-    p = parse_records(scan_records(lines))
+def screen_records(parsed: DataFrame) -> DataFrame:
+    """Parsed records with ``early_reason``: the first of the per-record checks that fails."""
     early = (
         F.when(~F.col("well_formed"), F.lit("malformed"))
         .when(F.col("bad_entity"), F.lit("bad_entity"))
         .when(~F.col("keyed"), F.lit("missing_key"))
     )
-    p = p.withColumn("__early", early)
-    passing = F.when(F.col("__early").isNull(), F.col("pubkey"))
+    return parsed.withColumn("early_reason", early)
+
+
+def resolve_duplicates(screened: DataFrame) -> DataFrame:
+    """Add ``reason``: the early reason, else ``duplicate_key`` when another passing record shares the key.
+
+    Keys are compared over every record in ``screened``, across files.
+    """
+    passing = F.when(F.col("early_reason").isNull(), F.col("pubkey"))
     same_key = F.count(passing).over(Window.partitionBy(passing))
-    reason = F.coalesce(F.col("__early"), F.when(same_key > 1, F.lit("duplicate_key")))
-    return p.withColumn("reason", reason).drop("__early")
+    reason = F.coalesce(F.col("early_reason"), F.when(same_key > 1, F.lit("duplicate_key")))
+    return screened.withColumn("reason", reason).drop("early_reason")
+
+
+def parse_dump(lines: DataFrame) -> DataFrame:
+    """Every paper record with its parsed fields and ``reason`` (null when it loads)."""
+    return resolve_duplicates(screen_records(parse_records(scan_records(lines))))
 
 
 def loaded_papers(parsed: DataFrame) -> DataFrame:

@@ -1,0 +1,33 @@
+"""Once-per-batch folder writes for ``foreachBatch`` sinks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def batch_folder(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/batch_id={batch_id}"
+
+
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write ``df`` to the batch's folder unless an earlier attempt completed it.
+
+    A completed write leaves ``_SUCCESS``; an interrupted one leaves only
+    the committer's temporary files, which the next attempt's commit
+    replaces, so appending is safe.
+    """
+    folder = batch_folder(sink, batch_id)
+    if _exists(df.sparkSession, folder + "/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(folder)
+
+
+def has_batches(spark: SparkSession, sink: str) -> bool:
+    return _exists(spark, sink)
