@@ -24,7 +24,9 @@ def _input_roots(df: DataFrame) -> list[str]:
 
 def _norm(path: str) -> str:
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    return p
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
