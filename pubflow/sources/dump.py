@@ -9,8 +9,8 @@ lines are cut into fixed-size blocks of line numbers; a small table of
 the last record start in each block gives every block the record that is
 open when it begins, and a running maximum inside each block assigns
 every line to its record. Lines are then gathered per (block, record) in
-the same partitioning, and only the few records that straddle a block
-boundary are gathered a second time.
+the same partitioning, and one keyed regroup merges the few records that
+straddle a block boundary while whole records pass through alone.
 """
 
 from __future__ import annotations
@@ -102,24 +102,22 @@ def scan_records(lines: DataFrame, kinds=PAPER_KINDS, lines_per_block: int = LIN
         F.collect_list(F.struct("line_no", "text")).alias("lines"),
     )
     starts_here = F.floor(F.col("s") / F.lit(lines_per_block)) == F.col(blk)
-    whole = frags.where(starts_here & F.col("end").isNotNull()).select(
-        "file_name", "s", "k", "end", "last", "lines"
-    )
-    split = (
-        frags.where(~(starts_here & F.col("end").isNotNull()))
-        .groupBy("file_name", "s", "k")
+    # A fragment holding its record's start and end is the whole record and keeps
+    # its own group; fragments of a record crossing block boundaries share group -1.
+    # A group without its start fragment is only the tail after a record that
+    # closed in an earlier block.
+    complete = starts_here & F.col("end").isNotNull()
+    recs = (
+        frags.withColumn("__g", F.when(complete, F.col(blk)).otherwise(F.lit(-1)))
+        .groupBy("file_name", "s", "k", "__g")
         .agg(
             F.bool_or(starts_here).alias("has_start"),
             F.min("end").alias("end"),
             F.max("last").alias("last"),
             F.flatten(F.collect_list("lines")).alias("lines"),
         )
-        # A group without its start fragment is only the tail after a record
-        # that closed in an earlier block.
         .where("has_start")
-        .drop("has_start")
     )
-    recs = whole.unionByName(split)
     end_line = F.coalesce(F.col("end"), F.col("last"))
     kept = F.array_sort(F.filter("lines", lambda x: x["line_no"] <= end_line))
     return recs.select(
