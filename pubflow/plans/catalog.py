@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubflow.functions.names import distinct_names, named
-from pubflow.functions.years import decade_of, is_bad_year, is_padded_year, parse_year
+from pubflow.functions.names import distinct_names
+from pubflow.functions.years import is_bad_year, is_padded_year
 from pubflow.plans.papers import ARTICLE, INPROCEEDINGS, papers
 from pubflow.plans.sqlparts import PAPERS_CTE
 from pubflow.sources.writers import write_new_table

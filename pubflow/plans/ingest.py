@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pubflow.functions.entities import decode_references
 from pubflow.functions.names import distinct_names
 from pubflow.functions.years import parse_year
-from pubflow.sources.dump import PAPER_KINDS, parse_records, scan_records, start_kind, top_level_records
+from pubflow.sources.dump import FIELD_ELEMENTS, parse_records, scan_records, start_kind, top_level_records
 from pubflow.sources.writers import write_new_table
 
 PUBLICATION_COLUMNS = ["pubkey", "kind", "title", "authors", "venue", "year"]
@@ -102,32 +102,45 @@ def title_markup_prefix(lines: DataFrame) -> DataFrame:
     return ok.select("pubkey", "title_prefix")
 
 
-def paper_start_counts(lines: DataFrame) -> DataFrame:
-    """Per file, the number of lines that begin a paper record."""
-    return lines.groupBy("file_name").agg(F.count_if(start_kind(F.col("text")) != "").alias("starts"))
+def line_counts(lines: DataFrame, field_elements=FIELD_ELEMENTS) -> DataFrame:
+    """Per file, in one pass: paper start lines and other top-level records.
+
+    Top-level starts are lines beginning with an element name that is not a
+    field or inline element; the first of them in a file is the document
+    root, which is not a record.
+    """
+    name = F.regexp_extract(F.col("text"), r"^<([A-Za-z_][A-Za-z0-9._:-]*)", 1)
+    cand = (name != "") & ~name.isin(list(field_elements))
+    paper = start_kind(F.col("text")) != ""
+    first = F.min_by(F.struct(paper.alias("paper"), F.lit(True).alias("seen")), F.when(cand, F.col("line_no")))
+    per = lines.groupBy("file_name").agg(
+        F.count_if(paper).alias("starts"),
+        F.count_if(cand & ~paper).alias("__other"),
+        first.alias("__root"),
+    )
+    root_is_other = F.coalesce(F.col("__root.seen") & ~F.col("__root.paper"), F.lit(False))
+    return per.select(
+        "file_name", "starts",
+        (F.col("__other") - F.when(root_is_other, 1).otherwise(0)).alias("other_records"),
+    )
 
 
 def _audit(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    files = lines.select("file_name").distinct()
     per = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    others = (
-        top_level_records(lines).where(~F.col("kind").isin(list(PAPER_KINDS)))
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("other_records"))
-    )
-    out = files.join(per, "file_name", "left").join(others, "file_name", "left")
+    out = line_counts(lines).join(per, "file_name", "left")
     return out.select(
         "file_name",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["records", "loaded", "rejected", "other_records"]],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["records", "loaded", "rejected", "other_records", "starts"]],
     )
 
 
 def ingest_record_audit(lines: DataFrame) -> DataFrame:
     """Per dump file: paper records found, loaded and rejected, and other top-level records."""
-    return _audit(lines, parse_dump(lines))
+    return _audit(lines, parse_dump(lines)).drop("starts")
 
 
 def dump_kind_counts(lines: DataFrame) -> DataFrame:
@@ -161,10 +174,7 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str, stagin
     write_new_table(loaded_papers(staged), table_path, ["kind"])
     write_new_table(rejected_records(staged), quarantine_path)
     audit = _audit(lines, staged)
-    check = audit.join(paper_start_counts(lines), "file_name", "left").where(
-        F.coalesce(F.col("starts"), F.lit(0)) != F.col("loaded") + F.col("rejected")
-    )
-    bad = check.select("file_name").limit(5).collect()
+    bad = audit.where(F.col("starts") != F.col("loaded") + F.col("rejected")).select("file_name").limit(5).collect()
     if bad:
         raise RecordCountMismatch(f"paper records lost in files: {[r[0] for r in bad]}")
-    return audit
+    return audit.drop("starts")

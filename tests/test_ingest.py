@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from pubflow.plans import ingest
 from pubflow.sources.dump import scan_records
