@@ -8,6 +8,7 @@ of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,22 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Raises when neither ``spark.checkpoint.dir`` nor a SparkContext
-    checkpoint folder is set: writing scratch tables to a machine-local
-    folder would lose them with the executor that wrote them.
+    On a cluster, raises when neither ``spark.checkpoint.dir`` nor a
+    SparkContext checkpoint folder is set: writing scratch tables to a
+    machine-local folder would lose them with the executor that wrote them.
+    A local-mode session runs every task on this machine, so there a fresh
+    folder of its own is created and registered once.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            root = sc.getCheckpointDir()
         except Exception:
             root = None
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pubflow-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder "

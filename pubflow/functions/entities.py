@@ -77,9 +77,14 @@ def _rewrite(text: Column, replace_ref) -> Column:
 def _code_of(ref: Column) -> Column:
     """Code point of a numeric reference body (``#252`` or ``#xFC``)."""
     is_hex = ref.startswith("#x") | ref.startswith("#X")
-    return F.when(is_hex, F.conv(F.substring(ref, 3, 1 << 30), 16, 10).cast("bigint")).otherwise(
-        F.substring(ref, 2, 1 << 30).cast("bigint")
+    hex_digits = F.substring(ref, 3, 1 << 30)
+    dec_digits = F.substring(ref, 2, 1 << 30)
+    # More than 8 hex or 10 decimal digits can never name a Unicode character.
+    code = (
+        F.when(is_hex & (F.length(hex_digits) <= 8), F.conv(hex_digits, 16, 10).try_cast("bigint"))
+        .when(~is_hex & (F.length(dec_digits) <= 10), dec_digits.try_cast("bigint"))
     )
+    return F.when((code >= 0) & (code <= 0x10FFFF), code)
 
 
 def decode_references(text: Column) -> Column:
@@ -91,7 +96,9 @@ def decode_references(text: Column) -> Column:
     chars = _map({**XML_ENTITIES, **{n: chr(cp) for n, cp in LATIN1_ENTITIES.items()}})
 
     def replace(ref: Column) -> Column:
-        return F.when(ref.startswith("#"), _char_of_code(_code_of(ref))).otherwise(F.element_at(chars, ref))
+        # A numeric reference outside Unicode stays as written.
+        numeric = F.coalesce(_char_of_code(_code_of(ref)), F.concat(F.lit("&"), ref, F.lit(";")))
+        return F.when(ref.startswith("#"), numeric).otherwise(F.element_at(chars, ref))
 
     return F.when(~has_unknown_entity(text), _rewrite(text, replace))
 

@@ -93,10 +93,25 @@ def test_odd_records(spark):
 
 
 def test_entity_decode(spark):
-    rows = [("f", 1, "a &amp;uuml; b &uuml; &#252; &#xFC; &lt;i&gt;"), ("f", 2, "x &zzlig; y"), ("f", 3, "plain")]
+    rows = [
+        ("f", 1, "a &amp;uuml; b &uuml; &#252; &#xFC; &lt;i&gt;"),
+        ("f", 2, "x &zzlig; y"),
+        ("f", 3, "plain"),
+        ("f", 4, "huge &#99999999999999999999999; &#xFFFFFFFFFFFFFFFFFF; &#x1F600;"),
+    ]
     df = spark.createDataFrame(rows, DUMP_LINES_SCHEMA)
     got = {r["line_no"]: (r["text_out"], r["ok"]) for r in ingest.xml_entity_decode(df).collect()}
-    assert got == {1: ("a &uuml; b ü ü ü <i>", True), 2: (None, False)}
+    assert got == {
+        1: ("a &uuml; b ü ü ü <i>", True),
+        2: (None, False),
+        4: ("huge &#99999999999999999999999; &#xFFFFFFFFFFFFFFFFFF; \U0001F600", True),
+    }
+
+
+def test_reference_outside_unicode_is_malformed(spark):
+    rows = [("f", 1, '<article key="k"><title>x &#99999999999999999999; y</title></article>')]
+    df = spark.createDataFrame(rows, DUMP_LINES_SCHEMA)
+    assert [tuple(r) for r in ingest.ingest_rejects(df).collect()] == [("f", 1, "article", "k", "malformed")]
 
 
 @pytest.mark.parametrize("block", [3, 7, 1 << 20])
