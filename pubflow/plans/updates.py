@@ -25,6 +25,8 @@ CHANGE_COLUMNS = ["update_id", "pubkey", "area", "changed_at", "received_at", "c
 
 # Width of the arrival-time buckets used to spread a busy key: one hour, in microseconds.
 ARRIVAL_BUCKET_US = 3_600_000_000
+# Sub-groups per key when matching late changes with the changes that overtook them.
+LATE_SALTS = 16
 
 
 def is_valid_area(area) -> F.Column:
@@ -78,12 +80,16 @@ SELECT pubkey, update_id, area, changed_at, changes FROM (
 """
 
 
-def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
+def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_US, salts: int = LATE_SALTS) -> DataFrame:
     """Valid changes that arrived after a newer change to the same key had arrived.
 
     Lateness is a running maximum of ``changed_at`` along arrival order,
-    computed per (key, arrival bucket). Only late rows are then matched to
-    the earlier-arrived newer changes to find the least such ``update_id``.
+    computed per (key, arrival bucket). Only the late rows are then matched
+    with the earlier-arrived newer changes of their key to find the least
+    such ``update_id``. That match is salted: every candidate change goes to
+    one of ``salts`` sub-groups of its key and each late row is copied to
+    all of them, so a key with very many changes is spread over ``salts``
+    tasks instead of one.
     """
     v = valid_changes(area_updates).select(
         "update_id", "pubkey", "changed_at", "received_at",
@@ -91,11 +97,16 @@ def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_U
     )
     flagged = max_before(v, ["pubkey"], "r_us", "c_us", bucket_us, "newest_before")
     late = flagged.where(F.col("newest_before") > F.col("c_us")).drop("newest_before")
+    late = late.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     y = v.select(
         F.col("pubkey").alias("y_pubkey"), F.col("update_id").alias("y_id"),
         F.col("c_us").alias("y_c"), F.col("r_us").alias("y_r"),
+        F.pmod(F.xxhash64("update_id"), F.lit(salts)).cast("int").alias("y_salt"),
+    )
+    cond = (
+        (late["pubkey"] == y["y_pubkey"]) & (late["__salt"] == y["y_salt"])
+        & (y["y_c"] > late["c_us"]) & (y["y_r"] < late["r_us"])
     )
-    cond = (late["pubkey"] == y["y_pubkey"]) & (y["y_c"] > late["c_us"]) & (y["y_r"] < late["r_us"])
     matched = late.join(y, cond, "inner")
     return matched.groupBy("update_id", "pubkey", "changed_at", "received_at").agg(F.min("y_id").alias("overtaken_by"))
 
