@@ -73,22 +73,34 @@ def scan_records(lines: DataFrame, kinds=PAPER_KINDS, lines_per_block: int = LIN
     record starts keeps the lines up to there and has ``terminated`` false.
     """
     blk = "__blk"
+    kinds = list(kinds)
+    # (start line, kind) packed into one long, start line first, so that block
+    # summaries and running maxima stay fixed-width hash aggregates.
+    width = len(kinds) + 1
+    code = F.lit(0)
+    for i, k in enumerate(kinds):
+        code = F.when(F.col("__kind") == k, F.lit(i + 1)).otherwise(code)
     l = lines.select("file_name", "line_no", "text")
     l = l.withColumn("__kind", start_kind(F.col("text"), kinds)).withColumn(
         blk, F.floor(F.col("line_no") / F.lit(lines_per_block))
     ).withColumn(
-        "__mark", F.when(F.col("__kind") != "", F.struct(F.col("line_no").alias("s"), F.col("__kind").alias("k")))
+        "__mark", F.when(F.col("__kind") != "", F.col("line_no") * F.lit(width) + code)
     )
     per_block = l.groupBy("file_name", blk).agg(F.max("__mark").alias("__last"))
     before = Window.partitionBy("file_name").orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select("file_name", blk, F.max("__last").over(before).alias("__carry"))
 
     running = Window.partitionBy("file_name", blk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    kind_names = F.array(*[F.lit(k) for k in kinds])
     owned = (
-        l.join(carry, ["file_name", blk], "inner")
+        l.drop("__kind").join(carry, ["file_name", blk], "inner")
         .withColumn("__rec", F.coalesce(F.max("__mark").over(running), F.col("__carry")))
         .where(F.col("__rec").isNotNull())
-        .select("file_name", blk, "line_no", "text", F.col("__rec.s").alias("s"), F.col("__rec.k").alias("k"))
+        .select(
+            "file_name", blk, "line_no", "text",
+            F.floor(F.col("__rec") / F.lit(width)).alias("s"),
+            F.element_at(kind_names, (F.col("__rec") % F.lit(width)).cast("int")).alias("k"),
+        )
     )
     closes = F.instr(F.col("text"), F.concat(F.lit("</"), F.col("k"), F.lit(">"))) > 0
     self_closing = (F.col("line_no") == F.col("s")) & F.col("text").rlike(
