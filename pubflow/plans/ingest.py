@@ -62,7 +62,10 @@ def resolve_duplicates(screened: DataFrame) -> DataFrame:
     Keys are compared over every record in ``screened``, across files.
     """
     passing = F.when(F.col("early_reason").isNull(), F.col("pubkey"))
-    same_key = F.count(passing).over(Window.partitionBy(passing))
+    # Records that already failed carry no key to compare; each gets a group of
+    # its own so that many rejects never gather in one task.
+    own = F.concat_ws("\u0000", F.col("file_name"), F.col("start_line").cast("string"))
+    same_key = F.count(passing).over(Window.partitionBy(passing.isNull(), F.coalesce(passing, own)))
     reason = F.coalesce(F.col("early_reason"), F.when(same_key > 1, F.lit("duplicate_key")))
     return screened.withColumn("reason", reason).drop("early_reason")
 
