@@ -51,29 +51,42 @@ def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def bfs_distances(incidence: DataFrame, source: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, distance``: fewest links from ``source`` to every node it reaches.
 
     One level per round: the groups of the frontier not yet expanded, then
-    their nodes not yet reached.
+    their nodes not yet reached. Each level is checkpointed once and the
+    levels are kept as parts, so no round rewrites what earlier rounds found.
     """
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
     inc = incidence.select("group", "node").distinct().checkpoint()
-    reached = spark.createDataFrame([(source, 0)], "node string, distance int")
-    reached = inc.select("node").distinct().join(reached, "node").checkpoint()
-    frontier = reached.select("node")
-    expanded = spark.createDataFrame([], "group string")
+    start = spark.createDataFrame([(source, 0)], "node string, distance int")
+    levels = [inc.select("node").distinct().join(start, "node").checkpoint()]
+    group_levels = [spark.createDataFrame([], "group string")]
+    frontier = levels[0].select("node")
     for d in range(1, max_rounds + 1):
-        groups = inc.join(frontier, "node", "left_semi").select("group").distinct().join(expanded, "group", "left_anti").checkpoint()
+        groups = (
+            inc.join(frontier, "node", "left_semi").select("group").distinct()
+            .join(_union_all(group_levels), "group", "left_anti")
+            .checkpoint()
+        )
         nxt = (
             inc.join(groups, "group", "left_semi").select("node").distinct()
-            .join(reached, "node", "left_anti")
+            .join(_union_all(levels).select("node"), "node", "left_anti")
+            .withColumn("distance", F.lit(d))
             .checkpoint()
         )
         if nxt.limit(1).count() == 0:
-            return reached
-        reached = reached.unionByName(nxt.withColumn("distance", F.lit(d))).checkpoint()
-        expanded = expanded.unionByName(groups).checkpoint()
-        frontier = nxt
+            return _union_all(levels)
+        levels.append(nxt)
+        group_levels.append(groups)
+        frontier = nxt.select("node")
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
