@@ -362,3 +362,13 @@ def approx_collaborator_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def run_report(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return report.run_report(c.articles, c.inproceedings, _tax(c), new_table_path(spark, "report_tagged"))
+
+
+def venue_growth(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return decades.venue_growth(c.articles, c.inproceedings)
+
+
+def author_careers(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return authors.author_careers(c.articles, c.inproceedings)

@@ -154,3 +154,34 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
     folded = counts.withColumn("folded", folded_name(F.col("author")))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return folded.withColumn("spellings", spellings).where(F.col("spellings") > 1).select("folded", "author", "papers")
+
+
+def author_careers(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Per author with a dated paper: first and last decade, active decades and papers per active decade.
+
+    ``active_decades`` counts decades with at least one dated paper;
+    ``span_decades`` is the number of decades from first to last inclusive.
+    """
+    au = paper_authorships(articles, inproceedings).where(F.col("decade").isNotNull())
+    per_decade = au.groupBy("author", "decade").agg(F.count(F.lit(1)).alias("n"))
+    out = per_decade.groupBy("author").agg(
+        F.min("decade").alias("first_decade"),
+        F.max("decade").alias("last_decade"),
+        F.count(F.lit(1)).alias("active_decades"),
+        F.sum("n").alias("dated_papers"),
+    )
+    return out.select(
+        "author", "first_decade", "last_decade",
+        ((F.col("last_decade") - F.col("first_decade")) / 10 + 1).cast("int").alias("span_decades"),
+        "active_decades", "dated_papers",
+        (F.col("dated_papers") / F.col("active_decades")).alias("papers_per_active_decade"),
+    )
+
+
+AUTHOR_CAREERS_SQL = "WITH" + PAPERS_CTE + """,
+d AS (SELECT author, decade, count(*) AS n FROM authorship WHERE decade IS NOT NULL GROUP BY 1, 2)
+SELECT author, min(decade) AS first_decade, max(decade) AS last_decade,
+       CAST((max(decade) - min(decade)) / 10 + 1 AS INTEGER) AS span_decades,
+       count(*) AS active_decades, sum(n) AS dated_papers, sum(n) / count(*) AS papers_per_active_decade
+FROM d GROUP BY 1
+"""

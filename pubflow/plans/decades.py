@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubflow.functions.names import team_size
@@ -56,3 +56,30 @@ SELECT kind, decade, count(*) AS papers, avg(team) AS avg_team, CAST(max(team) A
        count(*) FILTER (WHERE team = 1) AS solo_papers
 FROM t GROUP BY 1, 2
 """
+
+
+def venue_growth(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Papers per kind, venue and decade, with the change from the venue's previous active decade.
+
+    The window runs over the aggregated (kind, venue, decade) rows, which
+    number at most venues x decades, never over papers.
+    """
+    p = papers(articles, inproceedings).where(F.col("decade").isNotNull() & F.col("venue").isNotNull())
+    counts = p.groupBy("kind", "venue", "decade").agg(F.count(F.lit(1)).alias("papers"))
+    prev = F.lag("papers").over(Window.partitionBy("kind", "venue").orderBy("decade"))
+    prev_decade = F.lag("decade").over(Window.partitionBy("kind", "venue").orderBy("decade"))
+    return counts.select(
+        "kind", "venue", "decade", "papers",
+        prev_decade.alias("previous_decade"),
+        (F.col("papers") - prev).alias("change"),
+    )
+
+
+VENUE_GROWTH_SQL = "WITH" + PAPERS_CTE + """,
+c AS (SELECT kind, venue, decade, count(*) AS papers FROM decaded
+      WHERE decade IS NOT NULL AND venue IS NOT NULL GROUP BY 1, 2, 3)
+SELECT kind, venue, decade, papers,
+       lag(decade) OVER (PARTITION BY kind, venue ORDER BY decade) AS previous_decade,
+       papers - lag(papers) OVER (PARTITION BY kind, venue ORDER BY decade) AS change
+FROM c
+"""
