@@ -38,14 +38,14 @@ def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         group_label = inc.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         offer = inc.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
         stepped = labels.join(offer, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         jumped = stepped.join(target, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
