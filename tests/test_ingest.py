@@ -1,5 +1,7 @@
 """Dump ingest against plain-Python versions of the same rules."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -124,10 +126,11 @@ def test_record_boundaries_do_not_depend_on_blocks(spark, block):
     assert got == want
 
 
-def test_stored_dump_matches_brute_force(spark):
-    root = data_root("sf0.01")
-    if root is None:
-        pytest.skip("TEST_DATA_DIR not set")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_dump_matches_brute_force(spark, scale):
+    root = data_root(scale)
+    if root is None or not os.path.isdir(root):
+        pytest.skip("TEST_DATA_DIR does not hold this scale")
     table = pq.read_table(f"{root}/dump_lines.parquet").to_pylist()
     lines = [(r["file_name"], r["line_no"], r["text"]) for r in table]
     check(spark, lines)
