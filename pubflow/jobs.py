@@ -372,3 +372,13 @@ def venue_growth(spark: SparkSession, root: str) -> DataFrame:
 def author_careers(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return authors.author_careers(c.articles, c.inproceedings)
+
+
+def coauthor_strength(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return collaboration.coauthor_strength(c.articles, c.inproceedings)
+
+
+def area_shift(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return areas.area_shift(c.inproceedings, _tax(c))

@@ -9,7 +9,7 @@ the one-shot report does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubflow.functions.areas import KNOWN_AREAS, UNKNOWN, Taxonomy, in_area, with_area
@@ -240,3 +240,42 @@ SELECT * FROM (
   FROM (SELECT area, author, count(*) AS papers FROM conf_authorship GROUP BY 1, 2)
 ) WHERE rank <= 20
 """
+
+
+def area_shift(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
+    """Authors whose main known area changes from one active decade to their next.
+
+    An author's main area in a decade is the known area with most of their
+    conference papers that decade, ties by area name. The window runs over
+    one row per author and decade, so its groups are bounded by the number
+    of decades.
+    """
+    au = conference_authorships(inproceedings, taxonomy).where(
+        (F.col("area") != UNKNOWN) & F.col("decade").isNotNull()
+    )
+    counts = au.groupBy("author", "decade", "area").agg(F.count(F.lit(1)).alias("papers"))
+    main = counts.groupBy("author", "decade").agg(
+        F.min(F.struct((-F.col("papers")).alias("neg"), F.col("area").alias("area"))).alias("m")
+    ).select("author", "decade", F.col("m.area").alias("area"), (-F.col("m.neg")).alias("papers"))
+    w = Window.partitionBy("author").orderBy("decade")
+    shifted = main.select(
+        "author",
+        F.lag("decade").over(w).alias("from_decade"),
+        F.lag("area").over(w).alias("from_area"),
+        F.col("decade").alias("to_decade"),
+        F.col("area").alias("to_area"),
+    )
+    return shifted.where(F.col("from_area").isNotNull() & (F.col("from_area") != F.col("to_area")))
+
+
+AREA_SHIFT_SQL = "WITH" + CONF_CTE + """,
+c AS (SELECT author, decade, area, count(*) AS papers FROM conf_authorship
+      WHERE area <> 'UNKNOWN' AND decade IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT author, decade, area FROM (
+        SELECT *, row_number() OVER (PARTITION BY author, decade ORDER BY papers DESC, area) AS rn FROM c
+      ) WHERE rn = 1),
+s AS (SELECT author, lag(decade) OVER (PARTITION BY author ORDER BY decade) AS from_decade,
+             lag(area) OVER (PARTITION BY author ORDER BY decade) AS from_area,
+             decade AS to_decade, area AS to_area FROM m)
+SELECT * FROM s WHERE from_area IS NOT NULL AND from_area <> to_area
+"""
