@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pubflow.functions.areas import Taxonomy
@@ -20,7 +21,17 @@ from pubflow.plans.updates import (
     CHANGE_COLUMNS, is_valid_area, merge_area_changes, winning_changes,
 )
 from pubflow.sources.tables import AREA_UPDATES_SCHEMA
-from pubflow.streaming.sinks import has_batches, write_batch_once
+from pubflow.streaming.sinks import read_batches, write_batch_once
+
+
+WINNERS_LOG_SCHEMA = T.StructType([
+    T.StructField("pubkey", T.StringType()),
+    T.StructField("update_id", T.LongType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("changes", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
 def start(
@@ -37,7 +48,7 @@ def start(
         d = batch.select(*CHANGE_COLUMNS).dropDuplicates(["update_id"])
         write_batch_once(d.where(~is_valid_area(F.col("area"))), quarantine_sink, batch_id)
         winners = winning_changes(d.where(is_valid_area(F.col("area"))))
-        write_batch_once(winners.withColumn("batch_id", F.lit(batch_id)), winners_sink, batch_id)
+        write_batch_once(winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")), winners_sink, batch_id)
 
     return (
         changes.writeStream.foreachBatch(write)
@@ -49,9 +60,7 @@ def start(
 
 def current_winners(spark: SparkSession, winners_sink: str) -> DataFrame:
     """Per key, the greatest valid change seen so far."""
-    if not has_batches(spark, winners_sink):
-        return spark.createDataFrame([], "pubkey string, update_id bigint, area string, changed_at timestamp")
-    log = spark.read.parquet(winners_sink)
+    log = read_batches(spark, winners_sink, WINNERS_LOG_SCHEMA)
     best = F.max(F.struct("changed_at", "update_id", "area")).alias("w")
     return log.groupBy("pubkey").agg(best).select(
         "pubkey", "w.update_id", "w.area", "w.changed_at"
@@ -65,6 +74,5 @@ def current_table(spark: SparkSession, inproceedings: DataFrame, taxonomy: Taxon
 
 def current_quarantine(spark: SparkSession, quarantine_sink: str) -> DataFrame:
     """Invalid changes seen so far, each once."""
-    if not has_batches(spark, quarantine_sink):
-        return spark.createDataFrame([], AREA_UPDATES_SCHEMA)
-    return spark.read.parquet(quarantine_sink).select(*CHANGE_COLUMNS).dropDuplicates(["update_id"])
+    log = read_batches(spark, quarantine_sink, AREA_UPDATES_SCHEMA)
+    return log.select(*CHANGE_COLUMNS).dropDuplicates(["update_id"])

@@ -10,11 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pubflow.plans.papers import papers
 from pubflow.sources.tables import ARTICLE_SCHEMA, INPROC_SCHEMA
-from pubflow.streaming.sinks import write_batch_once
+from pubflow.streaming.sinks import read_batches, write_batch_once
+
+
+COUNTS_LOG_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("decade", T.IntegerType()),
+    T.StructField("papers", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
 def running_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
@@ -35,7 +44,7 @@ def start(
     inp = reader.schema(INPROC_SCHEMA).parquet(inproc_source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id)), sink, batch_id)
+        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink, batch_id)
 
     return (
         running_counts(art, inp).writeStream.outputMode("update")
@@ -48,7 +57,7 @@ def start(
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The counts after every committed batch: the latest row per (kind, decade)."""
-    log = spark.read.parquet(sink)
+    log = read_batches(spark, sink, COUNTS_LOG_SCHEMA)
     latest = F.max_by(F.col("papers"), F.col("batch_id"))
     return log.groupBy("kind", "decade").agg(latest.alias("papers")).select(
         "kind", F.col("decade").cast("int").alias("decade"), F.col("papers").cast("bigint").alias("papers")

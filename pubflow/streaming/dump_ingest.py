@@ -18,7 +18,7 @@ from pubflow.plans.ingest import loaded_papers, rejected_records, resolve_duplic
 from pubflow.sources.dump import parse_records, scan_records
 from pubflow.sources.tables import DUMP_LINES_SCHEMA
 from pubflow.sources.writers import write_new_table
-from pubflow.streaming.sinks import write_batch_once
+from pubflow.streaming.sinks import committed_batches, write_batch_once
 
 
 def start(
@@ -32,8 +32,7 @@ def start(
     lines = reader.parquet(lines_source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        screened = screen_records(parse_records(scan_records(batch)))
-        write_batch_once(screened.withColumn("batch_id", F.lit(batch_id)), staging_sink, batch_id)
+        write_batch_once(_screened(batch).withColumn("batch_id", F.lit(batch_id)), staging_sink, batch_id)
 
     return (
         lines.writeStream.foreachBatch(write)
@@ -43,8 +42,17 @@ def start(
     )
 
 
+def _screened(batch: DataFrame) -> DataFrame:
+    return screen_records(parse_records(scan_records(batch)))
+
+
 def _resolved(spark: SparkSession, staging_sink: str) -> DataFrame:
-    return resolve_duplicates(spark.read.parquet(staging_sink).drop("batch_id"))
+    paths = committed_batches(spark, staging_sink)
+    if not paths:
+        staged = _screened(spark.createDataFrame([], DUMP_LINES_SCHEMA))
+    else:
+        staged = spark.read.parquet(*paths).drop("batch_id")
+    return resolve_duplicates(staged)
 
 
 def current_publications(spark: SparkSession, staging_sink: str) -> DataFrame:

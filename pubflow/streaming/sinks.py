@@ -1,15 +1,38 @@
-"""Once-per-batch folder writes for ``foreachBatch`` sinks."""
+"""Once-per-batch folder writes for ``foreachBatch`` sinks.
+
+Each attempt at writing a batch goes to its own folder
+``<sink>/batch_id=N/attempt=<id>``; Spark's commit protocol marks a
+finished attempt with ``_SUCCESS``. A batch replayed after a restart finds
+its committed attempt and writes nothing, and readers take exactly one
+committed attempt per batch, so an attempt interrupted half-way is never
+read and never duplicated.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    fs, folder = _fs(spark, batch_folder)
+    if not fs.exists(folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    done = []
+    for st in fs.listStatus(folder):
+        p = st.getPath()
+        if st.isDirectory() and p.getName().startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            done.append(p.toString())
+    return sorted(done)[0] if done else None
 
 
 def batch_folder(sink: str, batch_id: int) -> str:
@@ -17,17 +40,30 @@ def batch_folder(sink: str, batch_id: int) -> str:
 
 
 def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write ``df`` to the batch's folder unless an earlier attempt completed it.
-
-    A completed write leaves ``_SUCCESS``; an interrupted one leaves only
-    the committer's temporary files, which the next attempt's commit
-    replaces, so appending is safe.
-    """
+    """Write ``df`` as batch ``batch_id`` of ``sink`` unless a committed attempt exists."""
     folder = batch_folder(sink, batch_id)
-    if _exists(df.sparkSession, folder + "/_SUCCESS"):
+    if _committed_attempt(df.sparkSession, folder) is not None:
         return
-    df.write.mode("append").parquet(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, sink: str) -> list[str]:
+    """One committed attempt folder per batch of ``sink`` (listing metadata only)."""
+    fs, root = _fs(spark, sink)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        if st.isDirectory() and st.getPath().getName().startswith("batch_id="):
+            attempt = _committed_attempt(spark, st.getPath().toString())
+            if attempt is not None:
+                out.append(attempt)
+    return sorted(out)
 
 
-def has_batches(spark: SparkSession, sink: str) -> bool:
-    return _exists(spark, sink)
+def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """All committed batches of ``sink`` as one DataFrame; empty with ``schema`` when none."""
+    paths = committed_batches(spark, sink)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -62,3 +62,18 @@ def test_dump_files_survive_restarts_and_late_duplicates(spark, tmp_path):
     whole = spark.createDataFrame(all_lines, DUMP_LINES_SCHEMA)
     assert rows(dump_ingest.current_publications(spark, stage)) == rows(ingest.ingest_dump(whole))
     assert rows(dump_ingest.current_rejects(spark, stage)) == rows(ingest.ingest_rejects(whole))
+
+
+def test_batch_written_once_and_partial_attempts_ignored(spark, tmp_path):
+    from pubflow.streaming.sinks import read_batches, write_batch_once
+    sink = str(tmp_path / "sink")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    write_batch_once(df, sink, 0)
+    write_batch_once(df, sink, 0)  # a replay of the same batch
+    # An attempt that stopped before committing: data files but no _SUCCESS marker.
+    df.write.parquet(str(tmp_path / "sink" / "batch_id=1" / "attempt=zzz"))
+    (tmp_path / "sink" / "batch_id=1" / "attempt=zzz" / "_SUCCESS").unlink()
+    got = sorted(tuple(r) for r in read_batches(spark, sink, df.schema).collect())
+    assert got == [(1, "a"), (2, "b")]
+    write_batch_once(df.limit(1), sink, 1)
+    assert read_batches(spark, sink, df.schema).count() == 3
