@@ -42,3 +42,19 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_per_group_top_k_limits_before_shuffle(spark, root):
     p = plan(jobs.top_authors_per_area(spark, root))
     assert "WindowGroupLimit" in p
+
+
+def executed(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["collaborator_counts", "coauthor_pairs", "top_coauthor_pairs"])
+def test_pair_jobs_scan_each_collection_once(spark, root, name):
+    assert executed(getattr(jobs, name)(spark, root)).count("FileScan parquet") == 2
+
+
+def test_dump_scan_reads_lines_at_most_twice(spark, root):
+    p = executed(jobs.xml_record_scan(spark, root))
+    assert p.count("FileScan parquet") <= 2
+    assert "SortAggregate" not in p
