@@ -98,3 +98,24 @@ def ingest(lines):
         else:
             loaded.append((p["pubkey"], p["kind"], p["title"], p["authors"], p["venue"], p["year"]))
     return loaded, rejects
+
+
+def raw_fields(lines):
+    """(file, start, kind, pubkey, title, authors, venue, year_text) per well-formed record without unknown entities."""
+    out = []
+    for rec in records(lines):
+        f, s, e, kind, text = rec
+        if any(n not in KNOWN for n in re.findall(r"&([A-Za-z_][A-Za-z0-9._-]*);", text)):
+            continue
+        try:
+            root = ET.fromstring(_prepare(text))
+        except ET.ParseError:
+            continue
+
+        def texts(tags):
+            return ["".join(c.itertext()) for c in root if c.tag in tags]
+
+        out.append((f, s, kind, root.get("key"), "".join(texts({"title"})) or None,
+                    tuple(texts({"author"})), "".join(texts({"journal", "booktitle"})) or None,
+                    "".join(texts({"year"})) or None))
+    return out
