@@ -142,17 +142,22 @@ SELECT author, area, decade, count(*) AS papers FROM conf_authorship WHERE decad
 """
 
 
-def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
-    """``author, mask``: one bit per known area the author published in (bit i = KNOWN_AREAS[i]).
+def area_masks_of(conf_authorships: DataFrame) -> DataFrame:
+    """``author, mask`` from conference authorships with an ``area`` column.
 
+    One bit per known area the author published in (bit i = KNOWN_AREAS[i]).
     A bitwise-or aggregate combines map-side, so prolific authors cost one
     partial row per task instead of a set of areas.
     """
-    au = conference_authorships(inproceedings, taxonomy)
     bit = F.lit(0)
     for i, a in enumerate(KNOWN_AREAS):
         bit = F.when(F.col("area") == a, F.lit(1 << i)).otherwise(bit)
-    return au.groupBy("author").agg(F.bit_or(bit.cast("int")).alias("mask"))
+    return conf_authorships.groupBy("author").agg(F.bit_or(bit.cast("int")).alias("mask"))
+
+
+def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
+    """``author, mask`` over the conference papers (see ``area_masks_of``)."""
+    return area_masks_of(conference_authorships(inproceedings, taxonomy))
 
 
 def authors_by_area_count(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
@@ -168,10 +173,14 @@ SELECT CAST(n AS INTEGER) AS areas, count(*) AS authors FROM (
 """
 
 
+def count_with_n_areas(masks: DataFrame, n: int = 2) -> DataFrame:
+    """One row: authors whose area mask has exactly ``n`` bits."""
+    return masks.agg(F.count_if(F.bit_count("mask") == n).alias("authors"))
+
+
 def authors_in_n_areas(inproceedings: DataFrame, taxonomy: Taxonomy | None, n: int = 2) -> DataFrame:
     """One row: the number of authors with exactly ``n`` known areas."""
-    masks = author_area_masks(inproceedings, taxonomy)
-    return masks.agg(F.count_if(F.bit_count("mask") == n).alias("authors"))
+    return count_with_n_areas(author_area_masks(inproceedings, taxonomy), n)
 
 
 AUTHORS_IN_TWO_AREAS_SQL = "WITH" + CONF_CTE + """
@@ -212,12 +221,17 @@ FROM k k1, k k2
 """
 
 
+def rank_authors(authorships: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` authors listed on most rows of ``authorships``; ties by name."""
+    counts = authorships.groupBy("author").agg(F.count(F.lit(1)).alias("papers"))
+    return top_k(counts, [F.col("papers").desc(), F.col("author").asc()], k)
+
+
 def top_authors_in_area(inproceedings: DataFrame, taxonomy: Taxonomy | None, area: str = "Database", k: int = 20) -> DataFrame:
     """The ``k`` authors with most conference papers in ``area``; ties by name."""
     cols = ["_id", "booktitle", "authors"] + (["area"] if taxonomy is None else [])
     papers_in = in_area(inproceedings.select(*cols), taxonomy, area)
-    counts = explode_authors(papers_in, []).groupBy("author").agg(F.count(F.lit(1)).alias("papers"))
-    return top_k(counts, [F.col("papers").desc(), F.col("author").asc()], k)
+    return rank_authors(explode_authors(papers_in, []), k)
 
 
 TOP_AUTHORS_IN_AREA_SQL = "WITH" + CONF_CTE + """

@@ -25,16 +25,20 @@ def paper_authorships(articles: DataFrame, inproceedings: DataFrame) -> DataFram
     return explode_authors(papers(articles, inproceedings), ["pubkey", "kind", "year", "decade"])
 
 
-def author_kind_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """Journal and conference papers per author, zeros kept."""
-    au = paper_authorships(articles, inproceedings)
-    return au.groupBy("author").agg(
+def kind_counts_of(authorships: DataFrame) -> DataFrame:
+    """Journal, conference and total papers per author from an authorship relation with ``kind``."""
+    return authorships.groupBy("author").agg(
         F.count_if(F.col("kind") == ARTICLE).alias("journal_papers"),
         F.count_if(F.col("kind") == INPROCEEDINGS).alias("conference_papers"),
         F.count(F.lit(1)).alias("papers"),
     )
 
 
+def author_kind_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Journal and conference papers per author, zeros kept."""
+    return kind_counts_of(paper_authorships(articles, inproceedings))
+
+
 AUTHOR_KIND_COUNTS_SQL = "WITH" + PAPERS_CTE + """
 SELECT author, count(*) FILTER (WHERE kind = 'article') AS journal_papers,
        count(*) FILTER (WHERE kind = 'inproceedings') AS conference_papers, count(*) AS papers
@@ -42,14 +46,18 @@ FROM authorship GROUP BY 1
 """
 
 
+def count_journal_leaning(kind_counts: DataFrame) -> DataFrame:
+    """One row: authors with strictly more journal than conference papers."""
+    return kind_counts.agg(F.count_if(F.col("journal_papers") > F.col("conference_papers")).alias("authors"))
+
+
 def journal_leaning_authors(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """One row: authors with strictly more journal than conference papers.
 
     One grouping with two conditional counts replaces joining two count
     tables; authors with journal papers only are counted.
     """
-    counts = author_kind_counts(articles, inproceedings)
-    return counts.agg(F.count_if(F.col("journal_papers") > F.col("conference_papers")).alias("authors"))
+    return count_journal_leaning(author_kind_counts(articles, inproceedings))
 
 
 # Written in join form (journal counts left-joined to conference counts) to check the single grouping.
@@ -60,17 +68,25 @@ SELECT count(*) AS authors FROM j LEFT JOIN c ON j.author = c.author WHERE j.n >
 """
 
 
+def cohort_totals_of(authorships: DataFrame, area: str = "Database", since: int = 2000) -> DataFrame:
+    """Cohort totals from an authorship relation with ``kind``, ``area`` and ``year``.
+
+    The cohort is every author of a conference row with ``area``; each
+    member's papers are their rows with ``year >= since``, zeros kept.
+    """
+    in_cohort = (F.col("kind") == INPROCEEDINGS) & (F.col("area") == area)
+    totals = authorships.groupBy("author").agg(
+        F.bool_or(in_cohort).alias("member"),
+        F.count_if(F.col("year") >= since).alias("papers"),
+    )
+    return totals.where("member").select("author", "papers")
+
+
 def cohort_totals(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy | None, area: str = "Database", since: int = 2000) -> DataFrame:
     """Every author of a conference paper in ``area`` with their papers since ``since``, zeros kept."""
     p = papers(articles, inproceedings, with_stored_area=taxonomy is None)
     p = with_area(p, taxonomy, "venue", "area")
-    p = p.withColumn("in_cohort", (F.col("kind") == INPROCEEDINGS) & (F.col("area") == area))
-    au = explode_authors(p, ["in_cohort", "year"])
-    totals = au.groupBy("author").agg(
-        F.bool_or("in_cohort").alias("member"),
-        F.count_if(F.col("year") >= since).alias("papers"),
-    )
-    return totals.where("member").select("author", "papers")
+    return cohort_totals_of(explode_authors(p, ["kind", "area", "year"]), area, since)
 
 
 # Written in the join form: cohort left-joined to the full outer join of per-kind totals.

@@ -2,8 +2,11 @@
 
 Counts both collections, tags the conference papers once (written to a
 new folder), then answers the seven author and decade questions on the
-tagged table. The result is one long table ``query, key, value`` with the
-key and value columns of each answer row as JSON objects, so every answer
+tagged table. The authorship relation of both kinds (paper, kind, area,
+year, decade, author) is written once too, so the author questions read
+one narrow table instead of exploding author lists again for each
+answer. The result is one long table ``query, key, value`` with the key
+and value columns of each answer row as JSON objects, so every answer
 fits one schema.
 """
 
@@ -12,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubflow.functions.areas import Taxonomy
+from pubflow.functions.areas import UNKNOWN, Taxonomy
+from pubflow.operators.ranking import top_k
 from pubflow.plans import areas, authors, catalog, collaboration, decades
+from pubflow.plans.papers import INPROCEEDINGS, explode_authors, papers
+from pubflow.sources.writers import write_new_table
 
 # Answer name → (key columns, value columns).
 REPORT_SHAPES = {
@@ -34,25 +40,47 @@ def _long(name: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(name).alias("query"), key.alias("key"), F.to_json(F.struct(*values)).alias("value"))
 
 
-def answers(articles: DataFrame, tagged: DataFrame) -> dict[str, DataFrame]:
-    """The report's answers over an already tagged conference table."""
+def report_authorships(articles: DataFrame, tagged: DataFrame) -> DataFrame:
+    """``pubkey, kind, area, year, decade, author`` for both kinds; area is null for journal papers."""
+    p = papers(articles, tagged, with_stored_area=True)
+    return explode_authors(p, ["pubkey", "kind", "area", "year", "decade"])
+
+
+def answers(articles: DataFrame, tagged: DataFrame, authorships: DataFrame) -> dict[str, DataFrame]:
+    """The report's answers over a tagged conference table and its written authorship relation."""
+    conf = authorships.where(F.col("kind") == INPROCEEDINGS)
+    members = conf.where((F.col("area") != UNKNOWN) & F.col("decade").isNotNull()).select(
+        "author", "decade", "area").distinct()
+    counts = collaboration.collaborator_counts(articles, tagged)
+    avg = (
+        members.join(counts, ["author", "decade"], "inner")
+        .groupBy("decade", "area").agg(F.avg("collaborators").alias("avg_collaborators"))
+        .orderBy("decade", "area").limit(22)
+    )
     return {
         "publication_counts": catalog.publication_counts(articles, tagged),
         "papers_per_area": areas.papers_per_area(tagged, None),
-        "top_authors_in_area": areas.top_authors_in_area(tagged, None),
-        "authors_in_two_areas": areas.authors_in_n_areas(tagged, None, 2),
-        "journal_leaning_authors": authors.journal_leaning_authors(articles, tagged),
-        "top_cohort_authors": authors.top_cohort_authors(articles, tagged, None),
+        "top_authors_in_area": areas.rank_authors(conf.where(F.col("area") == "Database"), 20),
+        "authors_in_two_areas": areas.count_with_n_areas(areas.area_masks_of(conf), 2),
+        "journal_leaning_authors": authors.count_journal_leaning(authors.kind_counts_of(authorships)),
+        "top_cohort_authors": top_k(
+            authors.cohort_totals_of(authorships, "Database", 2000),
+            [F.col("papers").desc(), F.col("author").asc()], 5,
+        ),
         "papers_per_decade": decades.papers_per_decade(articles, tagged),
-        "avg_collaborators": collaboration.avg_collaborators(articles, tagged, None),
+        "avg_collaborators": avg,
     }
 
 
 def run_report(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, tagged_path: str) -> DataFrame:
-    """Tag once into ``tagged_path``, then answer every question on the tagged table."""
+    """Tag once into ``tagged_path``, write the authorships beside it, then answer every question."""
+    spark = inproceedings.sparkSession
     areas.write_tagged(inproceedings, taxonomy, tagged_path)
-    tagged = inproceedings.sparkSession.read.parquet(tagged_path)
-    parts = [_long(name, df) for name, df in answers(articles, tagged).items()]
+    tagged = spark.read.parquet(tagged_path)
+    authorships_path = tagged_path.rstrip("/") + "__authorships"
+    write_new_table(report_authorships(articles, tagged), authorships_path)
+    au = spark.read.parquet(authorships_path)
+    parts = [_long(name, df) for name, df in answers(articles, tagged, au).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
