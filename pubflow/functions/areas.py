@@ -45,18 +45,16 @@ class Taxonomy:
     @classmethod
     def of(cls, venue_areas: DataFrame, max_lookup_rows: int = MAX_LOOKUP_ROWS) -> "Taxonomy":
         tax = venue_areas.select(F.col("venue"), F.col("area"))
-        # One pass: row count and the largest number of rows sharing a venue.
-        stats = (
-            tax.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
-            .first()
-        )
-        rows, most = (stats["rows"] or 0), (stats["most"] or 0)
-        if most > 1:
+        # At most max_lookup_rows + 1 rows ever reach the driver: enough to tell
+        # whether the table fits an in-plan lookup.
+        rows = tax.limit(max_lookup_rows + 1).collect()
+        if len(rows) <= max_lookup_rows:
+            venues = [r["venue"] for r in rows]
+            if len(set(venues)) != len(venues):
+                raise TaxonomyError("the taxonomy lists a venue more than once")
+            return cls(tax, {r["venue"]: r["area"] for r in rows if r["venue"] is not None})
+        if tax.groupBy("venue").count().where(F.col("count") > 1).limit(1).count():
             raise TaxonomyError("the taxonomy lists a venue more than once")
-        if rows <= max_lookup_rows:
-            mapping = {r["venue"]: r["area"] for r in tax.collect() if r["venue"] is not None}
-            return cls(tax, mapping)
         return cls(tax, None)
 
     def venues_of(self, area: str) -> list[str] | None:
