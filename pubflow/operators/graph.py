@@ -40,7 +40,14 @@ def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         stepped = labels.join(offer, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        # Only labels in use need a lookup. Once components merge there are few
+        # of them, so adaptive execution can broadcast this side (its size is
+        # checked at run time) and the join on a giant component's label
+        # moves no rows of that component.
+        in_use = stepped.select(F.col("label").alias("node")).distinct()
+        target = stepped.join(in_use, "node", "left_semi").select(
+            F.col("node").alias("label"), F.col("label").alias("jump")
+        )
         jumped = stepped.join(target, "label", "left").select(
             "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
         ).checkpoint()
