@@ -28,7 +28,7 @@ LT_MARK = "\ue000"
 GT_MARK = "\ue001"
 
 # A reference at the start of a piece that followed '&'.
-_REF = r"^(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z_][A-Za-z0-9._-]*);"
+_REF = r"^(#[0-9]+|#x[0-9A-Fa-f]+|[A-Za-z_][A-Za-z0-9._-]*);"
 _NAME_REF = r"&([A-Za-z_][A-Za-z0-9._-]*);"
 
 
@@ -76,7 +76,7 @@ def _rewrite(text: Column, replace_ref) -> Column:
 
 def _code_of(ref: Column) -> Column:
     """Code point of a numeric reference body (``#252`` or ``#xFC``)."""
-    is_hex = ref.startswith("#x") | ref.startswith("#X")
+    is_hex = ref.startswith("#x")
     hex_digits = F.substring(ref, 3, 1 << 30)
     dec_digits = F.substring(ref, 2, 1 << 30)
     # More than 8 hex or 10 decimal digits can never name a Unicode character.

@@ -100,6 +100,7 @@ def test_entity_decode(spark):
         ("f", 2, "x &zzlig; y"),
         ("f", 3, "plain"),
         ("f", 4, "huge &#99999999999999999999999; &#xFFFFFFFFFFFFFFFFFF; &#x1F600;"),
+        ("f", 5, "upper &#X41; is not a reference, &#x41; is"),
     ]
     df = spark.createDataFrame(rows, DUMP_LINES_SCHEMA)
     got = {r["line_no"]: (r["text_out"], r["ok"]) for r in ingest.xml_entity_decode(df).collect()}
@@ -107,6 +108,7 @@ def test_entity_decode(spark):
         1: ("a &uuml; b ü ü ü <i>", True),
         2: (None, False),
         4: ("huge &#99999999999999999999999; &#xFFFFFFFFFFFFFFFFFF; \U0001F600", True),
+        5: ("upper &#X41; is not a reference, A is", True),
     }
 
 
