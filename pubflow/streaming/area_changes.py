@@ -21,7 +21,7 @@ from pubflow.plans.updates import (
     CHANGE_COLUMNS, is_valid_area, merge_area_changes, winning_changes,
 )
 from pubflow.sources.tables import AREA_UPDATES_SCHEMA
-from pubflow.streaming.sinks import read_batches, write_batch_once
+from pubflow.streaming.sinks import compact, read_batches, write_batch_once
 
 
 WINNERS_LOG_SCHEMA = T.StructType([
@@ -34,11 +34,38 @@ WINNERS_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Batches between compactions of the winners and quarantine logs.
+COMPACT_EVERY = 50
+
+
+def merge_winners(log: DataFrame) -> DataFrame:
+    """Per key, the greatest change of a winners log; idempotent."""
+    best = F.max(F.struct("changed_at", "update_id", "area", "batch_id")).alias("w")
+    return log.groupBy("pubkey").agg(best, F.sum("changes").alias("changes")).select(
+        "pubkey", "w.update_id", "w.area", "w.changed_at", "changes", "w.batch_id"
+    )
+
+
+def merge_quarantine(log: DataFrame) -> DataFrame:
+    """Each invalid change once; idempotent."""
+    return log.dropDuplicates(["update_id"])
+
+
+def compact_logs(spark: SparkSession, winners_sink: str, quarantine_sink: str) -> None:
+    """Fold the committed batches of both logs into compactions."""
+    compact(spark, winners_sink, WINNERS_LOG_SCHEMA, merge_winners)
+    compact(spark, quarantine_sink, AREA_UPDATES_SCHEMA, merge_quarantine)
+
+
 def start(
     spark: SparkSession, updates_source: str, checkpoint: str, winners_sink: str, quarantine_sink: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Process every change-log file that has arrived, then stop."""
+    """Process every change-log file that has arrived, then stop.
+
+    Every ``compact_every`` batches both logs are compacted, so reading the
+    current table costs the compaction plus at most that many batches.
+    """
     reader = spark.readStream.schema(AREA_UPDATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,6 +76,8 @@ def start(
         write_batch_once(d.where(~is_valid_area(F.col("area"))), quarantine_sink, batch_id)
         winners = winning_changes(d.where(is_valid_area(F.col("area"))))
         write_batch_once(winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")), winners_sink, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_logs(spark, winners_sink, quarantine_sink)
 
     return (
         changes.writeStream.foreachBatch(write)
@@ -61,10 +90,7 @@ def start(
 def current_winners(spark: SparkSession, winners_sink: str) -> DataFrame:
     """Per key, the greatest valid change seen so far."""
     log = read_batches(spark, winners_sink, WINNERS_LOG_SCHEMA)
-    best = F.max(F.struct("changed_at", "update_id", "area")).alias("w")
-    return log.groupBy("pubkey").agg(best).select(
-        "pubkey", "w.update_id", "w.area", "w.changed_at"
-    )
+    return merge_winners(log).select("pubkey", "update_id", "area", "changed_at")
 
 
 def current_table(spark: SparkSession, inproceedings: DataFrame, taxonomy: Taxonomy, winners_sink: str) -> DataFrame:
@@ -75,4 +101,4 @@ def current_table(spark: SparkSession, inproceedings: DataFrame, taxonomy: Taxon
 def current_quarantine(spark: SparkSession, quarantine_sink: str) -> DataFrame:
     """Invalid changes seen so far, each once."""
     log = read_batches(spark, quarantine_sink, AREA_UPDATES_SCHEMA)
-    return log.select(*CHANGE_COLUMNS).dropDuplicates(["update_id"])
+    return merge_quarantine(log.select(*CHANGE_COLUMNS))

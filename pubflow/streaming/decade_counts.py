@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pubflow.plans.papers import papers
 from pubflow.sources.tables import ARTICLE_SCHEMA, INPROC_SCHEMA
-from pubflow.streaming.sinks import read_batches, write_batch_once
+from pubflow.streaming.sinks import compact, read_batches, write_batch_once
 
 
 COUNTS_LOG_SCHEMA = T.StructType([
@@ -32,11 +32,24 @@ def running_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     return p.groupBy("kind", "decade").agg(F.count(F.lit(1)).alias("papers"))
 
 
+# Batches between compactions of the counts log.
+COMPACT_EVERY = 50
+
+
+def merge_counts(log: DataFrame) -> DataFrame:
+    """Per (kind, decade), the row of the latest batch; idempotent."""
+    latest = F.max_by(F.struct("papers", "batch_id"), F.col("batch_id")).alias("r")
+    return log.groupBy("kind", "decade").agg(latest).select("kind", "decade", "r.papers", "r.batch_id")
+
+
 def start(
     spark: SparkSession, article_source: str, inproc_source: str, checkpoint: str, sink: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Process every file that has arrived in the two source folders, then stop."""
+    """Process every file that has arrived in the two source folders, then stop.
+
+    Every ``compact_every`` batches the counts log is compacted.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,6 +58,8 @@ def start(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, sink, COUNTS_LOG_SCHEMA, merge_counts)
 
     return (
         running_counts(art, inp).writeStream.outputMode("update")
@@ -58,7 +73,6 @@ def start(
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The counts after every committed batch: the latest row per (kind, decade)."""
     log = read_batches(spark, sink, COUNTS_LOG_SCHEMA)
-    latest = F.max_by(F.col("papers"), F.col("batch_id"))
-    return log.groupBy("kind", "decade").agg(latest.alias("papers")).select(
+    return merge_counts(log).select(
         "kind", F.col("decade").cast("int").alias("decade"), F.col("papers").cast("bigint").alias("papers")
     )

@@ -6,11 +6,19 @@ finished attempt with ``_SUCCESS``. A batch replayed after a restart finds
 its committed attempt and writes nothing, and readers take exactly one
 committed attempt per batch, so an attempt interrupted half-way is never
 read and never duplicated.
+
+A log whose batches merge by an idempotent rule (latest per key, greatest
+change, distinct rows) can be compacted: the merge of everything up to
+batch K is written once to ``<sink>/compacted/upto=K/attempt=<id>``, and
+readers take the newest committed compaction plus only the batches after
+it, so reading the current state does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,8 +55,12 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
-def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """One committed attempt folder per batch of ``sink`` (listing metadata only)."""
+def _batch_id(path: str) -> int:
+    return int(re.search(r"batch_id=(\d+)/attempt=", path).group(1))
+
+
+def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
+    """One committed attempt folder per batch of ``sink`` with id above ``after`` (metadata only)."""
     fs, root = _fs(spark, sink)
     if not fs.exists(root):
         return []
@@ -56,14 +68,56 @@ def committed_batches(spark: SparkSession, sink: str) -> list[str]:
     for st in fs.listStatus(root):
         if st.isDirectory() and st.getPath().getName().startswith("batch_id="):
             attempt = _committed_attempt(spark, st.getPath().toString())
-            if attempt is not None:
+            if attempt is not None and _batch_id(attempt) > after:
                 out.append(attempt)
-    return sorted(out)
+    return sorted(out, key=_batch_id)
+
+
+def latest_compaction(spark: SparkSession, sink: str) -> tuple[int, str] | None:
+    """``(K, folder)`` of the newest committed compaction of ``sink``, or None."""
+    fs, root = _fs(spark, f"{sink.rstrip('/')}/compacted")
+    if not fs.exists(root):
+        return None
+    best = None
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("upto="):
+            attempt = _committed_attempt(spark, st.getPath().toString())
+            upto = int(name[len("upto="):])
+            if attempt is not None and (best is None or upto > best[0]):
+                best = (upto, attempt)
+    return best
 
 
 def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """All committed batches of ``sink`` as one DataFrame; empty with ``schema`` when none."""
-    paths = committed_batches(spark, sink)
+    """The log of ``sink``: its newest compaction and every committed batch after it.
+
+    Empty with ``schema`` when nothing has been written.
+    """
+    comp = latest_compaction(spark, sink)
+    after = comp[0] if comp else -1
+    paths = ([comp[1]] if comp else []) + committed_batches(spark, sink, after)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(
+    spark: SparkSession, sink: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write ``merge`` of the log up to its newest batch as a compaction; returns that batch id.
+
+    ``merge`` must return rows of ``schema`` and be idempotent, so that
+    merging a compaction with later batches equals merging everything.
+    Nothing is removed: older batch folders stay and are simply no longer read.
+    """
+    comp = latest_compaction(spark, sink)
+    after = comp[0] if comp else -1
+    newer = committed_batches(spark, sink, after)
+    if not newer:
+        return after if comp else None
+    upto = _batch_id(newer[-1])
+    paths = ([comp[1]] if comp else []) + newer
+    merged = merge(spark.read.schema(schema).parquet(*paths)).select(*schema.fieldNames())
+    merged.write.mode("errorifexists").parquet(f"{sink.rstrip('/')}/compacted/upto={upto}/attempt={uuid.uuid4().hex}")
+    return upto

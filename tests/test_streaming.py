@@ -77,3 +77,41 @@ def test_batch_written_once_and_partial_attempts_ignored(spark, tmp_path):
     assert got == [(1, "a"), (2, "b")]
     write_batch_once(df.limit(1), sink, 1)
     assert read_batches(spark, sink, df.schema).count() == 3
+
+
+def test_compacted_logs_read_the_same(spark, tmp_path):
+    from pubflow.streaming.sinks import committed_batches, latest_compaction
+    art = [(f"a{i}", "t", ["X"], "J", str(1950 + i * 7)) for i in range(10)]
+    inp = [(f"c{i}", "t", ["Y"], "VLDB", f" {1960 + i * 5}", None) for i in range(8)]
+    a_src, i_src = str(tmp_path / "a"), str(tmp_path / "i")
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    for lo, hi in ((0, 3), (3, 6), (6, 10)):
+        spark.createDataFrame(art[lo:hi], ARTICLE_SCHEMA).write.mode("append").parquet(a_src)
+        spark.createDataFrame(inp[lo:hi], INPROC_SCHEMA).write.mode("append").parquet(i_src)
+        decade_counts.start(spark, a_src, i_src, ck, sink, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert latest_compaction(spark, sink) is not None
+    want = decades.papers_per_decade_all(spark.createDataFrame(art, ARTICLE_SCHEMA), spark.createDataFrame(inp, INPROC_SCHEMA))
+    assert rows(decade_counts.current_counts(spark, sink)) == rows(want)
+
+    t = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    log = [
+        (1, "c1", "Theory", t(1), t(1), "ann"), (2, "c1", "Systems", t(3), t(2), "ann"),
+        (3, "c1", "ML-AI", t(2), t(4), "bob"), (3, "c1", "ML-AI", t(2), t(4), "bob"),
+        (4, "c2", "bad", t(5), t(5), "bob"), (4, "c2", "bad", t(5), t(5), "bob"),
+        (5, "c2", "Theory", t(6), t(6), "cat"), (6, "c2", "Systems", t(4), t(7), "cat"),
+    ]
+    tax = Taxonomy.of(spark.createDataFrame(TAXONOMY, VENUE_AREAS_SCHEMA))
+    inp_t = spark.createDataFrame([("c1", "T", ["A"], "VLDB", "2001", None), ("c2", "T", ["B"], "X", "2002", None)], INPROC_SCHEMA)
+    src, ck2 = str(tmp_path / "src"), str(tmp_path / "ck2")
+    win, quar = str(tmp_path / "win"), str(tmp_path / "quar")
+    for lo in range(0, len(log), 2):
+        spark.createDataFrame(log[lo:lo + 2], AREA_UPDATES_SCHEMA).write.mode("append").parquet(src)
+        area_changes.start(spark, src, ck2, win, quar, max_files_per_trigger=1, compact_every=1).awaitTermination()
+        # A second compaction pass with nothing new leaves the logs unchanged.
+        area_changes.compact_logs(spark, win, quar)
+    full = spark.createDataFrame(log, AREA_UPDATES_SCHEMA)
+    # compact_every=1 folds every batch, so the newest compaction covers the newest batch.
+    newest = max(int(p.split("batch_id=")[1].split("/")[0]) for p in committed_batches(spark, win))
+    assert latest_compaction(spark, win)[0] == newest
+    assert rows(area_changes.current_table(spark, inp_t, tax, win)) == rows(updates.apply_area_updates(inp_t, tax, full))
+    assert rows(area_changes.current_quarantine(spark, quar)) == rows(updates.rejected_area_updates(full))
