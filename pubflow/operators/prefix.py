@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _before(df, keys, order_col, value_col, bucket_width, out, agg, combine) -> DataFrame:
+    b = "__bucket"
+    with_b = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    per_bucket = with_b.groupBy(*keys, b).agg(agg(value_col).alias("__bagg"))
+    carry_w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumn("__carry", agg("__bagg").over(carry_w)).drop("__bagg")
+    joined = with_b.join(carry, [*keys, b], "inner")
+    inner_w = Window.partitionBy(*keys, b).orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    inner = agg(value_col).over(inner_w)
+    return joined.withColumn(out, combine(F.col("__carry"), inner)).drop(b, "__carry")
+
+
 def max_before(
     df: DataFrame,
     keys: list[str],
@@ -24,14 +36,19 @@ def max_before(
     """Add ``out`` = max of ``value_col`` over rows of the same ``keys`` with a strictly smaller ``order_col``.
 
     ``order_col`` must be integral; ``bucket_width`` is in its units. Null
-    when no earlier row exists.
+    values are skipped, so rows with a null value act as pure lookups. Null
+    when no earlier row has a value.
     """
-    b = "__bucket"
-    with_b = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    per_bucket = with_b.groupBy(*keys, b).agg(F.max(value_col).alias("__bmax"))
-    carry_w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("__carry", F.max("__bmax").over(carry_w)).drop("__bmax")
-    joined = with_b.join(carry, [*keys, b], "inner")
-    inner_w = Window.partitionBy(*keys, b).orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    inner = F.max(value_col).over(inner_w)
-    return joined.withColumn(out, F.greatest(F.col("__carry"), inner)).drop(b, "__carry")
+    return _before(df, keys, order_col, value_col, bucket_width, out, F.max, F.greatest)
+
+
+def min_before(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    value_col: str,
+    bucket_width: int,
+    out: str,
+) -> DataFrame:
+    """As ``max_before``, with the minimum."""
+    return _before(df, keys, order_col, value_col, bucket_width, out, F.min, F.least)

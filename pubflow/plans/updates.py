@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubflow.functions.areas import VALID_AREAS, Taxonomy
-from pubflow.operators.prefix import max_before
+from pubflow.operators.prefix import max_before, min_before
 from pubflow.plans.areas import INPROC_COLUMNS, assign_area
 from pubflow.plans.sqlparts import VALID_CHANGES_CTE
 from pubflow.sources.writers import write_new_table
@@ -25,8 +25,6 @@ CHANGE_COLUMNS = ["update_id", "pubkey", "area", "changed_at", "received_at", "c
 
 # Width of the arrival-time buckets used to spread a busy key: one hour, in microseconds.
 ARRIVAL_BUCKET_US = 3_600_000_000
-# Sub-groups per key when matching late changes with the changes that overtook them.
-LATE_SALTS = 16
 
 
 def is_valid_area(area) -> F.Column:
@@ -80,16 +78,22 @@ SELECT pubkey, update_id, area, changed_at, changes FROM (
 """
 
 
-def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_US, salts: int = LATE_SALTS) -> DataFrame:
+def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
     """Valid changes that arrived after a newer change to the same key had arrived.
 
     Lateness is a running maximum of ``changed_at`` along arrival order,
-    computed per (key, arrival bucket). Only the late rows are then matched
-    with the earlier-arrived newer changes of their key to find the least
-    such ``update_id``. That match is salted: every candidate change goes to
-    one of ``salts`` sub-groups of its key and each late row is copied to
-    all of them, so a key with very many changes is spread over ``salts``
-    tasks instead of one.
+    computed per (key, arrival bucket). ``overtaken_by`` is a dominance
+    query: the least ``update_id`` among the key's changes with a greater
+    ``changed_at`` and a smaller ``received_at``. The values above a late
+    change's ``changed_at`` split into at most one aligned power-of-two
+    range per bit (see ``newer_ranges``); every change is a point in the
+    one range per bit that holds it. Per (key, bit, range) a bucketed
+    running minimum of ``update_id`` along arrival then answers the query
+    for that range, and the least answer over the ranges is the result.
+    Only changes newer than the key's oldest late change and received
+    before its last one become points. No pairs of changes are formed, so the work is linear in the log
+    times the number of bits, and a key with very many changes is spread
+    over its ranges and arrival buckets.
     """
     v = valid_changes(area_updates).select(
         "update_id", "pubkey", "changed_at", "received_at",
@@ -97,18 +101,40 @@ def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_U
     )
     flagged = max_before(v, ["pubkey"], "r_us", "c_us", bucket_us, "newest_before")
     late = flagged.where(F.col("newest_before") > F.col("c_us")).drop("newest_before")
-    late = late.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    y = v.select(
-        F.col("pubkey").alias("y_pubkey"), F.col("update_id").alias("y_id"),
-        F.col("c_us").alias("y_c"), F.col("r_us").alias("y_r"),
-        F.pmod(F.xxhash64("update_id"), F.lit(salts)).cast("int").alias("y_salt"),
-    )
-    cond = (
-        (late["pubkey"] == y["y_pubkey"]) & (late["__salt"] == y["y_salt"])
-        & (y["y_c"] > late["c_us"]) & (y["y_r"] < late["r_us"])
-    )
-    matched = late.join(y, cond, "inner")
-    return matched.groupBy("update_id", "pubkey", "changed_at", "received_at").agg(F.min("y_id").alias("overtaken_by"))
+
+    span = v.agg(F.min("c_us").alias("lo"), F.max("c_us").alias("hi")).first()
+    if span["lo"] is None:
+        return late.select("update_id", "pubkey", "changed_at", "received_at", F.lit(None).cast("bigint").alias("overtaken_by"))
+    lo, bits = span["lo"], max(1, (span["hi"] - span["lo"]).bit_length())
+    levels = F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("level")
+    # Only changes that can overtake some late change of their key become points.
+    need = late.groupBy("pubkey").agg(F.min("c_us").alias("__cmin"), F.max("r_us").alias("__rmax"))
+    candidates = v.join(need, "pubkey", "inner").where((F.col("c_us") > F.col("__cmin")) & (F.col("r_us") < F.col("__rmax")))
+    points = candidates.select(
+        "pubkey", "r_us", F.col("update_id").alias("__id"), F.lit(None).cast("bigint").alias("__q"),
+        (F.col("c_us") - F.lit(lo)).alias("__s"), levels,
+    ).withColumn("__node", F.call_function("shiftright", F.col("__s"), F.col("level")))
+    none = F.lit(None)
+    points = points.select("*", none.cast("timestamp").alias("changed_at"), none.cast("timestamp").alias("received_at"))
+    queries = late.select(
+        "pubkey", "r_us", F.lit(None).cast("bigint").alias("__id"), F.col("update_id").alias("__q"),
+        (F.col("c_us") - F.lit(lo)).alias("__s"), "changed_at", "received_at", levels,
+    ).withColumn("__node", newer_ranges("__s", "level")).where(F.col("__node").isNotNull())
+    both = points.unionByName(queries).drop("__s")
+    answered = min_before(both, ["pubkey", "level", "__node"], "r_us", "__id", bucket_us, "__least")
+    asked = answered.where(F.col("__q").isNotNull()).withColumnRenamed("__q", "update_id")
+    return asked.groupBy("update_id", "pubkey", "changed_at", "received_at").agg(F.min("__least").alias("overtaken_by"))
+
+
+def newer_ranges(offset: str, level: str) -> F.Column:
+    """The aligned range at ``level`` holding only values above ``offset``, or null.
+
+    Writing ``offset >> level`` as p, the range of values ``v`` with
+    ``v >> level == p + 1`` lies entirely above ``offset`` when p is even;
+    over all levels these ranges partition the values above ``offset``.
+    """
+    p = F.call_function("shiftright", F.col(offset), F.col(level))
+    return F.when(F.pmod(p, F.lit(2)) == 0, p + 1)
 
 
 LATE_AREA_UPDATES_SQL = "WITH" + VALID_CHANGES_CTE + """

@@ -39,10 +39,10 @@ def test_late_changes_match_brute_force(spark):
     for _ in range(3):
         rows = random_log(rng)
         df = spark.createDataFrame(rows, AREA_UPDATES_SCHEMA)
-        for width, salts in ((3_600_000_000, 16), (7_200_000_000 * 24, 3), (10 ** 15, 1)):
+        for width in (3_600_000_000, 7_200_000_000 * 24, 10 ** 15):
             got = sorted(
                 (r["update_id"], r["pubkey"], r["changed_at"], r["received_at"], r["overtaken_by"])
-                for r in updates.late_area_updates(df, width, salts).collect()
+                for r in updates.late_area_updates(df, width).collect()
             )
             want = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in brute_late(rows)]
             got = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in got]
@@ -79,3 +79,23 @@ def test_record_scan_matches_brute_force_for_random_blocks(spark):
         got = sorted(tuple(r) for r in scan_records(df, lines_per_block=block).select(
             "file_name", "start_line", "end_line", "kind").collect())
         assert got == want
+
+
+def test_late_changes_of_one_busy_key_with_ties_and_old_times(spark):
+    rng = random.Random(11)
+    base = dt.datetime(1969, 12, 31, 23, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 5 else f"k{i % 3}"
+        c = base + dt.timedelta(minutes=rng.randrange(120))
+        r = base + dt.timedelta(minutes=rng.randrange(240))
+        rows.append((i, key, rng.choice(AREAS), c, r, "cur"))
+    df = spark.createDataFrame(rows, AREA_UPDATES_SCHEMA)
+    for width in (60_000_000, 10 ** 15):
+        got = sorted(
+            (r["update_id"], r["pubkey"], r["changed_at"], r["received_at"], r["overtaken_by"])
+            for r in updates.late_area_updates(df, width).collect()
+        )
+        want = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in brute_late(rows)]
+        got = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in got]
+        assert len(want) > 50 and got == want
