@@ -369,6 +369,11 @@ def venue_growth(spark: SparkSession, root: str) -> DataFrame:
     return decades.venue_growth(c.articles, c.inproceedings)
 
 
+def venue_author_reach(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return decades.venue_author_reach(c.articles, c.inproceedings)
+
+
 def author_careers(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return authors.author_careers(c.articles, c.inproceedings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pubflow.functions.names import team_size
 from pubflow.operators.ranking import top_k_per_group
-from pubflow.plans.papers import papers
+from pubflow.plans.papers import explode_authors, papers
 from pubflow.plans.sqlparts import PAPERS_CTE
 
 
@@ -83,3 +83,32 @@ SELECT kind, venue, decade, papers,
        papers - lag(papers) OVER (PARTITION BY kind, venue ORDER BY decade) AS change
 FROM c
 """
+
+
+def venue_author_reach(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Per kind, venue and decade: distinct authors, how many are new to the venue, and their share.
+
+    An author is new to a venue in the earliest decade with a dated paper of
+    theirs there. The decades of one (kind, venue, author) are gathered as a
+    set, combined map-side and never larger than the number of decades, so
+    a venue with a large share of all papers is spread over its authors.
+    """
+    p = papers(articles, inproceedings).where(F.col("decade").isNotNull() & F.col("venue").isNotNull())
+    au = explode_authors(p, ["kind", "venue", "decade"])
+    per_author = au.groupBy("kind", "venue", "author").agg(F.collect_set("decade").alias("decades"))
+    active = per_author.select(
+        "kind", "venue", F.array_min("decades").alias("first"), F.explode("decades").alias("decade")
+    )
+    out = active.groupBy("kind", "venue", "decade").agg(
+        F.count(F.lit(1)).alias("authors"), F.count_if(F.col("decade") == F.col("first")).alias("new_authors")
+    )
+    return out.select("kind", "venue", "decade", "authors", "new_authors", (F.col("new_authors") / F.col("authors")).alias("new_share"))
+
+
+VENUE_AUTHOR_REACH_SQL = "WITH" + PAPERS_CTE + """,
+a AS (SELECT DISTINCT kind, venue, decade, author FROM authorship WHERE decade IS NOT NULL AND venue IS NOT NULL),
+f AS (SELECT *, min(decade) OVER (PARTITION BY kind, venue, author) AS first FROM a)
+SELECT kind, venue, decade, count(*) AS authors, count(*) FILTER (WHERE decade = first) AS new_authors,
+       count(*) FILTER (WHERE decade = first) / count(*) AS new_share
+FROM f GROUP BY 1, 2, 3
+"""

@@ -68,3 +68,23 @@ def test_report_agrees_with_the_single_jobs(spark):
         want = sorted(json.dumps(r.asDict(), sort_keys=True) for r in job(spark, root).collect())
         got = sorted(json.dumps(r, sort_keys=True) for r in report[name])
         assert got == want, name
+
+
+def test_venue_author_reach_small(spark):
+    from pubflow.plans import decades
+    from pubflow.sources.tables import ARTICLE_SCHEMA, INPROC_SCHEMA
+    art = spark.createDataFrame([
+        ("a1", "t", ["Ann", "Bob", "Ann"], "J", "1991"),
+        ("a2", "t", ["Ann", "Cy"], "J", "2003"),
+        ("a3", "t", ["Dee", ""], "J", "2005"),
+        ("a4", "t", ["Eve"], None, "2005"),   # no venue
+        ("a5", "t", ["Fay"], "J", "n/a"),     # no readable year
+        ("a6", "t", ["Bob"], "J", "1999"),
+    ], ARTICLE_SCHEMA)
+    inp = spark.createDataFrame([("c1", "t", ["Ann"], "J", "2001", None)], INPROC_SCHEMA)
+    got = sorted(tuple(r) for r in decades.venue_author_reach(art, inp).collect())
+    assert got == [
+        ("article", "J", 1990, 2, 2, 1.0),
+        ("article", "J", 2000, 3, 2, 2 / 3),
+        ("inproceedings", "J", 2000, 1, 1, 1.0),
+    ]
