@@ -6,6 +6,11 @@ per-record checks, to the staging sink. The duplicate-key rule spans all
 files, so it is applied when the current table is read: a row loaded
 earlier disappears, into the quarantine, as soon as a record with the same
 key arrives.
+
+Every ``compact_every`` batches the staging log is compacted: the records
+staged so far are rewritten once into one folder (nothing is merged away,
+the duplicate-key rule still needs them all), so reading the current table
+lists one compaction plus at most that many batches.
 """
 
 from __future__ import annotations
@@ -18,12 +23,16 @@ from pubflow.plans.ingest import loaded_papers, rejected_records, resolve_duplic
 from pubflow.sources.dump import parse_records, scan_records
 from pubflow.sources.tables import DUMP_LINES_SCHEMA
 from pubflow.sources.writers import write_new_table
-from pubflow.streaming.sinks import committed_batches, write_batch_once
+from pubflow.streaming.sinks import compact, read_batches, write_batch_once
+
+
+# Batches between compactions of the staging log.
+COMPACT_EVERY = 50
 
 
 def start(
     spark: SparkSession, lines_source: str, checkpoint: str, staging_sink: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Process every dump file that has arrived, then stop."""
     reader = spark.readStream.schema(DUMP_LINES_SCHEMA)
@@ -33,6 +42,8 @@ def start(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(_screened(batch).withColumn("batch_id", F.lit(batch_id)), staging_sink, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, staging_sink, _staged_schema(spark), lambda staged: staged)
 
     return (
         lines.writeStream.foreachBatch(write)
@@ -46,12 +57,12 @@ def _screened(batch: DataFrame) -> DataFrame:
     return screen_records(parse_records(scan_records(batch)))
 
 
+def _staged_schema(spark: SparkSession):
+    return _screened(spark.createDataFrame([], DUMP_LINES_SCHEMA)).withColumn("batch_id", F.lit(0)).schema
+
+
 def _resolved(spark: SparkSession, staging_sink: str) -> DataFrame:
-    paths = committed_batches(spark, staging_sink)
-    if not paths:
-        staged = _screened(spark.createDataFrame([], DUMP_LINES_SCHEMA))
-    else:
-        staged = spark.read.parquet(*paths).drop("batch_id")
+    staged = read_batches(spark, staging_sink, _staged_schema(spark)).drop("batch_id")
     return resolve_duplicates(staged)
 
 

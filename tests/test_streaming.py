@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pubflow.functions.areas import Taxonomy
 from pubflow.plans import decades, ingest, updates
 from pubflow.sources.tables import ARTICLE_SCHEMA, AREA_UPDATES_SCHEMA, DUMP_LINES_SCHEMA, INPROC_SCHEMA, VENUE_AREAS_SCHEMA
@@ -48,17 +50,20 @@ def test_area_changes_survive_restarts(spark, tmp_path):
     assert rows(area_changes.current_quarantine(spark, quar)) == rows(updates.rejected_area_updates(full))
 
 
-def test_dump_files_survive_restarts_and_late_duplicates(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_dump_files_survive_restarts_and_late_duplicates(spark, tmp_path, compact_every):
     src, ck, stage = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "stage")
     all_lines = []
     for name, text in (("a.xml", ODD_FILE_A), ("b.xml", ODD_FILE_B)):
         lines = [(name, i + 1, t) for i, t in enumerate(text.split("\n"))]
         all_lines += lines
         spark.createDataFrame(lines, DUMP_LINES_SCHEMA).write.mode("append").parquet(src)
-        dump_ingest.start(spark, src, ck, stage).awaitTermination()
+        dump_ingest.start(spark, src, ck, stage, compact_every=compact_every).awaitTermination()
         if name == "a.xml":
             keys = {r["pubkey"] for r in dump_ingest.current_publications(spark, stage).collect()}
             assert "dup/1" in keys
+    from pubflow.streaming.sinks import latest_compaction
+    assert (latest_compaction(spark, stage) is not None) == (compact_every == 1)
     whole = spark.createDataFrame(all_lines, DUMP_LINES_SCHEMA)
     assert rows(dump_ingest.current_publications(spark, stage)) == rows(ingest.ingest_dump(whole))
     assert rows(dump_ingest.current_rejects(spark, stage)) == rows(ingest.ingest_rejects(whole))
