@@ -86,14 +86,15 @@ def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_U
     query: the least ``update_id`` among the key's changes with a greater
     ``changed_at`` and a smaller ``received_at``. The values above a late
     change's ``changed_at`` split into at most one aligned power-of-two
-    range per bit (see ``newer_ranges``); every change is a point in the
-    one range per bit that holds it. Per (key, bit, range) a bucketed
-    running minimum of ``update_id`` along arrival then answers the query
-    for that range, and the least answer over the ranges is the result.
-    Only changes newer than the key's oldest late change and received
-    before its last one become points. No pairs of changes are formed, so the work is linear in the log
-    times the number of bits, and a key with very many changes is spread
-    over its ranges and arrival buckets.
+    range per bit of the 64-bit time (see ``newer_ranges``); every change
+    is a point in the one range per bit that holds it. Per (key, bit,
+    range) a bucketed running minimum of ``update_id`` along arrival then
+    answers the query for that range, and the least answer over the
+    ranges is the result. Only changes newer than the key's oldest late
+    change and received before its last one become points. No pairs of
+    changes are formed, so the work is linear in the log times the number
+    of bits, and a key with very many changes is spread over its ranges
+    and arrival buckets.
     """
     v = valid_changes(area_updates).select(
         "update_id", "pubkey", "changed_at", "received_at",
@@ -102,23 +103,19 @@ def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_U
     flagged = max_before(v, ["pubkey"], "r_us", "c_us", bucket_us, "newest_before")
     late = flagged.where(F.col("newest_before") > F.col("c_us")).drop("newest_before")
 
-    span = v.agg(F.min("c_us").alias("lo"), F.max("c_us").alias("hi")).first()
-    if span["lo"] is None:
-        return late.select("update_id", "pubkey", "changed_at", "received_at", F.lit(None).cast("bigint").alias("overtaken_by"))
-    lo, bits = span["lo"], max(1, (span["hi"] - span["lo"]).bit_length())
-    levels = F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("level")
     # Only changes that can overtake some late change of their key become points.
     need = late.groupBy("pubkey").agg(F.min("c_us").alias("__cmin"), F.max("r_us").alias("__rmax"))
     candidates = v.join(need, "pubkey", "inner").where((F.col("c_us") > F.col("__cmin")) & (F.col("r_us") < F.col("__rmax")))
     points = candidates.select(
         "pubkey", "r_us", F.col("update_id").alias("__id"), F.lit(None).cast("bigint").alias("__q"),
-        (F.col("c_us") - F.lit(lo)).alias("__s"), levels,
-    ).withColumn("__node", F.call_function("shiftright", F.col("__s"), F.col("level")))
+        unsigned_order(F.col("c_us")).alias("__s"), levels,
+    ).withColumn("__node", F.call_function("shiftrightunsigned", F.col("__s"), F.col("level")))
     none = F.lit(None)
     points = points.select("*", none.cast("timestamp").alias("changed_at"), none.cast("timestamp").alias("received_at"))
     queries = late.select(
         "pubkey", "r_us", F.lit(None).cast("bigint").alias("__id"), F.col("update_id").alias("__q"),
-        (F.col("c_us") - F.lit(lo)).alias("__s"), "changed_at", "received_at", levels,
+        unsigned_order(F.col("c_us")).alias("__s"), "changed_at", "received_at", levels,
     ).withColumn("__node", newer_ranges("__s", "level")).where(F.col("__node").isNotNull())
     both = points.unionByName(queries).drop("__s")
     answered = min_before(both, ["pubkey", "level", "__node"], "r_us", "__id", bucket_us, "__least")
@@ -126,15 +123,21 @@ def late_area_updates(area_updates: DataFrame, bucket_us: int = ARRIVAL_BUCKET_U
     return asked.groupBy("update_id", "pubkey", "changed_at", "received_at").agg(F.min("__least").alias("overtaken_by"))
 
 
+def unsigned_order(micros: F.Column) -> F.Column:
+    """Signed microseconds as 64-bit patterns whose unsigned order is the time order (sign bit flipped)."""
+    return micros.bitwiseXOR(F.lit(-(1 << 63)).cast("bigint"))
+
+
 def newer_ranges(offset: str, level: str) -> F.Column:
     """The aligned range at ``level`` holding only values above ``offset``, or null.
 
-    Writing ``offset >> level`` as p, the range of values ``v`` with
-    ``v >> level == p + 1`` lies entirely above ``offset`` when p is even;
-    over all levels these ranges partition the values above ``offset``.
+    Values are unsigned 64-bit patterns. Writing ``offset >>> level`` as p,
+    the range of values ``v`` with ``v >>> level == p + 1`` lies entirely
+    above ``offset`` when p is even; over the 64 levels these ranges
+    partition the values above ``offset``.
     """
-    p = F.call_function("shiftright", F.col(offset), F.col(level))
-    return F.when(F.pmod(p, F.lit(2)) == 0, p + 1)
+    p = F.call_function("shiftrightunsigned", F.col(offset), F.col(level))
+    return F.when(p.bitwiseAND(F.lit(1)) == 0, p + 1)
 
 
 LATE_AREA_UPDATES_SQL = "WITH" + VALID_CHANGES_CTE + """
