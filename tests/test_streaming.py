@@ -120,3 +120,21 @@ def test_compacted_logs_read_the_same(spark, tmp_path):
     assert latest_compaction(spark, win)[0] == newest
     assert rows(area_changes.current_table(spark, inp_t, tax, win)) == rows(updates.apply_area_updates(inp_t, tax, full))
     assert rows(area_changes.current_quarantine(spark, quar)) == rows(updates.rejected_area_updates(full))
+
+
+def test_uncommitted_compaction_is_ignored(spark, tmp_path):
+    from pubflow.streaming.sinks import compact, latest_compaction, read_batches, write_batch_once
+    sink = str(tmp_path / "sink")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    write_batch_once(df, sink, 0)
+    write_batch_once(df.where("id = 1"), sink, 1)
+    assert compact(spark, sink, df.schema, lambda log: log) == 1
+    assert compact(spark, sink, df.schema, lambda log: log) == 1  # nothing new: no second compaction
+    # A compaction that stopped before committing: data files but no _SUCCESS marker.
+    stray = tmp_path / "sink" / "compacted" / "upto=9" / "attempt=zzz"
+    df.write.parquet(str(stray))
+    (stray / "_SUCCESS").unlink()
+    assert latest_compaction(spark, sink)[0] == 1
+    write_batch_once(df, sink, 2)
+    got = sorted(tuple(r) for r in read_batches(spark, sink, df.schema).collect())
+    assert got == sorted([(1, "a"), (2, "b"), (1, "a"), (1, "a"), (2, "b")])
