@@ -369,6 +369,10 @@ def venue_growth(spark: SparkSession, root: str) -> DataFrame:
     return decades.venue_growth(c.articles, c.inproceedings)
 
 
+def curator_delays(spark: SparkSession, root: str) -> DataFrame:
+    return updates.curator_delays(_tables(spark, root).area_updates)
+
+
 def venue_author_reach(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return decades.venue_author_reach(c.articles, c.inproceedings)

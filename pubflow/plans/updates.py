@@ -195,6 +195,32 @@ FROM f JOIN r ON f.changed_by = r.changed_by GROUP BY r.changed_by, r.rows
 """
 
 
+# Relative rank accuracy of the delay percentiles: a rank error of at most 1/10,000 of a curator's changes.
+DELAY_PERCENTILE_ACCURACY = 10_000
+
+
+def curator_delays(area_updates: DataFrame, accuracy: int = DELAY_PERCENTILE_ACCURACY) -> DataFrame:
+    """Per curator, how long their valid changes took to arrive, in seconds.
+
+    The delay of a change is ``received_at - changed_at``. Median and 90th
+    percentile come from a mergeable quantile sketch, combined map-side and
+    bounded in size, so a curator with a large share of all changes never
+    holds their delays in one task; with fewer changes than ``accuracy``
+    they are exact values of the data.
+    """
+    d = valid_changes(area_updates).select(
+        "changed_by", ((F.unix_micros("received_at") - F.unix_micros("changed_at")) / 1e6).alias("delay")
+    ).where(F.col("delay").isNotNull())
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return d.groupBy("changed_by").agg(
+        F.count(F.lit(1)).alias("changes"), F.avg("delay").alias("avg_delay_s"), q.alias("q"),
+        F.max("delay").alias("max_delay_s"), F.count_if(F.col("delay") < 0).alias("before_change"),
+    ).select(
+        "changed_by", "changes", "avg_delay_s", F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"),
+        "max_delay_s", "before_change",
+    )
+
+
 def merge_area_changes(tagged: DataFrame, winners: DataFrame) -> DataFrame:
     """Conference rows with the winning change's area (null included) where one exists.
 

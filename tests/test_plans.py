@@ -27,7 +27,7 @@ def test_area_filter_reaches_the_scan(spark, root):
 @pytest.mark.parametrize("name", [
     "papers_per_area", "top_authors_in_area", "journal_leaning_authors", "top_cohort_authors",
     "papers_per_decade", "collaborator_counts", "avg_collaborators", "area_overlap",
-    "late_area_updates", "venue_author_reach", "venue_growth", "author_careers",
+    "late_area_updates", "venue_author_reach", "venue_growth", "author_careers", "curator_delays",
 ])
 def test_no_python_or_cartesian(spark, root, name):
     p = plan(getattr(jobs, name)(spark, root))

@@ -99,3 +99,30 @@ def test_late_changes_of_one_busy_key_with_ties_and_old_times(spark):
         want = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in brute_late(rows)]
         got = [(a, b, c.replace(tzinfo=None), d.replace(tzinfo=None), e) for a, b, c, d, e in got]
         assert len(want) > 50 and got == want
+
+
+def test_curator_delays_match_brute_force(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        c = base + dt.timedelta(hours=rng.randrange(1000))
+        r = c + dt.timedelta(minutes=rng.randrange(-30, 3000))  # some arrive before their change time
+        who = "busy" if i % 3 else rng.choice(["ann", "bob", None])
+        rows.append((i, f"k{i % 40}", rng.choice(AREAS), c, r, who))
+        if rng.random() < 0.1:
+            rows.append(rows[-1])
+    got = {r["changed_by"]: r for r in updates.curator_delays(spark.createDataFrame(rows, AREA_UPDATES_SCHEMA)).collect()}
+    valid = {r[0]: r for r in rows if r[2] is None or r[2] in AREAS[:5]}
+    per = {}
+    for r in valid.values():
+        per.setdefault(r[5], []).append((r[4] - r[3]).total_seconds())
+    assert set(got) == set(per)
+    for who, ds in per.items():
+        g, ds = got[who], sorted(ds)
+        assert g["changes"] == len(ds) and g["max_delay_s"] == ds[-1]
+        assert g["before_change"] == sum(1 for x in ds if x < 0)
+        assert abs(g["avg_delay_s"] - sum(ds) / len(ds)) < 1e-6
+        for p, v in ((0.5, g["p50_delay_s"]), (0.9, g["p90_delay_s"])):
+            assert v in ds
+            assert sum(1 for x in ds if x <= v) >= p * len(ds) - 1 and sum(1 for x in ds if x < v) <= p * len(ds) + 1
