@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubflow.llm import mixing, quality_rules
+from pubflow.llm import mixing, quality_classifier, quality_rules, toxicity
+from pubflow.llm.learning import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +28,19 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         quality_rules.passes("v1").alias("kept"),
         "failed",
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, by a model that never saw the labels of the held-out third."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels"), hold_out=1)
+    return model.score(docs, ["doc_id"]).select(
+        "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def quality_judgements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by its text and its source, and whether it is accepted."""
+    docs = _table(spark, folder, "documents")
+    classifier = quality_classifier.train(docs, _table(spark, folder, "labels"))
+    return quality_classifier.judge(docs, classifier).select("doc_id", "source", "lang", "evidence", "quality", "accepted")
