@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubflow.llm import mixing, quality_classifier, quality_rules, toxicity
+from pubflow.llm import byte_bpe, mixing, quality_classifier, quality_rules, toxicity
 from pubflow.llm.learning import fold
 
 
@@ -44,3 +46,17 @@ def quality_judgements(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     classifier = quality_classifier.train(docs, _table(spark, folder, "labels"))
     return quality_classifier.judge(docs, classifier).select("doc_id", "source", "lang", "evidence", "quality", "accepted")
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to.
+
+    The ranks come from ``ranks_file``, by default a file in the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_bpe.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = byte_bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_bpe.decoder(ranks)(F.col("ids"))
+    return coded.select(
+        "doc_id", byte_bpe.count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
+    )
