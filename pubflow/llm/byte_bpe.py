@@ -2,8 +2,8 @@
 
 A text is cut into pieces by a fixed pattern, and each piece is encoded alone:
 from its single bytes on, the leftmost adjacent pair whose joined bytes have the
-lowest rank is merged, until no pair has a rank. A task folds these merges once
-for each different piece that it meets and keeps the result for the next texts.
+lowest rank is merged, until no pair has a rank. A worker process folds these merges
+once for each different piece that it meets and keeps the result for later texts.
 Decoding joins the byte strings of the ids.
 
 Token ids are stored as little-endian unsigned 32-bit integers in one binary value.
@@ -14,6 +14,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from struct import pack
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from pubflow.llm.text import whole
 #: Pieces: contractions, then letters, digits or other signs with a space before them, then white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Different pieces that a task remembers. It forgets them all when there are more.
-REMEMBERED = 500_000
+#: Different pieces that a worker process remembers. It forgets them all when there are more.
+REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,37 +68,46 @@ def merge(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
+class Pieces(dict):
+    """The packed ids of pieces, made when a piece is first asked for."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = pack(f"<{len(found := merge(piece.encode(), self.ranks))}I", *found)
+        return ids
+
+
+#: What this process remembers, by the checksum of the ranks.
+_remembered: dict[int, Pieces] = {}
+
+
 def encoder(ranks: Mapping[bytes, int]):
     """A column function from texts to packed ids; empty for null and empty texts."""
-    known: dict[str, bytes] = {}
+    checksum = crc32(repr(sorted(ranks.items())).encode())
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         import regex
 
-        pieces = regex.compile(PIECE)
-
-        def packed(text: str) -> bytes:
-            found = pieces.findall(text)
-            for piece in set(found).difference(known):
-                known[piece] = np.array(merge(piece.encode(), ranks), "<u4").tobytes()
-            ids = b"".join([known[piece] for piece in found])
-            if len(known) > REMEMBERED:
-                known.clear()
-            return ids
-
-        return pa.array((packed(t.as_py() or "") for t in texts), pa.binary())
+        find = regex.compile(PIECE).findall
+        known = _remembered.setdefault(checksum, Pieces(ranks))
+        ids = [b"".join(map(known.__getitem__, find(t.as_py() or ""))) for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        return pa.array(ids, pa.binary())
 
     return encode
 
 
 def decoder(ranks: Mapping[bytes, int]):
     """A column function from packed ids to the bytes that they stand for."""
-    tokens = {number: token for token, number in ranks.items()}
+    by_id = {number: token for token, number in ranks.items()}
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        joined = (b"".join([tokens[k] for k in np.frombuffer(x.as_py() or b"", "<u4").tolist()]) for x in ids)
+        joined = (b"".join(map(by_id.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids)
         return pa.array(joined, pa.binary())
 
     return decode

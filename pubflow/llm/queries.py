@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubflow.llm import byte_bpe, mixing, quality_classifier, quality_rules, toxicity
+from pubflow.llm import byte_bpe, mixing, personal_data, quality_classifier, quality_rules, secret_scan, toxicity
 from pubflow.llm.learning import fold
+from pubflow.llm.spans import how_many, written_form
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,24 @@ def byte_bpe_digests(spark: SparkSession, folder: str, ranks_file: str | None =
         "doc_id", byte_bpe.count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decoded, 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the certain ones, and the places of all."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[how_many(F.col("strong"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(written_form(F.col("strong")), 256).alias("base_sha256"),
+        written_form(F.concat("strong", "linked")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of strict matches, and the places of all redactions."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    return found.select(
+        "doc_id", *[how_many(F.col("strict"), k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+        F.sha2(written_form(F.col("strict")), 256).alias("base_sha256"),
+        written_form(F.concat("strict", "selected")).alias("spans"),
+    )
