@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubflow.llm import byte_bpe, mixing, personal_data, quality_classifier, quality_rules, secret_scan, toxicity
+from pubflow.llm import (
+    byte_bpe, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_classifier, quality_rules, secret_scan, toxicity,
+)
 from pubflow.llm.learning import fold
 from pubflow.llm.spans import how_many, written_form
 
@@ -82,3 +84,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written_form(F.col("strict")), 256).alias("base_sha256"),
         written_form(F.concat("strict", "selected")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the smallest id in its group of near duplicates."""
+    return ngram_join.group_similar(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that another line already says."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, by inner product."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.search(vectors, F.col("vec_id") % 20 == 0, 20)
