@@ -10,15 +10,16 @@ connected groups, and the first occurrence of each group stays.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubflow.llm.linking import connected
-from pubflow.llm.text import bind, whole, written
+from pubflow.llm.text import whole, written
 
-#: Two lines are alike if at least this share of the longer one need not be edited.
+#: Two lines are alike if at least this share of the longer one's words need not be edited.
 SIMILARITY = 0.8
 
 #: Differing bits between the hashes of candidate lines, at most, and the blocks that a hash is cut into.
@@ -35,27 +36,31 @@ MOST_COUNTED = (1 << (WIDTH - 1)) - 1
 
 
 def normalised(line: Column) -> Column:
-    """The line in small letters, with each stretch of white space or digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s0-9]+", " "))
+    """The line in small letters, with each stretch of white space as one space."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def simhash(tokens: Column) -> Column:
-    """The 60-bit SimHash of an array of words; of very long lines, every k-th word is counted."""
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``bits``, the 60-bit SimHash of its words, in place of ``text``.
+
+    Each word is a row for as long as it takes to add up its hash's bits, which
+    happens before any shuffle. Of very long lines every k-th word is counted.
+    """
+    keys = [c for c in lines.columns if c != "text"]
+    step = F.floor((F.length("text") / 2) / MOST_COUNTED) + 1
+    tokens = F.when(step == 1, F.split("text", " ")).otherwise(F.filter(F.split("text", " "), lambda w, i: i % step == 0))
+    hashes = lines.select(*keys, F.explode(tokens).alias("word")).select(*keys, F.xxhash64("word").alias("h"))
+    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES))).alias(f"s{k}") for k in range(COUNTERS)]
+    # Adding this makes a counter's top bit tell whether more than half of the words have the bit.
+    rest = (F.lit(MOST_COUNTED) - F.floor(F.col("n") / 2)) * F.lit(ONES)
+    top = lambda k: F.shiftleft(F.shiftrightunsigned(F.col(f"s{k}") + rest, WIDTH - 1).bitwiseAND(F.lit(ONES)), k)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [top(k) for k in range(COUNTERS)])
+    return hashes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums).select(*keys, bits.alias("bits"))
 
-    def votes(hashes: Column) -> Column:
-        counted = F.aggregate(
-            hashes, F.array_repeat(F.lit(0).cast("long"), COUNTERS),
-            lambda sums, h: F.transform(sums, lambda s, k: s + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(ONES))),
-        )
-        # Adding this makes a counter's top bit tell whether more than half of the words have the bit.
-        rest = (F.lit(MOST_COUNTED) - F.floor(F.size(hashes) / 2)) * F.lit(ONES)
-        top = lambda s: F.shiftrightunsigned(s + rest, WIDTH - 1).bitwiseAND(F.lit(ONES))
-        bits = F.transform(counted, lambda s, k: F.call_function("shiftleft", top(s), k))
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda whole_hash, b: whole_hash.bitwiseOR(b))
 
-    step = F.floor(F.size(tokens) / MOST_COUNTED) + 1
-    counted = F.when(step == 1, tokens).otherwise(F.filter(tokens, lambda w, i: i % step == 0))
-    return bind(F.transform(counted, lambda w: F.xxhash64(w)), votes)
+def letters(line: Column) -> Column:
+    """The line with each word as one of 255 letters, so that edits are counted in words."""
+    return F.array_join(F.transform(F.split(line, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
 
 
 def block_pairs(bits: Column) -> Column:
@@ -79,7 +84,7 @@ def alike(lines: DataFrame, texts: DataFrame) -> DataFrame:
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     cells = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node", "bits").distinct(), "line_cells")
     nodes = cells.select(F.col("node").alias("id"), "bits").distinct()
-    known = written(texts.join(nodes, "id").dropDuplicates(["id"]), "cell_lines")
+    known = written(texts.join(nodes, "id").select("id", "bits", letters(F.col("text")).alias("text")).dropDuplicates(["id"]), "cell_lines")
 
     def measure(pairs: DataFrame) -> DataFrame:
         a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
@@ -102,7 +107,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.drop("removed").withColumn("__row", F.xxhash64("doc_id", "text"))
     lines = occurrences(rows.withColumnRenamed("__row", "row")).withColumn("id", F.xxhash64("text"))
-    found = written(lines.select("row", "doc_id", "place", "id", simhash(F.split("text", " ")).alias("bits")), "line_places")
+    found = written(with_simhash(lines), "line_places")
     place = F.struct("doc_id", "row", "place")
     each = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("bits").alias("bits"))
     labels = alike(each.select("id", "bits"), lines.select("id", "text")).withColumnRenamed("node", "id")

@@ -76,14 +76,22 @@ def token_sets(docs: DataFrame, width: int, percent: int, all_tokens: bool) -> D
     return rows.mapInArrow(sets, f"row long, doc_id {kind}, set_id long, n long, tokens array<long>")
 
 
-def with_partners(members: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` of the sets that hold enough shared shingles among those with the lowest hashes."""
-    held = members.select("set_id", F.explode("tokens").alias("token")).repartition("token").distinct()
-    shared = held.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo != hi")
-    counts = held.join(shared.select("token"), "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("shared"))
-    sizes = members.where("tokens is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first(F.size("tokens")).alias("size"))
+def with_partners(rows: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id`` of the sets that hold enough shared shingles among those with the lowest hashes.
+
+    Forty bits of each hash are compared, which makes the shuffle smaller. Chance
+    hits let a few more sets through; these find no partner later.
+    """
+    short = lambda name: F.shiftrightunsigned(name, 24)
+    lowest = token_sets(rows, width, percent, all_tokens=False)
+    held = lowest.select(short("set_id").alias("set"), F.explode("tokens").alias("token")).select("set", short("token").alias("token"))
+    held = held.repartition("token").distinct()
+    shared = held.groupBy("token").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo != hi")
+    counts = held.join(shared.select("token"), "token").groupBy("set").agg(F.count(F.lit(1)).alias("shared"))
     lacking = F.col("n") - F.ceil(F.col("n") * percent / 100)
-    return counts.join(sizes, "set_id").where(F.col("shared") >= F.col("size") - lacking).select("set_id")
+    needed = F.least("n", lacking + F.floor(F.col("n") / 8) + 1) - lacking
+    sizes = members.groupBy("set_id").agg(F.first("n").alias("n")).select("set_id", short("set_id").alias("set"), needed.alias("needed"))
+    return sizes.join(counts, "set").where("shared >= needed").select("set_id")
 
 
 def index_entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -160,13 +168,13 @@ def group_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -
     empty result.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    members = written(token_sets(rows, width, percent, all_tokens=False), "set_members")
-    likely = with_partners(members, percent)
+    members = written(token_sets(rows, width, percent, all_tokens=False).drop("tokens"), "set_members")
+    likely = with_partners(rows, members, width, percent)
     chosen = members.groupBy("set_id").agg(F.min("row").alias("row")).join(likely, "set_id").select("row")
     again = token_sets(rows.join(chosen, "row", "left_semi"), width, percent, all_tokens=True).where("tokens is not null")
     sets = written(again.select("set_id", "n", "tokens").dropDuplicates(["set_id"]), "likely_sets")
     labels = linked_sets(sets, percent).withColumnRenamed("node", "set_id")
-    grouped = members.drop("tokens").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    grouped = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     least = grouped.where("n > 0").groupBy("label").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "row",
