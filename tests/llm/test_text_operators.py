@@ -24,7 +24,7 @@ def words(seed: int, n: int) -> list[str]:
 
 
 def table(spark, texts):
-    return spark.createDataFrame([(k, t, f"s{k % 3}", "en", 0) for k, t in texts], SCHEMA)
+    return spark.createDataFrame([(k, t, f"s{(k or 0) % 3}", "en", 0) for k, t in texts], SCHEMA)
 
 
 @pytest.fixture(scope="module")
