@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from pubflow.config import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(incidence: DataFrame) -> DataFrame:
     """``node, label``: every node labelled with the least node of its connected component.
 
     ``incidence`` holds ``(group, node)`` rows; nodes sharing a group are
@@ -34,7 +32,7 @@ def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     ensure_checkpoint_dir(spark)
     inc = incidence.select("group", "node").distinct().checkpoint()
     labels = inc.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_label = inc.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         offer = inc.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
         stepped = labels.join(offer, "node", "left").select(
@@ -55,7 +53,6 @@ def min_label_components(incidence: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -65,35 +62,22 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bfs_distances(incidence: DataFrame, source: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bfs_distances(incidence: DataFrame, source: str) -> DataFrame:
     """``node, distance``: fewest links from ``source`` to every node it reaches.
 
-    One level per round: the groups of the frontier not yet expanded, then
-    their nodes not yet reached. Each level is checkpointed once and the
-    levels are kept as parts, so no round rewrites what earlier rounds found.
+    One level per round: the nodes that share a group with the last level. Those
+    found earlier can only lie in the last two levels, so a round reads no
+    others, and each level is checkpointed once.
     """
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
     inc = incidence.select("group", "node").distinct().checkpoint()
     start = spark.createDataFrame([(source, 0)], "node string, distance int")
     levels = [inc.select("node").distinct().join(start, "node").checkpoint()]
-    group_levels = [spark.createDataFrame([], "group string")]
-    frontier = levels[0].select("node")
-    for d in range(1, max_rounds + 1):
-        groups = (
-            inc.join(frontier, "node", "left_semi").select("group").distinct()
-            .join(_union_all(group_levels), "group", "left_anti")
-            .checkpoint()
-        )
-        nxt = (
-            inc.join(groups, "group", "left_semi").select("node").distinct()
-            .join(_union_all(levels).select("node"), "node", "left_anti")
-            .withColumn("distance", F.lit(d))
-            .checkpoint()
+    while not levels[-1].isEmpty():
+        groups = inc.join(levels[-1], "node", "left_semi").select("group").distinct()
+        found = inc.join(groups, "group", "left_semi").select("node").distinct()
+        levels.append(
+            found.join(_union_all(levels[-2:]), "node", "left_anti").withColumn("distance", F.lit(len(levels))).checkpoint()
         )
-        if nxt.limit(1).count() == 0:
-            return _union_all(levels)
-        levels.append(nxt)
-        group_levels.append(groups)
-        frontier = nxt.select("node")
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
+    return _union_all(levels)

@@ -90,6 +90,6 @@ def test_block_split_gives_every_pair_once(spark):
     names = [f"N{i:03d}" for i in range(23)]
     df = spark.createDataFrame([(names,), (names[:2],), (names[:1],)], "names array<string>")
     for spread in (1, 4, 5, 22, 23, 256):
-        got = sorted(tuple(r) for r in unordered_pairs(df, "names", spread_above=spread).collect())
+        got = sorted(tuple(r) for r in unordered_pairs(df, "names", block=spread).collect())
         want = sorted([(a, b) for i, a in enumerate(names) for b in names[i + 1:]] + [(names[0], names[1])])
         assert got == want
