@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 # The area given to a paper whose booktitle is in no taxonomy list.
 UNKNOWN = "UNKNOWN"
-# The four known research areas, in the order reports list them.
-KNOWN_AREAS = ["Database", "ML-AI", "Systems", "Theory"]
+# The areas between which the overlap report has a row for each pair, in its order.
+REPORTED_AREAS = ["Database", "ML-AI", "Systems", "Theory"]
 # Every value an area column may legally hold.
 VALID_AREAS = ["Database", "Theory", "Systems", "ML-AI", "UNKNOWN"]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubflow.functions.areas import KNOWN_AREAS, UNKNOWN, Taxonomy, in_area, with_area
+from pubflow.functions.areas import REPORTED_AREAS, UNKNOWN, Taxonomy, in_area, with_area
 from pubflow.operators.ranking import top_k, top_k_per_group
 from pubflow.plans.papers import conference_papers, explode_authors
 from pubflow.plans.sqlparts import CONF_CTE
@@ -142,28 +142,25 @@ SELECT author, area, decade, count(*) AS papers FROM conf_authorship WHERE decad
 """
 
 
-def area_masks_of(conf_authorships: DataFrame) -> DataFrame:
-    """``author, mask`` from conference authorships with an ``area`` column.
+def area_sets_of(conf_authorships: DataFrame) -> DataFrame:
+    """``author, areas``: the known areas of each author's conference papers, in order.
 
-    One bit per known area the author published in (bit i = KNOWN_AREAS[i]).
-    A bitwise-or aggregate combines map-side, so prolific authors cost one
-    partial row per task instead of a set of areas.
+    Sets combine map-side and hold no more than the taxonomy's areas, so a
+    prolific author costs one small partial row per task.
     """
-    bit = F.lit(0)
-    for i, a in enumerate(KNOWN_AREAS):
-        bit = F.when(F.col("area") == a, F.lit(1 << i)).otherwise(bit)
-    return conf_authorships.groupBy("author").agg(F.bit_or(bit.cast("int")).alias("mask"))
+    known = F.when(F.col("area") != UNKNOWN, F.col("area"))
+    return conf_authorships.groupBy("author").agg(F.sort_array(F.collect_set(known)).alias("areas"))
 
 
-def author_area_masks(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
-    """``author, mask`` over the conference papers (see ``area_masks_of``)."""
-    return area_masks_of(conference_authorships(inproceedings, taxonomy))
+def author_area_sets(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
+    """``author, areas`` over the conference papers (see ``area_sets_of``)."""
+    return area_sets_of(conference_authorships(inproceedings, taxonomy))
 
 
 def authors_by_area_count(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
     """Authors of conference papers by how many distinct known areas they published in."""
-    masks = author_area_masks(inproceedings, taxonomy)
-    return masks.groupBy(F.bit_count("mask").cast("int").alias("areas")).agg(F.count(F.lit(1)).alias("authors"))
+    sets = author_area_sets(inproceedings, taxonomy)
+    return sets.groupBy(F.size("areas").alias("areas")).agg(F.count(F.lit(1)).alias("authors"))
 
 
 AUTHORS_BY_AREA_COUNT_SQL = "WITH" + CONF_CTE + """
@@ -173,14 +170,14 @@ SELECT CAST(n AS INTEGER) AS areas, count(*) AS authors FROM (
 """
 
 
-def count_with_n_areas(masks: DataFrame, n: int = 2) -> DataFrame:
-    """One row: authors whose area mask has exactly ``n`` bits."""
-    return masks.agg(F.count_if(F.bit_count("mask") == n).alias("authors"))
+def count_with_n_areas(sets: DataFrame, n: int = 2) -> DataFrame:
+    """One row: authors with exactly ``n`` known areas."""
+    return sets.agg(F.count_if(F.size("areas") == n).alias("authors"))
 
 
 def authors_in_n_areas(inproceedings: DataFrame, taxonomy: Taxonomy | None, n: int = 2) -> DataFrame:
     """One row: the number of authors with exactly ``n`` known areas."""
-    return count_with_n_areas(author_area_masks(inproceedings, taxonomy), n)
+    return count_with_n_areas(author_area_sets(inproceedings, taxonomy), n)
 
 
 AUTHORS_IN_TWO_AREAS_SQL = "WITH" + CONF_CTE + """
@@ -191,21 +188,13 @@ SELECT count(*) AS authors FROM (
 
 
 def area_overlap(inproceedings: DataFrame, taxonomy: Taxonomy | None) -> DataFrame:
-    """Authors having both areas, for all 16 ordered pairs of known areas."""
-    masks = author_area_masks(inproceedings, taxonomy)
-    per_mask = masks.groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
-    grid = F.array(*[
-        F.struct(F.lit(a).alias("area1"), F.lit(b).alias("area2"), F.lit((1 << i) | (1 << j)).alias("bits"))
-        for i, a in enumerate(KNOWN_AREAS) for j, b in enumerate(KNOWN_AREAS)
-    ])
-    # Every mask row meets all 16 pairs, so every pair appears even with no authors.
-    cells = per_mask.select("mask", "n", F.explode(grid).alias("p"))
-    both = (F.col("mask").bitwiseAND(F.col("p.bits")) == F.col("p.bits"))
-    counted = cells.groupBy(F.col("p.area1").alias("area1"), F.col("p.area2").alias("area2")).agg(
-        F.sum(F.when(both, F.col("n")).otherwise(0)).cast("bigint").alias("authors")
-    )
-    full = masks.sparkSession.createDataFrame(
-        [(a, b) for a in KNOWN_AREAS for b in KNOWN_AREAS], "area1 string, area2 string"
+    """Authors having both areas, for all 16 ordered pairs of the reported areas."""
+    sets = author_area_sets(inproceedings, taxonomy)
+    per_set = sets.groupBy("areas").agg(F.count(F.lit(1)).alias("n"))
+    pairs = per_set.select("n", F.explode("areas").alias("area1"), "areas").select("n", "area1", F.explode("areas").alias("area2"))
+    counted = pairs.groupBy("area1", "area2").agg(F.sum("n").alias("authors"))
+    full = sets.sparkSession.createDataFrame(
+        [(a, b) for a in REPORTED_AREAS for b in REPORTED_AREAS], "area1 string, area2 string"
     )
     return full.join(counted, ["area1", "area2"], "left").select(
         "area1", "area2", F.coalesce("authors", F.lit(0)).cast("bigint").alias("authors")

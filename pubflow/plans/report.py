@@ -61,7 +61,7 @@ def answers(articles: DataFrame, tagged: DataFrame, authorships: DataFrame) -> d
         "publication_counts": catalog.publication_counts(articles, tagged),
         "papers_per_area": areas.papers_per_area(tagged, None),
         "top_authors_in_area": areas.rank_authors(conf.where(F.col("area") == "Database"), 20),
-        "authors_in_two_areas": areas.count_with_n_areas(areas.area_masks_of(conf), 2),
+        "authors_in_two_areas": areas.count_with_n_areas(areas.area_sets_of(conf), 2),
         "journal_leaning_authors": authors.count_journal_leaning(authors.kind_counts_of(authorships)),
         "top_cohort_authors": top_k(
             authors.cohort_totals_of(authorships, "Database", 2000),
