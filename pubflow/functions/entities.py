@@ -103,6 +103,25 @@ def decode_references(text: Column) -> Column:
     return F.when(~has_unknown_entity(text), _rewrite(text, replace))
 
 
+def escape_cdata(text: Column) -> Column:
+    """``text`` with each CDATA section as plain text whose markup characters are references."""
+    big = F.lit(1 << 30)
+
+    def piece(p: Column, i: Column) -> Column:
+        end = F.instr(p, "]]>")
+        inside = F.substring(p, F.lit(1), end - 1)
+        for char, name in (("&", "amp"), ("<", "lt"), (">", "gt")):
+            inside = F.replace(inside, F.lit(char), F.lit(f"&{name};"))
+        return (
+            F.when(i == 0, p)
+            .when(end > 0, F.concat(inside, F.substring(p, end + 3, big)))
+            .otherwise(F.concat(F.lit("<![CDATA["), p))
+        )
+
+    pieces = F.split(text, r"<!\[CDATA\[", -1)
+    return F.when(text.contains("<![CDATA["), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
+
+
 def prepare_for_parser(text: Column) -> Column:
     """Rewrite references so Spark's XML parser can read ``text``.
 

@@ -73,7 +73,7 @@ def build_publications(spark: SparkSession, root: str) -> DataFrame:
     table = new_table_path(spark, "publications")
     quarantine = new_table_path(spark, "publications_quarantine")
     catalog.write_publications(c.articles, c.inproceedings, table, quarantine)
-    return spark.read.parquet(table).select(*catalog.PUBLICATION_COLUMNS)
+    return spark.read.schema(catalog.PUBLICATION_SCHEMA).parquet(table)
 
 
 def authorships(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +313,7 @@ def ingest_dump(spark: SparkSession, root: str) -> DataFrame:
         _tables(spark, root).dump_lines, table,
         new_table_path(spark, "dump_quarantine"), new_table_path(spark, "dump_staging"),
     )
-    return spark.read.parquet(table).select(*ingest.PUBLICATION_COLUMNS)
+    return spark.read.schema(catalog.PUBLICATION_SCHEMA).parquet(table)
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -125,6 +125,9 @@ SELECT a._id AS pubkey, a.journal, i.booktitle FROM article_docs a JOIN inproc_d
 
 PUBLICATION_COLUMNS = ["pubkey", "kind", "title", "authors", "venue", "year"]
 
+# Declared, so that a publication table without papers can be read too.
+PUBLICATION_SCHEMA = "pubkey string, kind string, title string, authors array<string>, venue string, year int"
+
 
 def split_publications(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """All papers of both kinds with ``copies`` = rows sharing the key across kinds.
@@ -161,7 +164,7 @@ def write_publications(articles: DataFrame, inproceedings: DataFrame, table_path
     staging = table_path.rstrip("/") + "__staging"
     write_new_table(split, staging, ["copies"])
     spark = articles.sparkSession
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(split.schema).parquet(staging)
     write_new_table(staged.where(F.col("copies") == 1).select(*PUBLICATION_COLUMNS), table_path, ["kind"])
     write_new_table(staged.where(F.col("copies") > 1).select(*PUBLICATION_COLUMNS), quarantine_path)
     return table_path, quarantine_path

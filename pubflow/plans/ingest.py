@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pubflow.functions.entities import decode_references
 from pubflow.functions.names import distinct_names
 from pubflow.functions.years import parse_year
-from pubflow.sources.dump import FIELD_ELEMENTS, parse_records, scan_records, start_kind, top_level_records
+from pubflow.sources.dump import FIELD_ELEMENTS, parse_records, raw_key, scan_records, start_kind, top_level_records
 from pubflow.sources.writers import write_new_table
 
 PUBLICATION_COLUMNS = ["pubkey", "kind", "title", "authors", "venue", "year"]
@@ -149,9 +149,8 @@ def ingest_record_audit(lines: DataFrame) -> DataFrame:
 def dump_kind_counts(lines: DataFrame) -> DataFrame:
     """Top-level records per element kind, with and without a key, and distinct keys."""
     recs = top_level_records(lines)
-    has_key = F.col("text").rlike(r'^<[A-Za-z][^>]*?\skey\s*=\s*"')
-    raw_key = F.regexp_extract(F.col("text"), r'^<[A-Za-z][^>]*?\skey\s*=\s*"([^"]*)"', 1)
-    key = F.when(has_key, F.coalesce(decode_references(raw_key), raw_key))
+    raw = raw_key(F.col("text"))
+    key = F.coalesce(decode_references(raw), raw)
     return recs.select("kind", key.alias("key")).groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("key").alias("keyed"),
@@ -169,15 +168,16 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str, stagin
     Every parsed record is written once to ``staging_path``; the table
     (partitioned by kind) and the quarantine are then read from it. Per
     file, paper start lines must equal loaded plus rejected records, so no
-    record is lost silently. Returns the per-file audit.
+    record is lost silently; otherwise nothing is published. Returns the per-file audit.
     """
-    write_new_table(parse_dump(lines), staging_path)
+    parsed = parse_dump(lines)
+    write_new_table(parsed, staging_path)
     spark = lines.sparkSession
-    staged = spark.read.parquet(staging_path)
-    write_new_table(loaded_papers(staged), table_path, ["kind"])
-    write_new_table(rejected_records(staged), quarantine_path)
+    staged = spark.read.schema(parsed.schema).parquet(staging_path)
     audit = _audit(lines, staged)
     bad = audit.where(F.col("starts") != F.col("loaded") + F.col("rejected")).select("file_name").limit(5).collect()
     if bad:
         raise RecordCountMismatch(f"paper records lost in files: {[r[0] for r in bad]}")
+    write_new_table(loaded_papers(staged), table_path, ["kind"])
+    write_new_table(rejected_records(staged), quarantine_path)
     return audit.drop("starts")

@@ -6,11 +6,10 @@ records normally span several lines, one child per line.
 
 Record boundaries are found without sending a whole file to one task:
 lines are cut into fixed-size blocks of line numbers; a small table of
-the last record start in each block gives every block the record that is
-open when it begins, and a running maximum inside each block assigns
-every line to its record. Lines are then gathered per (block, record) in
-the same partitioning, and one keyed regroup merges the few records that
-straddle a block boundary while whole records pass through alone.
+the record starts and ends in each block tells every block what is open
+when it begins and what closes after it, and running values inside each
+block assign every line to its record. Lines outside the wanted records are
+dropped before the lines of each record are gathered.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubflow.functions.entities import decode_references, has_unknown_entity, prepare_for_parser, restore_marks
+from pubflow.functions.entities import decode_references, escape_cdata, has_unknown_entity, prepare_for_parser, restore_marks
 
 # The record kinds the paper jobs load.
 PAPER_KINDS = ("article", "inproceedings")
@@ -33,7 +32,10 @@ FIELD_ELEMENTS = (
 )
 
 # Line numbers per block when assigning lines to records.
-LINES_PER_BLOCK = 1 << 20
+LINES_PER_BLOCK = 1 << 14
+
+# The inside of a start tag; a quoted value may hold any character but its quote.
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
 
 # What Spark's XML parser extracts from a paper record. journal and booktitle
 # are renamed to one element first so their texts keep document order.
@@ -69,76 +71,65 @@ def scan_records(lines: DataFrame, kinds=PAPER_KINDS, lines_per_block: int = LIN
     A record starts on a line beginning ``<kind`` followed by a space, ``>``
     or ``/`` and ends on the first line from there holding ``</kind>``, or
     on its start line when its start tag is self-closing. ``text`` joins
-    its lines with newlines. A record that never closes before the next
-    record starts keeps the lines up to there and has ``terminated`` false.
+    its lines with newlines. A record that another one's start precedes its
+    end has ``terminated`` false and only its start line as text, and so has
+    one that never ends, whose ``end_line`` is its start line.
     """
-    blk = "__blk"
     kinds = list(kinds)
     # (start line, kind) packed into one long, start line first, so that block
-    # summaries and running maxima stay fixed-width hash aggregates.
+    # summaries and running values stay fixed-width.
     width = len(kinds) + 1
-    code = F.lit(0)
-    for i, k in enumerate(kinds):
-        code = F.when(F.col("__kind") == k, F.lit(i + 1)).otherwise(code)
-    l = lines.select("file_name", "line_no", "text")
-    l = l.withColumn("__kind", start_kind(F.col("text"), kinds)).withColumn(
-        blk, F.floor(F.col("line_no") / F.lit(lines_per_block))
-    ).withColumn(
-        "__mark", F.when(F.col("__kind") != "", F.col("line_no") * F.lit(width) + code)
+    opened = start_kind(F.col("text"), kinds)
+    code = F.array_position(F.array(*[F.lit(k) for k in kinds]), opened)
+    self_closing = F.col("text").rlike("^<" + _kinds_pattern(kinds) + rf"(\s{ATTRIBUTES})?/>")
+    closes = [
+        F.when((F.instr("text", f"</{k}>") > 0) | ((opened == k) & self_closing), F.col("line_no")).alias(f"close{i}")
+        for i, k in enumerate(kinds)
+    ]
+    marks = ["start"] + [f"close{i}" for i in range(len(kinds))]
+    marked = lines.select(
+        "file_name", F.floor(F.col("line_no") / lines_per_block).alias("block"), "line_no", "text",
+        F.when(code > 0, F.col("line_no") * width + code).alias("start"), *closes,
     )
-    per_block = l.groupBy("file_name", blk).agg(F.max("__mark").alias("__last"))
-    before = Window.partitionBy("file_name").orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("file_name", blk, F.max("__last").over(before).alias("__carry"))
-
-    running = Window.partitionBy("file_name", blk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    kind_names = F.array(*[F.lit(k) for k in kinds])
-    owned = (
-        l.drop("__kind").join(carry, ["file_name", blk], "inner")
-        .withColumn("__rec", F.coalesce(F.max("__mark").over(running), F.col("__carry")))
-        .where(F.col("__rec").isNotNull())
-        .select(
-            "file_name", blk, "line_no", "text",
-            F.floor(F.col("__rec") / F.lit(width)).alias("s"),
-            F.element_at(kind_names, (F.col("__rec") % F.lit(width)).cast("int")).alias("k"),
-        )
+
+    # What each block needs to know of the lines before and after it.
+    summary = marked.groupBy("file_name", "block").agg(
+        *[F.max(m).alias(f"last_{m}") for m in marks], *[F.min(m).alias(f"first_{m}") for m in marks]
     )
-    closes = F.instr(F.col("text"), F.concat(F.lit("</"), F.col("k"), F.lit(">"))) > 0
-    self_closing = (F.col("line_no") == F.col("s")) & F.col("text").rlike(
-        "^<" + _kinds_pattern(kinds) + r"(\s[^>]*)?/>"
+    file = Window.partitionBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        "file_name", "block",
+        *[F.max(f"last_{m}").over(file.orderBy("block")).alias(f"before_{m}") for m in marks],
+        *[F.min(f"first_{m}").over(file.orderBy(F.desc("block"))).alias(f"after_{m}") for m in marks],
     )
-    owned = owned.withColumn("__end", F.when(closes | self_closing, F.col("line_no")))
-
-    frags = owned.groupBy("file_name", blk, "s", "k").agg(
-        F.min("__end").alias("end"),
-        F.max("line_no").alias("last"),
-        F.collect_list(F.struct("line_no", "text")).alias("lines"),
+    within = Window.partitionBy("file_name", "block").rowsBetween(Window.unboundedPreceding, -1)
+    up, down = within.orderBy("line_no"), within.orderBy(F.desc("line_no"))
+    earlier = {m: F.coalesce(F.max(m).over(up), F.col(f"before_{m}")) for m in marks}
+    later = {m: F.coalesce(F.min(m).over(down), F.col(f"after_{m}")) for m in marks}
+    placed = marked.join(carried, ["file_name", "block"]).select(
+        "file_name", "line_no", "text",
+        F.coalesce("start", earlier["start"]).alias("record"),
+        F.floor(later["start"] / width).alias("next_start"),
+        F.array(*[earlier[m] for m in marks[1:]]).alias("closed"),
+        F.array(*[F.coalesce(F.col(m), later[m]) for m in marks[1:]]).alias("closing"),
     )
-    starts_here = F.floor(F.col("s") / F.lit(lines_per_block)) == F.col(blk)
-    # A fragment holding its record's start and end is the whole record and keeps
-    # its own group; fragments of a record crossing block boundaries share group -1.
-    # A group without its start fragment is only the tail after a record that
-    # closed in an earlier block.
-    complete = starts_here & F.col("end").isNotNull()
-    recs = (
-        frags.withColumn("__g", F.when(complete, F.col(blk)).otherwise(F.lit(-1)))
-        .groupBy("file_name", "s", "k", "__g")
-        .agg(
-            F.bool_or(starts_here).alias("has_start"),
-            F.min("end").alias("end"),
-            F.max("last").alias("last"),
-            F.flatten(F.collect_list("lines")).alias("lines"),
-        )
-        .where("has_start")
+    kind = (F.col("record") % width).cast("int")
+    owned = placed.where(F.col("record").isNotNull()).select(
+        "file_name", "line_no", "text", "next_start",
+        F.floor(F.col("record") / width).alias("start_line"),
+        F.element_at(F.array(*[F.lit(k) for k in kinds]), kind).alias("kind"),
+        F.element_at("closed", kind).alias("closed"),
+        F.element_at("closing", kind).alias("end"),
     )
-    end_line = F.coalesce(F.col("end"), F.col("last"))
-    kept = F.array_sort(F.filter("lines", lambda x: x["line_no"] <= end_line))
-    return recs.select(
-        "file_name",
-        F.col("s").alias("start_line"),
-        end_line.alias("end_line"),
-        F.col("k").alias("kind"),
-        F.array_join(F.transform(kept, lambda x: x["text"]), "\n").alias("text"),
-        F.col("end").isNotNull().alias("terminated"),
+    # Lines after a record's end, or of a record that does not end before the next, are dropped before any are gathered.
+    first = F.col("line_no") == F.col("start_line")
+    still_open = F.col("closed").isNull() | (F.col("closed") < F.col("start_line"))
+    terminated = F.col("end").isNotNull() & (F.col("next_start").isNull() | (F.col("end") < F.col("next_start")))
+    kept = owned.withColumn("terminated", terminated).where(first | (still_open & F.col("terminated")))
+    return kept.groupBy(
+        "file_name", "start_line", F.coalesce("end", "start_line").alias("end_line"), "kind", "terminated"
+    ).agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines")).select(
+        "file_name", "start_line", "end_line", "kind", F.array_join("lines.text", "\n").alias("text"), "terminated"
     )
 
 
@@ -151,11 +142,15 @@ def _join_texts(arr: Column) -> Column:
     return F.array_join(F.transform(arr, strip_tags), "")
 
 
+def raw_key(text: Column) -> Column:
+    """The ``key`` attribute of the start tag as written, in either kind of quotes; null if absent."""
+    quoted = F.regexp_extract(text, rf"^<[A-Za-z]{ATTRIBUTES}?\skey\s*=\s*(\"[^\"]*\"|'[^']*')", 1)
+    return F.when(quoted != "", F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+
+
 def start_tag_key(text: Column) -> Column:
     """The decoded ``key`` attribute of the record's start tag; null if absent or unreadable."""
-    raw = F.regexp_extract(text, r'^<[A-Za-z][^>]*?\skey\s*=\s*"([^"]*)"', 1)
-    has = text.rlike(r'^<[A-Za-z][^>]*?\skey\s*=\s*"')
-    return F.when(has, decode_references(raw))
+    return decode_references(raw_key(text))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -165,8 +160,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     the raw field texts (``title_parts``, ``author_list``, ``venue_text``,
     ``year_text``) and ``title_prefix``, each text with references resolved.
     """
-    renamed = F.regexp_replace(F.col("text"), r"<(/?)(?:journal|booktitle)(?=[\s/>])", "<$1venue")
+    source = escape_cdata(F.col("text"))
+    renamed = F.regexp_replace(source, r"<(/?)(?:journal|booktitle)(?=[\s/>])", "<$1venue")
     parsed = records.withColumn("__x", F.from_xml(prepare_for_parser(renamed), RECORD_SCHEMA, XML_OPTIONS))
+    bad_entity = has_unknown_entity(source)
     well_formed = F.col("terminated") & F.col("__x").isNotNull() & F.col("__x._corrupt").isNull()
     titles = F.coalesce(F.col("__x.title"), F.array().cast("array<string>"))
     title_prefix = F.array_join(
@@ -175,8 +172,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.select(
         "file_name", "start_line", "end_line", "kind",
         well_formed.alias("well_formed"),
-        has_unknown_entity(F.col("text")).alias("bad_entity"),
-        F.when(well_formed, F.col("__x._key")).otherwise(start_tag_key(F.col("text"))).alias("pubkey"),
+        bad_entity.alias("bad_entity"),
+        F.when(well_formed & ~bad_entity, restore_marks(F.col("__x._key"))).otherwise(start_tag_key(F.col("text"))).alias("pubkey"),
         F.when(well_formed, F.col("__x._key").isNotNull()).otherwise(start_tag_key(F.col("text")).isNotNull()).alias("keyed"),
         F.nullif(_join_texts(titles), F.lit("")).alias("title"),
         F.nullif(title_prefix, F.lit("")).alias("title_prefix"),

@@ -18,20 +18,15 @@ def records(lines):
         by_file.setdefault(f, []).append((n, t))
     for f, rows in by_file.items():
         rows.sort()
-        i = 0
-        while i < len(rows):
+        starts = [i for i, (_, t) in enumerate(rows) if START.match(t)]
+        for i, after in zip(starts, starts[1:] + [len(rows)]):
             n, t = rows[i]
-            m = START.match(t)
-            if not m:
-                i += 1
-                continue
-            kind = m.group(1)
-            j = i
-            if not re.match(r"^<%s(\s[^>]*)?/>" % kind, t):
-                while j < len(rows) and f"</{kind}>" not in rows[j][1]:
-                    j += 1
-            out.append((f, n, rows[j][0], kind, "\n".join(r[1] for r in rows[i:j + 1])))
-            i = j + 1
+            kind = START.match(t).group(1)
+            ends = [i] if re.match(r"""^<%s(\s("[^"]*"|'[^']*'|[^>"'])*)?/>""" % kind, t) else [
+                j for j in range(i, len(rows)) if f"</{kind}>" in rows[j][1]]
+            end = ends[0] if ends else i
+            last = end if end < after else i
+            out.append((f, n, rows[end][0], kind, "\n".join(r[1] for r in rows[i:last + 1])))
     return out
 
 
