@@ -3,7 +3,7 @@
 A text is cut into pieces by a fixed pattern, and each piece is encoded alone:
 from its single bytes on, the leftmost adjacent pair whose joined bytes have the
 lowest rank is merged, until no pair has a rank. A worker process folds these merges
-once for each different piece that it meets and keeps the result for later texts.
+over many different pieces at once and keeps the results for later texts.
 Decoding joins the byte strings of the ids.
 
 Token ids are stored as little-endian unsigned 32-bit integers in one binary value.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from struct import pack
 from zlib import crc32
 
@@ -27,8 +28,11 @@ from pubflow.llm.text import whole
 #: Pieces: contractions, then letters, digits or other signs with a space before them, then white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Different pieces that a worker process remembers. It forgets them all when there are more.
-REMEMBERED = 1_000_000
+#: Different words that a worker process remembers, about. It forgets them all when there are more.
+REMEMBERED = 500_000
+
+#: Texts encoded together, and the bytes from which a piece is merged alone.
+TOGETHER, LONG = 256, 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,19 +72,96 @@ def merge(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class Pieces(dict):
-    """The packed ids of pieces, made when a piece is first asked for."""
+class Encoder:
+    """Packed ids of texts. It remembers those of every word with the signs around it that it has met."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = pack(f"<{len(found := merge(piece.encode(), self.ranks))}I", *found)
-        return ids
-
+        import regex
 
-#: What this process remembers, by the checksum of the ranks.
-_remembered: dict[int, Pieces] = {}
+        self.ranks = ranks
+        self.pieces = regex.compile(PIECE).findall
+        self.loose = regex.compile(r" \s").search
+        self.known: dict[str, bytes] = {}
+        self.none = max(ranks.values(), default=0) + 1
+        self.single = np.array([ranks.get(bytes([b]), self.none) for b in range(256)])
+        pairs = {
+            ranks[token[:k]] * (self.none + 1) + ranks[token[k:]]: rank
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        }
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.joined = np.array([*map(pairs.__getitem__, sorted(pairs)), self.none])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of neighbours; ``none`` for those that do not merge."""
+        keys = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.joined[at], self.none)
+
+    def cut(self, text: str) -> list[str]:
+        """Stretches of whole pieces. A space before a word always begins a piece; only runs of white space need the pattern."""
+        # Half of a surrogate pair occurs in no text, so it can mark the cuts.
+        return self.pieces(text) if self.loose(text) else text.replace(" ", "\ud800 ").split("\ud800")
+
+    def fold(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of different pieces, merged side by side.
+
+        Row by row of a matrix, the best pair of each piece is merged, which makes all
+        rows one id shorter; then the pieces that are this short from the start join in.
+        """
+        found = {p: pack("<I", self.ranks[p]) for p in pieces if p in self.ranks}
+        found |= {p: pack(f"<{len(ids := merge(p, self.ranks))}I", *ids) for p in pieces if len(p) > LONG and p not in found}
+        waiting: dict[int, list[bytes]] = {}
+        for piece in pieces:
+            if piece not in found:
+                waiting.setdefault(len(piece), []).append(piece)
+        longest = max(waiting, default=0)
+        # A column without partners at each end spares the ends a treatment of their own.
+        rows, ranks, names = np.zeros((0, longest + 2), np.int64), np.zeros((0, longest + 1), np.int64), np.zeros(0, object)
+        for size in range(longest, 0, -1):
+            if own := waiting.get(size):
+                fresh = np.full((len(own), size + 2), self.none)
+                fresh[:, 1:-1] = self.single[np.frombuffer(b"".join(own), np.uint8).reshape(-1, size)]
+                rows, ranks = np.vstack([rows, fresh]), np.vstack([ranks, self.rank(fresh[:, :-1], fresh[:, 1:])])
+                names = np.concatenate([names, np.array(own, object)])
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            done = best == self.none
+            packed, width = rows[done, 1:-1].astype("<u4").tobytes(), 4 * size
+            found.update((name, packed[k * width : (k + 1) * width]) for k, name in enumerate(names[done]))
+            rows, ranks, names, at, best = rows[~done], ranks[~done], names[~done], at[~done], best[~done]
+            each = np.arange(len(rows))
+            rows[each, at] = best
+            stay = np.ones(rows.shape, bool)
+            stay[each, at + 1] = False
+            rows = rows[stay].reshape(-1, size + 1)
+            ranks = ranks[stay[:, 1:]].reshape(-1, size)
+            ranks[each, at - 1] = self.rank(rows[each, at - 1], best)
+            ranks[each, at] = self.rank(best, rows[each, at + 1])
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [self.cut(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        # Letters alone, with or without a space before them, are one piece.
+        new = {
+            part: [part.encode()] if part.removeprefix(" ").isalpha() else [p.encode() for p in self.pieces(part)]
+            for part in set(chain.from_iterable(cut)).difference(self.known)
+        }
+        ids = self.fold(list(set(chain.from_iterable(new.values()))))
+        self.known.update((part, b"".join(map(ids.__getitem__, pieces))) for part, pieces in new.items())
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+
+
+#: The encoders of this process, by the checksum of their ranks.
+_encoders: dict[int, Encoder] = {}
+
+
+def encoder_of(checksum: int, ranks: Mapping[bytes, int]) -> Encoder:
+    """This process's encoder for the ranks, which later tasks find again."""
+    if checksum not in _encoders:
+        _encoders[checksum] = Encoder(ranks)
+    return _encoders[checksum]
 
 
 def encoder(ranks: Mapping[bytes, int]):
@@ -89,14 +170,9 @@ def encoder(ranks: Mapping[bytes, int]):
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        import regex
-
-        find = regex.compile(PIECE).findall
-        known = _remembered.setdefault(checksum, Pieces(ranks))
-        ids = [b"".join(map(known.__getitem__, find(t.as_py() or ""))) for t in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        return pa.array(ids, pa.binary())
+        own = encoder_of(checksum, ranks)
+        groups = (texts.slice(k, TOGETHER).fill_null("").to_pylist() for k in range(0, len(texts), TOGETHER))
+        return pa.array(chain.from_iterable(map(own.encode, groups)), pa.binary())
 
     return encode
 
