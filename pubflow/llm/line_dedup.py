@@ -1,38 +1,31 @@
 """Remove lines that an earlier line already says, word for word or nearly so.
 
-Lines are normalised, and equal ones count as one. Each different line gets a
-SimHash of its words: lines with almost the same words differ in few of its bits.
-The hash is cut into blocks. By the pigeonhole principle two hashes that differ in
-at most ``MOST_BITS`` bits agree in at least two blocks, so lines are joined on
-pairs of blocks. The edit similarity of candidates is verified, alike lines form
-connected groups, and the first occurrence of each group stays.
+Lines are normalised, and equal ones count as one. Two different lines are alike
+if few words need to be edited to turn one into the other. An edit touches at most
+two pairs of neighbouring words, so alike lines keep most of their pairs in common.
+If the pairs of every line are put in the same order, the first common one comes
+early in both lines, and only the early pairs are indexed. No alike lines are
+missed, whatever the order; one that puts rare pairs first brings few strangers
+together. The edit distance of candidates is verified, alike lines form connected
+groups, and the first occurrence of each group stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubflow.llm.linking import connected
-from pubflow.llm.text import whole, written
-
-#: Two lines are alike if at least this share of the longer one's words need not be edited.
-SIMILARITY = 0.8
+from pubflow.llm.text import bind, whole, written
 
-#: Differing bits between the hashes of candidate lines, at most, and the blocks that a hash is cut into.
-MOST_BITS = 3
-BLOCKS = 5
+#: Two lines are alike if at most this share of the longer one's words, in percent, needs to be edited.
+EDITED = 20
 
 #: Lines with fewer words stay: headings and short answers repeat without being copies.
 LEAST_WORDS = 5
 
-#: A hash's 60 bits are counted in 15 numbers, each with four counters of 15 bits.
-COUNTERS, WIDTH = 15, 15
-ONES = sum(1 << (WIDTH * k) for k in range(4))
-MOST_COUNTED = (1 << (WIDTH - 1)) - 1
+#: One document in so many is searched for frequent pairs of words; those found so often, and at most so many, come last.
+SAMPLED, OFTEN, MOST_FREQUENT = 64, 20, 2000
 
 
 def normalised(line: Column) -> Column:
@@ -40,61 +33,96 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``bits``, the 60-bit SimHash of its words, in place of ``text``.
+def word_hashes(line: Column) -> Column:
+    """The hash of each word, with the word's length in the lowest six bits."""
+    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(w), F.lit(63))))
 
-    Each word is a row for as long as it takes to add up its hash's bits, which
-    happens before any shuffle. Of very long lines every k-th word is counted.
-    """
-    keys = [c for c in lines.columns if c != "text"]
-    step = F.floor((F.length("text") / 2) / MOST_COUNTED) + 1
-    tokens = F.when(step == 1, F.split("text", " ")).otherwise(F.filter(F.split("text", " "), lambda w, i: i % step == 0))
-    hashes = lines.select(*keys, F.explode(tokens).alias("word")).select(*keys, F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES))).alias(f"s{k}") for k in range(COUNTERS)]
-    # Adding this makes a counter's top bit tell whether more than half of the words have the bit.
-    rest = (F.lit(MOST_COUNTED) - F.floor(F.col("n") / 2)) * F.lit(ONES)
-    top = lambda k: F.shiftleft(F.shiftrightunsigned(F.col(f"s{k}") + rest, WIDTH - 1).bitwiseAND(F.lit(ONES)), k)
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [top(k) for k in range(COUNTERS)])
-    return hashes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums).select(*keys, bits.alias("bits"))
 
+def word_pairs(hashes: Column) -> Column:
+    """A number below 2 ** 62 for each two neighbouring words; long words, which are mostly rare, give small ones."""
 
-def letters(line: Column) -> Column:
-    """The line with each word as one of 255 letters, so that edits are counted in words."""
-    return F.array_join(F.transform(F.split(line, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+    def pair(a: Column, b: Column) -> Column:
+        short = F.lit(126).cast("long") - a.bitwiseAND(F.lit(63)) - b.bitwiseAND(F.lit(63))
+        return F.shiftleft(short, 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 9))
+
+    return F.zip_with(F.slice(hashes, F.lit(1), F.size(hashes) - 1), F.slice(hashes, F.lit(2), F.size(hashes) - 1), pair)
 
 
-def block_pairs(bits: Column) -> Column:
-    """One key per pair of blocks: the pair's number with the bits of both blocks."""
-    size = COUNTERS // BLOCKS
-    masks = [sum(((1 << size) - 1) << (WIDTH * lane + size * b) for lane in range(4)) for b in range(BLOCKS)]
-    return F.array(*[F.xxhash64(F.lit(k), bits.bitwiseAND(F.lit(a | b))) for k, (a, b) in enumerate(combinations(masks, 2))])
+def parities(hashes: Column) -> list[Column]:
+    """Two numbers with a bit for each class of words, set if their count is odd. An edit changes at most two of all bits."""
+
+    def flipped(half: int) -> Column:
+        own = lambda h: F.shiftrightunsigned(h, 40).bitwiseAND(F.lit(1)) == half
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 50).bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(own(h), bits.bitwiseXOR(bit(h))).otherwise(bits))
+
+    return [flipped(0), flipped(1)]
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, place, text`` of every line of ``docs`` with enough words, normalised."""
+    """``row, doc_id, place, text, n`` of every line of ``docs`` with enough words, normalised; ``n`` counts the words."""
     lines = docs.select("row", "doc_id", F.posexplode(F.split(whole(F.col("text")), "\n")).alias("place", "line"))
-    return lines.select("row", "doc_id", "place", normalised(F.col("line")).alias("text")).where(
-        F.length("text") - F.length(F.translate("text", " ", "")) >= LEAST_WORDS - 1
+    return lines.select("row", "doc_id", "place", normalised(F.col("line")).alias("text")).withColumn(
+        "n", F.length("text") - F.length(F.translate("text", " ", "")) + 1
+    ).where(F.col("n") >= LEAST_WORDS)
+
+
+def frequent_pairs(lines: DataFrame) -> list[int]:
+    """Pairs of words that many lines share, by a sample of the documents."""
+    some = lines.where(F.pmod("row", F.lit(SAMPLED)) == 0).select(F.explode(F.array_distinct(word_pairs(word_hashes(F.col("text"))))).alias("pair"))
+    found = some.groupBy("pair").count().where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "pair").limit(MOST_FREQUENT)
+    return [r["pair"] for r in found.collect()]
+
+
+def with_early_pairs(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``odd_a, odd_b``, the parities of its words, and ``early``, the pairs of words to index, in place of ``text``.
+
+    A line of ``n`` words can lack at most ``2 * EDITED`` percent of ``n`` pairs in
+    an alike line, be it the longer or the shorter one. One pair more is indexed.
+    """
+    frequent = frequent_pairs(lines)
+    order = lambda p: F.when(p.isin(frequent), p.bitwiseOR(F.lit(1 << 62))).otherwise(p) if frequent else p
+    early = lambda h: F.slice(
+        F.array_sort(F.array_distinct(F.transform(word_pairs(h), order))), F.lit(1), F.floor(F.size(h) * 2 * EDITED / 100).cast("int") + 1
     )
+    features = lambda h: F.struct(*[p.alias(name) for p, name in zip(parities(h), ("odd_a", "odd_b"))], early(h).alias("early"))
+    keys = [c for c in lines.columns if c != "text"]
+    return lines.select(*keys, bind(word_hashes(F.col("text")), features).alias("f")).select(*keys, "f.*")
+
+
+def letters(line: Column) -> Column:
+    """The line with each word as one of 32,768 letters, so that edits are counted in words."""
+    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x4000)
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
+def possible(x: str, y: str) -> str:
+    """SQL that is false only where the lines ``x`` and ``y`` cannot be alike, by their lengths and parities."""
+    most = f"{EDITED} * greatest({x}.n, {y}.n)"
+    differing = f"bit_count({x}.odd_a ^ {y}.odd_a) + bit_count({x}.odd_b ^ {y}.odd_b)"
+    return f"100 * abs({x}.n - {y}.n) <= {most} and 50 * ({differing}) <= {most}"
 
 
 def alike(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, label`` of different lines that are alike; ``lines`` holds ``id, bits`` once per line, ``texts`` the ``text`` by ``id``."""
-    keyed = written(lines.select(F.col("id").alias("node"), "bits", F.explode(block_pairs(F.col("bits"))).alias("key")), "line_keys")
+    """``node, label`` of different lines that are alike.
+
+    ``lines`` holds ``id, n, odd_a, odd_b, early`` once per line, ``texts`` the ``text`` by ``id``.
+    """
+    sketch = ["n", "odd_a", "odd_b"]
+    keyed = lines.select(F.col("id").alias("node"), *sketch, F.explode("early").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    cells = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node", "bits").distinct(), "line_cells")
-    nodes = cells.select(F.col("node").alias("id"), "bits").distinct()
-    known = written(texts.join(nodes, "id").select("id", "bits", letters(F.col("text")).alias("text")).dropDuplicates(["id"]), "cell_lines")
+    cells = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node", *sketch).distinct(), "line_cells")
 
     def measure(pairs: DataFrame) -> DataFrame:
-        a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
-        longest = F.greatest(F.length("a_text"), F.length("b_text"))
-        edits = F.expr(f"levenshtein(a_text, b_text, cast(floor({1 - SIMILARITY:.6f} * greatest(length(a_text), length(b_text))) as int))")
-        # Only hashes that are near each other make two lines candidates; most lines of a cell are strangers.
-        score = F.when(F.expr(f"bit_count(a_bits ^ b_bits) > {MOST_BITS}"), F.lit(0.0)).when(edits >= 0, 1 - edits / longest).otherwise(F.lit(0.0))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", score.alias("score"))
+        a, b = (lines.select(F.col("id").alias(x), F.struct(*sketch).alias(f"{x}_line")) for x in "ab")
+        near = written(pairs.join(a, "a").join(b, "b").where(possible("a_line", "b_line")).select("a", "b"), "near_lines")
+        ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        known = written(texts.join(ids, "id", "left_semi").select("id", letters(F.col("text")).alias("text")).dropDuplicates(["id"]), "near_texts")
+        a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        most = f"cast(floor({EDITED} * greatest(length(a_text), length(b_text)) / 100) as int)"
+        return near.join(a, "a").join(b, "b").select("a", "b", F.expr(f"levenshtein(a_text, b_text, {most})").alias("score"))
 
-    return connected(cells, measure, F.col("score") >= SIMILARITY, lambda x, y: f"bit_count({x}.bits ^ {y}.bits) <= {MOST_BITS}")
+    return connected(cells, measure, F.col("score") >= 0, possible)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -107,10 +135,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.drop("removed").withColumn("__row", F.xxhash64("doc_id", "text"))
     lines = occurrences(rows.withColumnRenamed("__row", "row")).withColumn("id", F.xxhash64("text"))
-    found = written(with_simhash(lines), "line_places")
+    found = written(lines.select("id", "doc_id", "row", "place"), "line_places")
     place = F.struct("doc_id", "row", "place")
-    each = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("bits").alias("bits"))
-    labels = alike(each.select("id", "bits"), lines.select("id", "text")).withColumnRenamed("node", "id")
+    each = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    features = with_early_pairs(lines.select("row", "id", "text", "n")).drop("row")
+    different = written(features.groupBy("id").agg(*[F.first(c).alias(c) for c in features.columns if c != "id"]), "different_lines")
+    labels = alike(different, lines.select("id", "text")).withColumnRenamed("node", "id")
     grouped = each.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     groups = grouped.groupBy("label").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept != last")
     repeated = written(grouped.join(groups.select("label", "kept"), "label").select("id", "kept"), "repeated_lines")

@@ -99,6 +99,23 @@ def test_repeated_lines(spark):
     rows = table(spark, [(1, f"{line}\nshort"), (2, f"{other}\n{line.upper()}\nshort"), (3, near), (4, None)])
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
     assert found[1] == f"{line}\nshort" and found[2] == f"{other}\nshort" and found[4] is None
+    assert found[3] == ""
+
+
+def test_lines_with_up_to_a_fifth_of_their_words_edited_are_repeats(spark):
+    rows, gone = [], set()
+    for seed, (n, edits) in enumerate([(5, 1), (10, 1), (10, 2), (10, 3), (20, 4), (40, 1), (40, 8), (40, 9), (200, 40)] * 5):
+        own = words(100 + seed, n)
+        edited = list(own)
+        for at in np.random.default_rng(seed).choice(n, edits, replace=False):
+            edited[at] = f"x{seed}x{at}"
+        rows += [(2 * seed, " ".join(own)), (2 * seed + 1, " ".join(edited))]
+        gone |= {2 * seed + 1} if 5 * edits <= n else set()
+    # Words left out or put in count as edits too.
+    own = words(99, 40)
+    rows += [(1000, " ".join(own)), (1001, " ".join(own[8:])), (1002, " ".join(["new"] * 9 + own[:31] + ["more"] * 9))]
+    found = line_dedup.drop_repeated_lines(table(spark, rows)).where("removed > 0").collect()
+    assert {r.doc_id for r in found} == gone | {1001}
 
 
 def test_rules(spark):
