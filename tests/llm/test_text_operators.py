@@ -137,6 +137,26 @@ def test_nearest_vectors_reach_nine_tenths_of_the_true_ones(spark):
     assert right >= 0.9 * 200 and found.vec_id.max() < 400
 
 
+def test_long_vectors_do_not_hide_the_others(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 100
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = neighbours.search(rows, F.col("vec_id") % 20 == 0, 20).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    right = sum(len(set(np.argsort(-s)[:20]) & set(found[found.query_id == 20 * k].vec_id)) for k, s in enumerate(scores))
+    assert len(found) == 2000 and right >= 0.9 * 2000
+
+
+@pytest.mark.parametrize("least_hashed", [1, neighbours.LEAST_HASHED])
+def test_every_query_gets_all_others_of_a_small_table(spark, monkeypatch, least_hashed):
+    monkeypatch.setattr(neighbours, "LEAST_HASHED", least_hashed)
+    vectors = np.random.default_rng(4).normal(size=(21, 16))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    assert neighbours.search(rows, F.lit(True), 20).count() == 21 * 20
+
+
 def test_mix_comes_near_its_targets(spark):
     plan = mixing.plan_mix(table(spark, [(k, "word " * (1 + k % 7)) for k in range(3000)]))
     for r in plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max(F.expr("taken - 3 * size")).alias("over")).collect():
