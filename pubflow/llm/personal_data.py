@@ -6,6 +6,9 @@ grouped like phone numbers and addresses with the signs spelt out. Trees judge
 them by format and by the words before them. They are trained on the corpus
 itself, where strict matches show what personal data looks like and in which
 words it stands, and matches that fail their checks show what only resembles it.
+International phone numbers also stand for local ones: they are shown without their
+plus sign and without their country code. A number that fails as a card but is, or
+may be, a phone number is no example of a mistake.
 Each kind's threshold is the lowest score that keeps mistakes rare on spans the
 trees have not seen.
 """
@@ -13,7 +16,7 @@ trees have not seen.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -40,6 +43,12 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE_PHONE = r"(?<![\w+.-])\(?[0-9]{2,5}\)?[\x20./-]{1,2}[0-9]{2,5}(?:[\x20.-][0-9]{2,5}){1,3}(?![\w.-])"
 SPELT_EMAIL = r"(?<!\w)\w[\w.-]{0,63}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?\w[\w-]{0,62}\x20?(?:\(dot\)|\[dot\]|\x20dot\x20|\.)\x20?[a-z]{2,6}(?!\w)"
 
+#: A day written in numbers, which is grouped like a phone number.
+DATE = r"^(?:(?:1[0-9]|20)[0-9]{2}[^0-9]+[0-9]{2}[^0-9]+[0-9]{2}|[0-9]{2}[^0-9]+[0-9]{2}[^0-9]+(?:1[0-9]|20)[0-9]{2})$"
+
+#: The strict kind that shows what each loose kind looks like.
+TEACHERS = {"number": "phone", "contact": "email"}
+
 CUES = r"(?i)(mail|phone|tel|call|fax|mobil|contact|kontakt|card|karte|carte|tarjeta|address|adresse|reach|write)"
 
 FEATURES = ["length", "digits", "digit_share", "groups", "plus", "at", "cue", "colon", "different_digits"]
@@ -109,29 +118,50 @@ def tree_margin(model: GBTClassificationModel, values: Column) -> Column:
 
 @dataclass
 class SpanSelector:
-    """Trained trees and the margin from which a loose span is selected; without trees none is."""
+    """Trained trees and, per loose kind, the margin from which a span is selected; without trees none is."""
 
     trees: GBTClassificationModel | None = None
-    threshold: float = float("inf")
+    thresholds: dict[str, float] = field(default_factory=dict)
 
     def select(self, text: Column, spans: Column) -> Column:
         if self.trees is None:
             return F.expr(NONE)
-        return F.filter(spans, lambda s: bind(features(text, s), lambda f: tree_margin(self.trees, f)) >= self.threshold)
+        least = lambda s: F.coalesce(*[F.when(s["kind"] == kind, F.lit(t)) for kind, t in self.thresholds.items()], F.lit(float("inf")))
+        return F.filter(spans, lambda s: bind(features(text, s), lambda f: tree_margin(self.trees, f)) >= least(s))
+
+
+def maybe_local(value: Column) -> Column:
+    """Whether a number is grouped and as long as a local phone number, and is not a date."""
+    plain = F.translate(value, GLUE, " ")
+    return plain.rlike(f"^(?:{LOOSE_PHONE})$") & F.length(digits(value)).between(7, 15) & ~plain.rlike(DATE)
+
+
+def examples(text: Column) -> Column:
+    """What the trees learn from a text: ``f, kind, label`` of strict matches, ``label`` being 1 where they pass their checks."""
+
+    def judged(found: Column, check: Callable[[Column], Column], shown: Callable[[Column], Column] = lambda s: s["value"]) -> Column:
+        as_shown = lambda s: F.struct(s["start"].alias("start"), shown(s).alias("value"))
+        return F.transform(found, lambda s: F.struct(features(text, as_shown(s)).alias("f"), s["kind"].alias("kind"), check(s).cast("double").alias("label")))
+
+    found = proposals(text)
+    cards, is_card = found["card"]
+    phones, is_phone = found["phone"]
+    in_phone = lambda s: F.exists(phones, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
+    found["card"] = F.filter(cards, lambda s: is_card(s) | ~(maybe_local(s["value"]) | in_phone(s))), is_card
+    local = []
+    for prefix in (r"^\+", r"^\+[0-9]{1,3}[\x20.-]*(?=[(0-9])"):
+        shown = lambda s, prefix=prefix: F.regexp_replace(s["value"], prefix, "")
+        local.append(judged(F.filter(phones, lambda s: shown(s).rlike(f"^(?:{LOOSE_PHONE})$")), is_phone, shown))
+    return F.concat(*[judged(*pair) for pair in found.values()], *local)
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SpanSelector:
     """Train on the strict patterns' matches in at most ``rows`` documents, chosen by a hash of their text."""
     text = F.col("text")
     chosen = docs.select(whole(text).alias("text")).where(text.rlike("[0-9@]")).orderBy(F.xxhash64("text")).limit(rows)
-
-    def judge(found: Column, check: Callable[[Column], Column]) -> Column:
-        return F.transform(found, lambda s: F.struct(features(text, s).alias("f"), check(s).cast("double").alias("label")))
-
-    judged = [judge(found, check) for found, check in proposals(text).values()]
     spans = written(
-        chosen.select(F.xxhash64("text").alias("id"), F.explode(F.concat(*judged)).alias("s")).select(
-            "id", "s.label", *[F.col("s.f")[k].alias(name) for k, name in enumerate(FEATURES)]
+        chosen.select(F.xxhash64("text").alias("id"), F.explode(examples(text)).alias("s")).select(
+            "id", "s.kind", "s.label", *[F.col("s.f")[k].alias(name) for k, name in enumerate(FEATURES)]
         ),
         "judged_spans",
     )
@@ -140,16 +170,19 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SpanSelector:
     if learned.select("label").distinct().count() < 2:
         return SpanSelector()
     trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(learned)
-    values = vector_to_array("features")
-    steps = unseen.select((F.round(tree_margin(trees, values), 2)).alias("m"), "label").groupBy("m").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")
+    # Numbers with a plus sign are strict matches and tell nothing about the loose ones.
+    margins = unseen.where("plus = 0").select((F.floor(tree_margin(trees, vector_to_array("features")) * 100) / 100).alias("m"), "kind", "label")
+    steps = margins.groupBy("m").agg(
+        F.sum(1 - F.col("label")).alias("wrong"), *[F.sum(F.when(F.col("kind") == t, F.col("label")).otherwise(0.0)).alias(t) for t in TEACHERS.values()]
     ).orderBy(F.desc("m")).limit(10_000).collect()
-    threshold, total, right = float("inf"), 0, 0.0
-    for step in steps:
-        total, right = total + step["n"], right + step["right"]
-        if right >= (1 - MISTAKES) * total:
-            threshold = step["m"]
-    return SpanSelector(trees, threshold)
+    thresholds = {}
+    for kind, teacher in TEACHERS.items():
+        wrong = right = 0.0
+        for step in steps:
+            wrong, right = wrong + step["wrong"], right + step[teacher]
+            if step[teacher] and wrong <= MISTAKES * (wrong + right):
+                thresholds[kind] = step["m"]
+    return SpanSelector(trees, thresholds)
 
 
 def find_personal_data(docs: DataFrame, selector: SpanSelector) -> DataFrame:

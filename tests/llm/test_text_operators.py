@@ -93,6 +93,18 @@ def test_personal_data(spark):
     assert found == {0: "email:5:27,phone:31:48", 1: "ip:3:11", 2: "card:5:24", 3: "", 4: ""}
 
 
+def test_local_phone_numbers_are_selected(spark):
+    # These numbers are made up for the test.
+    texts = []
+    for k in range(600):
+        tail = f"{100 + k % 900} {1000 + 7 * k}"
+        texts += [f"call +1 555 {tail} today", f"phone: 555 {tail}", f"on 2004-05-{10 + k % 20} item {k + 10} of {10**15 + k}"]
+    docs = table(spark, enumerate(texts))
+    asked = table(spark, [(1, "call 555 010 9999 today"), (2, "on 2004-05-17 item"), (3, "none")])
+    found = personal_data.find_personal_data(asked, personal_data.train(docs)).select("doc_id", written_form(F.col("selected")).alias("s")).collect()
+    assert {r.doc_id: r.s for r in found} == {1: "number:5:17", 2: "", 3: ""}
+
+
 def test_repeated_lines(spark):
     line, other = " ".join(words(3, 40)), " ".join(words(4, 40))
     near = line + "x"
