@@ -117,10 +117,14 @@ def alike(lines: DataFrame, texts: DataFrame) -> DataFrame:
         a, b = (lines.select(F.col("id").alias(x), F.struct(*sketch).alias(f"{x}_line")) for x in "ab")
         near = written(pairs.join(a, "a").join(b, "b").where(possible("a_line", "b_line")).select("a", "b"), "near_lines")
         ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        known = written(texts.join(ids, "id", "left_semi").select("id", letters(F.col("text")).alias("text")).dropDuplicates(["id"]), "near_texts")
-        a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        both = F.array_distinct(word_pairs(word_hashes(F.col("text")))).alias("pairs")
+        known = written(texts.join(ids, "id", "left_semi").select("id", letters(F.col("text")).alias("text"), both).dropDuplicates(["id"]), "near_texts")
+        a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text"), F.col("pairs").alias(f"{x}_pairs")) for x in "ab")
         most = f"cast(floor({EDITED} * greatest(length(a_text), length(b_text)) / 100) as int)"
-        return near.join(a, "a").join(b, "b").select("a", "b", F.expr(f"levenshtein(a_text, b_text, {most})").alias("score"))
+        # Counting the pairs that one line lacks costs far less than the edit distance of two long strangers.
+        lacking = f"100 * size(array_except(a_pairs, b_pairs)) > {2 * EDITED} * length(a_text)"
+        score = F.expr(f"case when {lacking} then -1 else levenshtein(a_text, b_text, {most}) end")
+        return near.join(a, "a").join(b, "b").select("a", "b", score.alias("score"))
 
     return connected(cells, measure, F.col("score") >= 0, possible)
 

@@ -130,6 +130,13 @@ def test_lines_with_up_to_a_fifth_of_their_words_edited_are_repeats(spark):
     assert {r.doc_id for r in found} == gone | {1001}
 
 
+def test_a_word_put_into_a_very_long_line_leaves_a_repeat(spark):
+    lines = [" ".join(words(200 + k, 6000)) for k in range(5)]
+    rows = [(k, line) for k, line in enumerate(lines)] + [(10 + k, f"new {line}") for k, line in enumerate(lines)]
+    found = line_dedup.drop_repeated_lines(table(spark, rows)).where("removed > 0").collect()
+    assert {r.doc_id for r in found} == {10, 11, 12, 13, 14}
+
+
 def test_rules(spark):
     phrase = "one two three four five six "
     ledger = quality_rules.rule_ledger(table(spark, [(1, phrase * 2), (2, " ".join(words(5, 60))), (3, "a b")]))
