@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubflow.config import new_table_path
 from pubflow.functions.areas import Taxonomy
-from pubflow.plans import approx, areas, authors, catalog, collaboration, decades, graph, ingest, report, updates
+from pubflow.plans import approx, areas, authors, catalog, collaboration, decades, graph, ingest, report, topics, updates
 from pubflow.plans.papers import authorships as _authorships
 from pubflow.sources.tables import Catalog
 
@@ -73,7 +73,7 @@ def build_publications(spark: SparkSession, root: str) -> DataFrame:
     table = new_table_path(spark, "publications")
     quarantine = new_table_path(spark, "publications_quarantine")
     catalog.write_publications(c.articles, c.inproceedings, table, quarantine)
-    return spark.read.schema(catalog.PUBLICATION_SCHEMA).parquet(table)
+    return catalog.read_publications(spark, table)
 
 
 def authorships(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +313,7 @@ def ingest_dump(spark: SparkSession, root: str) -> DataFrame:
         _tables(spark, root).dump_lines, table,
         new_table_path(spark, "dump_quarantine"), new_table_path(spark, "dump_staging"),
     )
-    return spark.read.schema(catalog.PUBLICATION_SCHEMA).parquet(table)
+    return catalog.read_publications(spark, table)
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -391,3 +391,33 @@ def coauthor_strength(spark: SparkSession, root: str) -> DataFrame:
 def area_shift(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return areas.area_shift(c.inproceedings, _tax(c))
+
+
+def area_history(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return updates.area_history(c.inproceedings, _tax(c), c.area_updates)
+
+
+def unify_author_names(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return authors.unify_author_names(c.articles, c.inproceedings)
+
+
+def author_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return graph.author_pagerank(c.articles, c.inproceedings)
+
+
+def rising_title_words(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return topics.rising_title_words(c.articles, c.inproceedings)
+
+
+def suggest_venue_areas(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return topics.suggest_venue_areas(c.inproceedings, _tax(c))
+
+
+def predict_area(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return topics.predict_area(c.inproceedings, _tax(c))

@@ -12,10 +12,11 @@ a lost executor costs one round, not the whole iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pubflow.config import ensure_checkpoint_dir
+from pubflow.config import ensure_checkpoint_dir, new_table_path
+from pubflow.sources.writers import write_new_table
 
 
 def min_label_components(incidence: DataFrame) -> DataFrame:
@@ -81,3 +82,56 @@ def bfs_distances(incidence: DataFrame, source: str) -> DataFrame:
             found.join(_union_all(levels[-2:]), "node", "left_anti").withColumn("distance", F.lit(len(levels))).checkpoint()
         )
     return _union_all(levels)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the checkpoint folder and read back."""
+    path = write_new_table(df, new_table_path(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pagerank(links: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """``node, rank`` of every node of an undirected graph; ranks sum to 1.
+
+    ``links`` holds each link once as ``a, b``, ``nodes`` every ``node`` once. A node
+    passes ``damping`` of its rank to its neighbours in equal shares, one without
+    neighbours to all nodes; what is left is dealt out evenly. Every rank is within
+    ``tolerance`` of the exact one, as a share of it.
+
+    Nodes without neighbours all have the same rank, which has a closed form. For
+    the others each round sums over neighbours once. As the links have no
+    direction, the rounds' results can be combined by Chebyshev's recurrence,
+    which needs about a third of the rounds of plain repetition. The largest
+    change of a round bounds the distance from the exact ranks.
+    """
+    ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.*")
+    ends = _stored(ends, "rank_links")
+    degrees = _stored(nodes.join(ends.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree")), "node", "left"), "rank_degrees")
+    n, lone = degrees.agg(F.count(F.lit(1)), F.count_if(F.col("degree").isNull())).first()
+    if n == 0:
+        return degrees.select("node", F.lit(0.0).alias("rank"))
+    base = (1 - damping) / n / (1 - damping * lone / n)
+
+    # The state is rank per neighbour; a first guess gives every neighbour the same.
+    linked = degrees.where("degree is not null")
+    guess = (1 - base * lone) / max(ends.count(), 1)
+    state = linked.select("node", "degree", F.lit(guess).alias("now"), F.lit(guess).alias("last"))
+    weight = 1.0
+    while True:
+        received = ends.join(state.select(F.col("node").alias("b"), "now"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("now").alias("received"))
+        step = (base + damping * F.col("received")) / F.col("degree")
+        moved = state.join(received, "node").withColumn("step", step)
+        # The round's own write reports how far it moved, so no further pass is needed.
+        progress = Observation()
+        moved = moved.observe(progress, F.max(F.abs(F.col("step") - F.col("now"))).alias("change"), F.min("step").alias("least"))
+        state = _stored(moved.select(
+            "node", "degree", (F.lit(weight) * (F.col("step") - F.col("last")) + F.col("last")).alias("now"), F.col("now").alias("last"), "step"
+        ), "rank_state")
+        change, least = progress.get["change"], progress.get["least"]
+        # A round brings any two states nearer by the damping factor, so this bounds what is still missing.
+        if change is None or change * damping / (1 - damping) <= tolerance * (least - change * damping / (1 - damping)):
+            break
+        weight = 1 / (1 - damping**2 / 2) if weight == 1 else 1 / (1 - damping**2 * weight / 4)
+    return degrees.join(state.select("node", "step"), "node", "left").select(
+        "node", F.coalesce(F.col("step") * F.col("degree"), F.lit(base)).alias("rank")
+    )

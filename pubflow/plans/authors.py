@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubflow.functions.areas import Taxonomy, with_area
+from pubflow.functions.names import distinct_names
 from pubflow.operators.ranking import top_k, top_k_per_group
 from pubflow.plans.papers import ARTICLE, INPROCEEDINGS, explode_authors, papers
 from pubflow.plans.sqlparts import CONF_CTE, PAPERS_CTE
@@ -172,6 +173,34 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
     return folded.withColumn("spellings", spellings).where(F.col("spellings") > 1).select("folded", "author", "papers")
 
 
+def common_names(authorships: DataFrame) -> DataFrame:
+    """``author, common`` of every name that is not the common one of its author.
+
+    Names with one folded form are one author, whose common name is the one most
+    papers list, the least of several. ``authorships`` has a row per paper and name.
+    """
+    counts = authorships.groupBy("author").agg(F.count(F.lit(1)).alias("papers")).withColumn("folded", folded_name(F.col("author")))
+    best = counts.groupBy("folded").agg(F.min(F.struct(-F.col("papers"), "author")).alias("best")).select("folded", F.col("best.author").alias("common"))
+    return counts.join(best, "folded").where(F.col("author") != F.col("common")).select("author", "common")
+
+
+def unify_author_names(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Every paper's author list with one name per author: ``pubkey, kind, authors``.
+
+    Order is kept, and later repeats that the common names bring are dropped. Only
+    names to be replaced travel to their papers; other lists stay as they are.
+    """
+    p = papers(articles, inproceedings).select("pubkey", "kind", distinct_names(F.col("authors")).alias("authors"))
+    written = explode_authors(p, ["pubkey", "kind"])
+    replaced = written.join(common_names(written), "author").groupBy("pubkey", "kind").agg(
+        F.map_from_entries(F.collect_list(F.struct("author", "common"))).alias("names")
+    )
+    renamed = F.array_distinct(F.transform("authors", lambda name: F.coalesce(F.element_at("names", name), name)))
+    return p.join(replaced, ["pubkey", "kind"], "left").select(
+        "pubkey", "kind", F.when(F.col("names").isNull(), F.col("authors")).otherwise(renamed).alias("authors")
+    )
+
+
 def author_careers(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """Per author with a dated paper: first and last decade, active decades and papers per active decade.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubflow.functions.names import distinct_names
@@ -129,6 +129,11 @@ PUBLICATION_COLUMNS = ["pubkey", "kind", "title", "authors", "venue", "year"]
 PUBLICATION_SCHEMA = "pubkey string, kind string, title string, authors array<string>, venue string, year int"
 
 
+def read_publications(spark: SparkSession, path: str) -> DataFrame:
+    """A stored publication table in its declared column order (Spark reads partition columns last)."""
+    return spark.read.schema(PUBLICATION_SCHEMA).parquet(path).select(*PUBLICATION_COLUMNS)
+
+
 def split_publications(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """All papers of both kinds with ``copies`` = rows sharing the key across kinds.
 

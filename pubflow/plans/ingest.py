@@ -70,6 +70,20 @@ def resolve_duplicates(screened: DataFrame) -> DataFrame:
     return screened.withColumn("reason", reason).drop("early_reason")
 
 
+def resolve_stored_duplicates(screened: DataFrame) -> DataFrame:
+    """As ``resolve_duplicates``, for screened records that are stored: only their keys are shuffled.
+
+    Reading a stored table twice costs less than sending every record to its
+    key's task. The keys that occur more than once are few and join back.
+    """
+    passing = screened.where(F.col("early_reason").isNull() & F.col("pubkey").isNotNull())
+    repeated = passing.groupBy("pubkey").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    repeated = repeated.select(F.col("pubkey").alias("__key"), F.lit("duplicate_key").alias("__reason"))
+    key = F.when(F.col("early_reason").isNull(), F.col("pubkey"))
+    joined = screened.join(repeated, key == F.col("__key"), "left")
+    return joined.withColumn("reason", F.coalesce("early_reason", "__reason")).drop("early_reason", "__key", "__reason")
+
+
 def parse_dump(lines: DataFrame) -> DataFrame:
     """Every paper record with its parsed fields and ``reason`` (null when it loads)."""
     return resolve_duplicates(screen_records(parse_records(scan_records(lines))))
@@ -165,15 +179,14 @@ class RecordCountMismatch(AssertionError):
 def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str, staging_path: str) -> DataFrame:
     """Parse the dump once, write the publication table and the quarantine, check the record count.
 
-    Every parsed record is written once to ``staging_path``; the table
+    Every screened record is written once to ``staging_path``; the table
     (partitioned by kind) and the quarantine are then read from it. Per
     file, paper start lines must equal loaded plus rejected records, so no
     record is lost silently; otherwise nothing is published. Returns the per-file audit.
     """
-    parsed = parse_dump(lines)
-    write_new_table(parsed, staging_path)
-    spark = lines.sparkSession
-    staged = spark.read.schema(parsed.schema).parquet(staging_path)
+    screened = screen_records(parse_records(scan_records(lines)))
+    write_new_table(screened, staging_path)
+    staged = resolve_stored_duplicates(lines.sparkSession.read.schema(screened.schema).parquet(staging_path))
     audit = _audit(lines, staged)
     bad = audit.where(F.col("starts") != F.col("loaded") + F.col("rejected")).select("file_name").limit(5).collect()
     if bad:

@@ -12,14 +12,19 @@ fits one schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubflow.functions.areas import UNKNOWN, Taxonomy
 from pubflow.operators.ranking import top_k
 from pubflow.plans import areas, authors, catalog, collaboration, decades
-from pubflow.plans.papers import INPROCEEDINGS, explode_authors, papers
+from pubflow.plans.ingest import write_ingest
+from pubflow.plans.papers import ARTICLE, INPROCEEDINGS, explode_authors, papers
+from pubflow.sources.tables import INPROC_SCHEMA
 from pubflow.sources.writers import write_new_table
+from pubflow.sources.xml_files import read_xml_lines
 
 # Answer name → (key columns, value columns).
 REPORT_SHAPES = {
@@ -72,16 +77,57 @@ def answers(articles: DataFrame, tagged: DataFrame, authorships: DataFrame) -> d
     }
 
 
-def run_report(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, tagged_path: str) -> DataFrame:
+def stored_answers(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, tagged_path: str) -> dict[str, DataFrame]:
     """Tag once into ``tagged_path``, write the authorships beside it, then answer every question."""
     spark = inproceedings.sparkSession
     areas.write_tagged(inproceedings, taxonomy, tagged_path)
-    tagged = spark.read.parquet(tagged_path)
+    tagged = spark.read.schema(INPROC_SCHEMA).parquet(tagged_path)
     authorships_path = tagged_path.rstrip("/") + "__authorships"
-    write_new_table(report_authorships(articles, tagged), authorships_path)
-    au = spark.read.parquet(authorships_path)
-    parts = [_long(name, df) for name, df in answers(articles, tagged, au).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    authorships = report_authorships(articles, tagged)
+    write_new_table(authorships, authorships_path)
+    return answers(articles, tagged, spark.read.schema(authorships.schema).parquet(authorships_path))
+
+
+def run_report(articles: DataFrame, inproceedings: DataFrame, taxonomy: Taxonomy, tagged_path: str) -> DataFrame:
+    """Every answer as rows ``query, key, value``, the last two as JSON objects."""
+    found = stored_answers(articles, inproceedings, taxonomy, tagged_path)
+    return reduce(DataFrame.unionByName, [_long(name, df) for name, df in found.items()])
+
+
+def _typed(name: str, df: DataFrame) -> DataFrame:
+    keys, (value,) = REPORT_SHAPES[name]
+    item = [k for k in keys if k != "decade"]
+    return df.select(
+        F.lit(name).alias("query"),
+        (F.col(item[0]) if item else F.lit(None)).cast("string").alias("item"),
+        (F.col("decade") if "decade" in keys else F.lit(None)).cast("int").alias("decade"),
+        F.col(value).cast("double").alias("value"),
+    )
+
+
+def collections_of(publications: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A publication table as the two stored collections, journal papers first; years become text."""
+    stored = [F.col("pubkey").alias("_id"), "title", "authors"]
+    year = F.col("year").cast("string").alias("year")
+    return (
+        publications.where(F.col("kind") == ARTICLE).select(*stored, F.col("venue").alias("journal"), year),
+        publications.where(F.col("kind") == INPROCEEDINGS).select(
+            *stored, F.col("venue").alias("booktitle"), year, F.lit(None).cast("string").alias("area")
+        ),
+    )
+
+
+def report_from_xml(spark: SparkSession, source: str, taxonomy: Taxonomy, workspace: str) -> DataFrame:
+    """From the XML files in ``source`` to every answer, as rows ``query, item, decade, value``.
+
+    ``item`` is the kind, area or author that a row is about. Below the new
+    folder ``workspace`` the run leaves the publication table
+    (``publications``, by kind), the records that could not be loaded
+    (``quarantine``, with file, line and reason) and its working tables.
+    """
+    at = lambda name: f"{workspace.rstrip('/')}/{name}"
+    lines = read_xml_lines(spark, source, at("lines"))
+    write_ingest(lines, at("publications"), at("quarantine"), at("records"))
+    articles, inproceedings = collections_of(catalog.read_publications(spark, at("publications")))
+    found = stored_answers(articles, inproceedings, taxonomy, at("tagged"))
+    return reduce(DataFrame.unionByName, [_typed(name, df) for name, df in found.items()])

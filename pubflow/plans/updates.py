@@ -246,6 +246,59 @@ FROM inproc_docs i LEFT JOIN venue_areas v ON i.booktitle = v.venue LEFT JOIN w
 """
 
 
+#: Width of the change-time buckets that spread a busy paper's history: 30 days, in microseconds.
+HISTORY_BUCKET_US = 30 * 24 * ARRIVAL_BUCKET_US
+
+
+def area_history(inproceedings: DataFrame, taxonomy: Taxonomy, area_updates: DataFrame, bucket_us: int = HISTORY_BUCKET_US) -> DataFrame:
+    """Which area each conference paper had when: ``_id, area, valid_from, valid_to``.
+
+    A paper starts with its taxonomy area, and each valid change holds from its
+    ``changed_at`` on; of several at one time the greatest ``update_id`` counts.
+    A change to the area already held starts no period. The first period has no
+    ``valid_from`` and the last no ``valid_to``.
+
+    The previous and the next change are looked up per paper and stretch of time,
+    so a paper with very many changes is spread over several tasks.
+    """
+    changes = valid_changes(area_updates).groupBy("pubkey", "changed_at").agg(F.max_by("area", "update_id").alias("area"))
+    timed = changes.select("pubkey", "changed_at", "area", F.unix_micros("changed_at").alias("at"))
+    start = assign_area(inproceedings, taxonomy).select("_id", F.col("area").alias("first_area"))
+
+    # A struct orders by its first field, so the greatest earlier one is the previous change.
+    state = timed.withColumn("state", F.struct("at", "area"))
+    previous = max_before(state, ["pubkey"], "at", "state", bucket_us, "before").join(start, F.col("pubkey") == F.col("_id"))
+    held = F.when(F.col("before").isNull(), F.col("first_area")).otherwise(F.col("before.area"))
+    begun = previous.where(~F.col("area").eqNullSafe(held)).select("_id", "area", "changed_at", "at")
+
+    back = begun.withColumn("back", -F.col("at"))
+    later = min_before(back, ["_id"], "back", "at", bucket_us, "until")
+    first = begun.groupBy("_id").agg(F.min("changed_at").alias("until"))
+    unchanged = start.join(first, "_id", "left").select(
+        "_id", F.col("first_area").alias("area"), F.lit(None).cast("timestamp").alias("valid_from"), F.col("until").alias("valid_to")
+    )
+    return unchanged.unionByName(later.select(
+        "_id", "area", F.col("changed_at").alias("valid_from"), F.timestamp_micros("until").alias("valid_to")
+    ))
+
+
+AREA_HISTORY_SQL = "WITH" + VALID_CHANGES_CTE + """,
+points AS (
+  SELECT _id, coalesce(v.area, 'UNKNOWN') AS area, CAST(NULL AS TIMESTAMP) AS valid_from
+  FROM inproc_docs i LEFT JOIN venue_areas v ON i.booktitle = v.venue
+  UNION ALL
+  SELECT pubkey, arg_max(struct_pack(area := area), update_id).area, changed_at
+  FROM valid WHERE pubkey IN (SELECT _id FROM inproc_docs) GROUP BY pubkey, changed_at
+),
+before AS (
+  SELECT *, row_number() OVER w AS n, lag(area) OVER w AS held FROM points
+  WINDOW w AS (PARTITION BY _id ORDER BY valid_from NULLS FIRST)
+)
+SELECT _id, area, valid_from, lead(valid_from) OVER (PARTITION BY _id ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM before WHERE n = 1 OR area IS DISTINCT FROM held
+"""
+
+
 def write_area_updates(
     inproceedings: DataFrame, taxonomy: Taxonomy, area_updates: DataFrame, articles: DataFrame,
     table_path: str, quarantine_path: str, unmatched_path: str,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pubflow.plans.ingest import loaded_papers, rejected_records, resolve_duplicates, screen_records
+from pubflow.plans.ingest import loaded_papers, rejected_records, resolve_stored_duplicates, screen_records
 from pubflow.sources.dump import parse_records, scan_records
 from pubflow.sources.tables import DUMP_LINES_SCHEMA
 from pubflow.sources.writers import write_new_table
@@ -63,7 +63,7 @@ def _staged_schema(spark: SparkSession):
 
 def _resolved(spark: SparkSession, staging_sink: str) -> DataFrame:
     staged = read_batches(spark, staging_sink, _staged_schema(spark)).drop("batch_id")
-    return resolve_duplicates(staged)
+    return resolve_stored_duplicates(staged)
 
 
 def current_publications(spark: SparkSession, staging_sink: str) -> DataFrame:
