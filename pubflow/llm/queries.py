@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubflow.llm import (
-    byte_bpe, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_classifier, quality_rules, secret_scan, toxicity,
+    byte_bpe, collocations, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_classifier, quality_rules, secret_scan,
+    spelling, toxicity,
 )
 from pubflow.llm.learning import fold
 from pubflow.llm.spans import how_many, written_form
@@ -100,3 +101,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one, by inner product."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.search(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent word with the more usual spelling it is a variant of; one run of letters in 199 first loses a letter."""
+    return spelling.group_variants(_table(spark, folder, "documents"), slip_every=199)
+
+
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_phrases(_table(spark, folder, "documents"))
