@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubflow.llm import (
-    byte_bpe, collocations, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_classifier, quality_rules, secret_scan,
-    spelling, toxicity,
+    byte_bpe, collocations, line_dedup, main_text, mixing, neighbours, ngram_join, personal_data, quality_classifier, quality_rules,
+    secret_scan, spelling, toxicity,
 )
 from pubflow.llm.learning import fold
 from pubflow.llm.spans import how_many, written_form
@@ -111,3 +111,9 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.find_phrases(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without what surrounds it."""
+    pages = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
