@@ -35,7 +35,8 @@ def features(text: Column) -> Column:
     size = F.greatest(matches(text, WORD), F.lit(1))
     length = F.greatest(F.length(text), F.lit(1))
     at_most_one = lambda x: F.least(x.cast("double"), F.lit(1.0))
-    stutters = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)(?:[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D]))+"
+    # A word that the next one repeats. Nothing in the pattern repeats as a group, so long runs need no stack.
+    stutters = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)(?=[\x20\x09-\x0D]++\1(?![^\x20\x09-\x0D]))"
     return F.array(
         at_most_one(10 * chars_in(text, r"[#$%&*<>|{}\\^~=_]") / length),
         at_most_one(2 * matches(text, r"[#$%&*<>|{}\\^~=_]+") / size),
