@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubflow.llm.shingles import BASE, BLOCK_BYTES, powers, spread
+from pubflow.llm.shingles import BASE, powers, spread
 from pubflow.llm.spelling import small_letters
 from pubflow.llm.text import whole, written
 
@@ -40,7 +40,9 @@ RANKED, TILE = 2048, 512
 #: A tile is counted by direct address if a block of text brings one pair for so many of its cells.
 CELLS_PER_PAIR = 32
 #: Pairs that a task sorts at once.
-SORTED_PAIRS = 1 << 22
+SORTED_PAIRS = 1 << 21
+#: Text that a task takes apart at once.
+PORTION_BYTES = 1 << 20
 #: Bits of the table of frequent phrases, as a power of two: 16 MB.
 TABLE_BITS = 27
 BITS_PER_ROW = 1 << 15
@@ -148,11 +150,11 @@ def _batch(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> pa.Record
 
 
 def blocks(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[bytes]]]:
-    """The texts and languages of a batch in portions of about ``BLOCK_BYTES``; a longer text comes alone."""
+    """The texts and languages of a batch in portions of about ``PORTION_BYTES``; a longer text comes alone."""
     texts, languages, size = [], [], 0
     for text, lang in zip(batch["text"].cast(pa.large_binary()), batch["lang"].cast(pa.binary())):
         text = text.as_py()
-        if texts and size + len(text) > BLOCK_BYTES:
+        if texts and size + len(text) > PORTION_BYTES:
             yield texts, languages
             texts, languages, size = [], [], 0
         texts.append(text)
