@@ -85,7 +85,8 @@ def with_partners(rows: DataFrame, members: DataFrame, width: int, percent: int)
     short = lambda name: F.shiftrightunsigned(name, 24)
     lowest = token_sets(rows, width, percent, all_tokens=False)
     held = lowest.select(short("set_id").alias("set"), F.explode("tokens").alias("token")).select("set", short("token").alias("token"))
-    held = held.repartition("token").distinct()
+    # Spark adds these conditions to a join's side. With them in place, both uses of the rows share one shuffle.
+    held = held.where("token is not null and set is not null").repartition("token").distinct()
     shared = held.groupBy("token").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo != hi")
     counts = held.join(shared.select("token"), "token").groupBy("set").agg(F.count(F.lit(1)).alias("shared"))
     lacking = F.col("n") - F.ceil(F.col("n") * percent / 100)
