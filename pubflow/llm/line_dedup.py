@@ -21,8 +21,8 @@ from pubflow.llm.text import bind, whole, written
 #: Two lines are alike if at most this share of the longer one's words, in percent, needs to be edited.
 EDITED = 20
 
-#: Lines with fewer words stay: headings and short answers repeat without being copies.
-LEAST_WORDS = 5
+#: Lines with fewer words are alike only if they are equal, as an edit is too much for them and for one that is a word longer.
+LEAST_EDITED_WORDS = 100 // EDITED - 1
 
 #: One document in so many is searched for frequent pairs of words; those found so often, and at most so many, come last.
 SAMPLED, OFTEN, MOST_FREQUENT = 64, 20, 2000
@@ -60,11 +60,11 @@ def parities(hashes: Column) -> list[Column]:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, place, text, n`` of every line of ``docs`` with enough words, normalised; ``n`` counts the words."""
+    """``row, doc_id, place, text, n`` of every line of ``docs`` with a word, normalised; ``n`` counts the words."""
     lines = docs.select("row", "doc_id", F.posexplode(F.split(whole(F.col("text")), "\n")).alias("place", "line"))
     return lines.select("row", "doc_id", "place", normalised(F.col("line")).alias("text")).withColumn(
         "n", F.length("text") - F.length(F.translate("text", " ", "")) + 1
-    ).where(F.col("n") >= LEAST_WORDS)
+    ).where("text != ''")
 
 
 def frequent_pairs(lines: DataFrame) -> list[int]:
@@ -79,12 +79,15 @@ def with_early_pairs(lines: DataFrame) -> DataFrame:
 
     A line of ``n`` words can lack at most ``2 * EDITED`` percent of ``n`` pairs in
     an alike line, be it the longer or the shorter one. One pair more is indexed.
+    The last 32 bits stand for a pair, which makes the index smaller. Lines that
+    agree in them by chance are told apart when they are compared.
     """
     frequent = frequent_pairs(lines)
     order = lambda p: F.when(p.isin(frequent), p.bitwiseOR(F.lit(1 << 62))).otherwise(p) if frequent else p
-    early = lambda h: F.slice(
+    first = lambda h: F.slice(
         F.array_sort(F.array_distinct(F.transform(word_pairs(h), order))), F.lit(1), F.floor(F.size(h) * 2 * EDITED / 100).cast("int") + 1
     )
+    early = lambda h: F.transform(first(h), lambda p: F.shiftright(F.shiftleft(p, 32), 32).cast("int"))
     features = lambda h: F.struct(*[p.alias(name) for p, name in zip(parities(h), ("odd_a", "odd_b"))], early(h).alias("early"))
     keys = [c for c in lines.columns if c != "text"]
     return lines.select(*keys, bind(word_hashes(F.col("text")), features).alias("f")).select(*keys, "f.*")
@@ -109,9 +112,12 @@ def alike(lines: DataFrame, texts: DataFrame) -> DataFrame:
     ``lines`` holds ``id, n, odd_a, odd_b, early`` once per line, ``texts`` the ``text`` by ``id``.
     """
     sketch = ["n", "odd_a", "odd_b"]
-    keyed = lines.select(F.col("id").alias("node"), *sketch, F.explode("early").alias("key"))
+    keyed = lines.select(F.col("id").alias("node"), F.explode("early").alias("key"))
+    # Spark adds this condition to a join's side. With it in place, both uses of the index share one shuffle.
+    keyed = keyed.where("key is not null").repartition("key")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    cells = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node", *sketch).distinct(), "line_cells")
+    met = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node").distinct(), "line_meetings")
+    cells = met.join(lines.select(F.col("id").alias("node"), *sketch), "node").select("hub", "node", *sketch)
 
     def measure(pairs: DataFrame) -> DataFrame:
         a, b = (lines.select(F.col("id").alias(x), F.struct(*sketch).alias(f"{x}_line")) for x in "ab")
@@ -138,11 +144,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     rows = docs.drop("removed").withColumn("__row", F.xxhash64("doc_id", "text"))
-    lines = occurrences(rows.withColumnRenamed("__row", "row")).withColumn("id", F.xxhash64("text"))
+    lines = occurrences(rows.select(F.col("__row").alias("row"), "doc_id", "text")).withColumn("id", F.xxhash64("text"))
     found = written(lines.select("id", "doc_id", "row", "place"), "line_places")
     place = F.struct("doc_id", "row", "place")
     each = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    features = with_early_pairs(lines.select("row", "id", "text", "n")).drop("row")
+    features = with_early_pairs(lines.where(F.col("n") >= LEAST_EDITED_WORDS).select("row", "id", "text", "n")).drop("row")
     different = written(features.groupBy("id").agg(*[F.first(c).alias(c) for c in features.columns if c != "id"]), "different_lines")
     labels = alike(different, lines.select("id", "text")).withColumnRenamed("node", "id")
     grouped = each.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))

@@ -59,6 +59,40 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_near_copies_of_frequent_passages_match_all_pairs(spark):
+    # More sets share each shingle than count as rare, so pairs of shingles are indexed.
+    own, rows = words(8, 120), []
+    for k in range(3 * ngram_join.FREQUENT):
+        said = list(own)
+        for at in range(0, k % 7):
+            said[at * 15 + k % 11] = f"x{k}x{at}"
+        rows.append((k, " ".join(said)))
+    sets = {k: {tuple(t.split()[i : i + 5]) for i in range(116)} for k, t in rows}
+    least = {k: k for k in sets}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            least[a] = least[b] = min(least[a], least[b])
+    found = {r.doc_id: r.component_id for r in ngram_join.group_similar(table(spark, rows)).collect()}
+    assert found == least and len(set(least.values())) > 1
+
+
+def test_long_runs_of_one_word_are_judged(spark):
+    rows = spark.createDataFrame([(1, "spam " * 200_000, "a", "en"), (2, "Clear words, each said once.", "a", "en"), (3, None, None, None)], "doc_id long, text string, source string, lang string")
+    features = {r.doc_id: r.f for r in rows.select("doc_id", quality_classifier.features(F.col("text")).alias("f")).collect()}
+    stutter = quality_classifier.FEATURES.index("stutter")
+    assert features[1][stutter] == 1 and features[2][stutter] == 0 and features[3][stutter] == 0
+    judged = quality_classifier.judge(rows, quality_classifier.TextClassifier([0.0] * len(features[1]), 1.0, 0.5))
+    assert judged.count() == 3
+
+
+def test_line_removal_with_columns_named_like_its_own(spark):
+    # The second line is too short for any edit, but repeats as it is.
+    rows = spark.createDataFrame([(1, "Share this page\nfirst", 7, "p"), (2, "share  this page\nsecond", 8, "q")], "doc_id long, text string, row int, place string")
+    found = sorted(tuple(r) for r in line_dedup.drop_repeated_lines(rows).collect())
+    assert found == [(1, "Share this page\nfirst", 7, "p", 0), (2, "second", 8, "q", 1)]
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(words(1, 50))
     kept = ngram_join.keep_one(table(spark, [(1, text), (2, text), (3, " ".join(words(2, 50))), (4, None)]))
@@ -110,7 +144,7 @@ def test_repeated_lines(spark):
     near = line + "x"
     rows = table(spark, [(1, f"{line}\nshort"), (2, f"{other}\n{line.upper()}\nshort"), (3, near), (4, None)])
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
-    assert found[1] == f"{line}\nshort" and found[2] == f"{other}\nshort" and found[4] is None
+    assert found[1] == f"{line}\nshort" and found[2] == other and found[4] is None
     assert found[3] == ""
 
 
