@@ -408,6 +408,11 @@ def author_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_pagerank(c.articles, c.inproceedings)
 
 
+def research_communities(spark: SparkSession, root: str) -> DataFrame:
+    c = _tables(spark, root)
+    return graph.research_communities(c.articles, c.inproceedings)
+
+
 def rising_title_words(spark: SparkSession, root: str) -> DataFrame:
     c = _tables(spark, root)
     return topics.rising_title_words(c.articles, c.inproceedings)

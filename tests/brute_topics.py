@@ -113,3 +113,28 @@ def version_pairs(articles, conference):
             if x and y and 5 * len(x & y) >= 4 * len(x | y):
                 out[p["_id"], q["_id"]] = (len(x & y) / len(x | y), len(set(names(p)) & set(names(q))))
     return out
+
+
+def communities(papers):
+    """author: (least name, members)."""
+    ties, label = Counter(), {}
+    for p in papers:
+        own = sorted(names(p), key=str.encode)
+        label.update((a, a) for a in own)
+        for k, a in enumerate(own):
+            for b in own[k + 1 :]:
+                ties[a, b] += 10**9 // (len(own) - 1)
+    closest = {}
+    for (a, b), tie in ties.items():
+        for x in (a, b):
+            closest[x] = max(closest.get(x, (0,)), (tie, a.encode(), b.encode()))
+    changed = True
+    while changed:
+        changed = False
+        for _, a, b in closest.values():
+            a, b = a.decode(), b.decode()
+            least = min(label[a], label[b], key=str.encode)
+            changed |= label[a] != least or label[b] != least
+            label[a] = label[b] = least
+    sizes = Counter(label.values())
+    return {a: (c, sizes[c]) for a, c in label.items()}

@@ -67,6 +67,24 @@ def test_author_ranks(spark, stored):
     assert abs(sum(got.values()) - 1) < 0.01
 
 
+def test_communities(spark):
+    # Two close pairs that share one paper of a larger team, and an author alone. Names made up for the test.
+    lists = [["Ann", "Bo"], ["Ann", "Bo", ""], ["Cy", "Di"], ["Ann", "Bo", "Cy", "Di", "Ed"], ["Flo"], ["Ed", "Ünal"], []]
+    articles = spark.createDataFrame([(str(k), None, names, None, None) for k, names in enumerate(lists)], ARTICLE_SCHEMA)
+    found = {r["author"]: (r["community"], r["members"]) for r in graph.research_communities(articles, spark.createDataFrame([], INPROC_SCHEMA)).collect()}
+    assert found == brute.communities([{"authors": names} for names in lists])
+    assert found["Ann"] == ("Ann", 2) and found["Cy"] == ("Cy", 2) and found["Flo"] == ("Flo", 1)
+
+
+def test_stored_communities(spark):
+    root = data_root("sf0.001")
+    if root is None or not os.path.isdir(root):
+        pytest.skip("TEST_DATA_DIR does not hold this scale")
+    c = Catalog(spark, root)
+    found = {r["author"]: (r["community"], r["members"]) for r in jobs.research_communities(spark, root).collect()}
+    assert found == brute.communities(plain(c.articles, c.inproceedings))
+
+
 @pytest.mark.parametrize("lists", [[], [["Ann"]], [["Ann"], ["Bo", "Cy"]], [[str(k), str(k + 1)] for k in range(30)], [["hub", str(k)] for k in range(40)]])
 def test_ranks_of_small_networks(spark, lists):
     articles = spark.createDataFrame([(str(k), None, names, None, None) for k, names in enumerate(lists)], ARTICLE_SCHEMA)
