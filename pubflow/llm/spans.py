@@ -16,6 +16,8 @@ from pubflow.llm.text import bind
 
 NONE = "cast(array() as array<struct<start:int,place:int,kind:string,end:int,value:string>>)"
 
+#: Matches whose positions are added up in one list.
+PORTION = 128
 #: Stands for a separator inside a number or host name while a pattern is matched.
 GLUE = "\ue000"
 
@@ -50,8 +52,18 @@ def find_all(text: Column, pattern: str, kind: str, place: int, group: int = 0)
             )
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        begin = F.struct(F.lit(0).alias("at"), F.expr(NONE).alias("spans"))
-        return F.when(F.size(found) == 0, F.expr(NONE)).otherwise(F.aggregate(parts, begin, step, lambda state: state["spans"]))
+        def all_spans(parts: Column) -> Column:
+            def portion(state: Column, k: Column) -> Column:
+                # Adding to a list copies it, so spans gather in short lists first.
+                begin = F.struct(state["at"].alias("at"), F.expr(NONE).alias("spans"))
+                own = F.aggregate(F.slice(parts, k * PORTION + 1, F.lit(PORTION)), begin, step)
+                return bind(own, lambda done: F.struct(done["at"].alias("at"), F.concat(state["lists"], F.array(done["spans"])).alias("lists")))
+
+            begin = F.struct(F.lit(0).alias("at"), F.array(F.expr(NONE)).alias("lists"))
+            last = F.floor((F.size(parts) - 1) / PORTION).cast("int")
+            return F.aggregate(F.sequence(F.lit(0), last), begin, portion, lambda state: F.flatten(state["lists"]))
+
+        return F.when(F.size(found) == 0, F.expr(NONE)).otherwise(bind(parts, all_spans))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
