@@ -1,11 +1,9 @@
 """Incremental jobs on Structured Streaming.
 
-Each job reads new files of a table as a file stream and writes every
-micro-batch once, to a folder named by its batch id, below a sink folder.
-A replayed batch (after a stop between writing and committing) finds its
-folder complete and is skipped, and Spark's checkpoint records which
-files each batch covered. The current result is read from the sink by
-merging all batch folders with an idempotent rule (a latest version per
-key, or a greatest change), so stopping and restarting at any point
-gives the same final table.
+Each job reads new files of a table as a file stream and keeps all it knows in
+one folder: Spark's checkpoint, which records the files that each batch covered,
+and what the job stores of them. As both live and go together, a job that is
+stopped at any point goes on where it was, and one that starts over reads every
+file again. Results can be read once the first batch is complete; before that,
+Spark reports that nothing is stored.
 """

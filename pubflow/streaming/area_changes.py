@@ -1,11 +1,10 @@
 """Area changes applied continuously as the change log streams in.
 
-Each micro-batch quarantines its invalid changes and appends, per key, its
-winning valid change (greatest ``changed_at``, ties by ``update_id``).
-Because the winner of a union is the winner of the winners, the current
-table is the taxonomy-tagged conference table merged with the greatest
-change per key over all batches: a late change older than one already
-applied never overrides it, and a re-delivered copy changes nothing.
+Arriving changes are stored as they are, valid and invalid ones apart, by Spark's
+file sink, which keeps each batch once. The current table is the taxonomy-tagged
+conference table merged with the greatest valid change per key: a late change
+older than one already applied never overrides it, and a copy that is delivered
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,88 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pubflow.functions.areas import Taxonomy
 from pubflow.plans.areas import assign_area
-from pubflow.plans.updates import (
-    CHANGE_COLUMNS, is_valid_area, merge_area_changes, winning_changes,
-)
+from pubflow.plans.updates import CHANGE_COLUMNS, is_valid_area, latest_area_changes, merge_area_changes, rejected_area_updates
 from pubflow.sources.tables import AREA_UPDATES_SCHEMA
-from pubflow.streaming.sinks import compact, read_batches, write_batch_once
 
+ARRIVED_SCHEMA = T.StructType(AREA_UPDATES_SCHEMA.fields + [T.StructField("state", T.StringType())])
 
-WINNERS_LOG_SCHEMA = T.StructType([
-    T.StructField("pubkey", T.StringType()),
-    T.StructField("update_id", T.LongType()),
-    T.StructField("area", T.StringType()),
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("changes", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
 
+def start(spark: SparkSession, updates_source: str, folder: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Store the changes of every log file that has arrived, then stop.
 
-# Batches between compactions of the winners and quarantine logs.
-COMPACT_EVERY = 50
-
-
-def merge_winners(log: DataFrame) -> DataFrame:
-    """Per key, the greatest change of a winners log; idempotent."""
-    best = F.max(F.struct("changed_at", "update_id", "area", "batch_id")).alias("w")
-    return log.groupBy("pubkey").agg(best, F.sum("changes").alias("changes")).select(
-        "pubkey", "w.update_id", "w.area", "w.changed_at", "changes", "w.batch_id"
-    )
-
-
-def merge_quarantine(log: DataFrame) -> DataFrame:
-    """Each invalid change once; idempotent."""
-    return log.dropDuplicates(["update_id"])
-
-
-def compact_logs(spark: SparkSession, winners_sink: str, quarantine_sink: str) -> None:
-    """Fold the committed batches of both logs into compactions."""
-    compact(spark, winners_sink, WINNERS_LOG_SCHEMA, merge_winners)
-    compact(spark, quarantine_sink, AREA_UPDATES_SCHEMA, merge_quarantine)
-
-
-def start(
-    spark: SparkSession, updates_source: str, checkpoint: str, winners_sink: str, quarantine_sink: str,
-    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
-) -> StreamingQuery:
-    """Process every change-log file that has arrived, then stop.
-
-    Every ``compact_every`` batches both logs are compacted, so reading the
-    current table costs the compaction plus at most that many batches.
+    Invalid changes go to a part of the table of their own, the quarantine.
     """
     reader = spark.readStream.schema(AREA_UPDATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(updates_source)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        d = batch.select(*CHANGE_COLUMNS).dropDuplicates(["update_id"])
-        write_batch_once(d.where(~is_valid_area(F.col("area"))), quarantine_sink, batch_id)
-        winners = winning_changes(d.where(is_valid_area(F.col("area"))))
-        write_batch_once(winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")), winners_sink, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_logs(spark, winners_sink, quarantine_sink)
-
+    state = F.when(is_valid_area(F.col("area")), "valid").otherwise("quarantined")
     return (
-        changes.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+        reader.parquet(updates_source).withColumn("state", state).writeStream.format("parquet").partitionBy("state")
+        .option("path", f"{folder}/changes")
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_winners(spark: SparkSession, winners_sink: str) -> DataFrame:
-    """Per key, the greatest valid change seen so far."""
-    log = read_batches(spark, winners_sink, WINNERS_LOG_SCHEMA)
-    return merge_winners(log).select("pubkey", "update_id", "area", "changed_at")
+def _arrived(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    stored = spark.read.schema(ARRIVED_SCHEMA).parquet(f"{folder}/changes")
+    return stored.where(F.col("state") == state).select(*CHANGE_COLUMNS)
 
 
-def current_table(spark: SparkSession, inproceedings: DataFrame, taxonomy: Taxonomy, winners_sink: str) -> DataFrame:
+def current_table(spark: SparkSession, inproceedings: DataFrame, taxonomy: Taxonomy, folder: str) -> DataFrame:
     """The conference table with every change applied so far."""
-    return merge_area_changes(assign_area(inproceedings, taxonomy), current_winners(spark, winners_sink))
+    winners = latest_area_changes(_arrived(spark, folder, "valid"))
+    return merge_area_changes(assign_area(inproceedings, taxonomy), winners)
 
 
-def current_quarantine(spark: SparkSession, quarantine_sink: str) -> DataFrame:
+def current_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid changes seen so far, each once."""
-    log = read_batches(spark, quarantine_sink, AREA_UPDATES_SCHEMA)
-    return merge_quarantine(log.select(*CHANGE_COLUMNS))
+    return rejected_area_updates(_arrived(spark, folder, "quarantined"))

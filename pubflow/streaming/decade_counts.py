@@ -1,29 +1,18 @@
 """Per-kind, per-decade paper counts kept current as papers arrive.
 
-Both collections are read as file streams; a stateful streaming
-aggregation keeps the running counts in Spark's state store (part of the
-checkpoint), and every batch's changed counts are appended to the sink.
-The current counts are, per (kind, decade), the row of the latest batch.
+Both collections are read as file streams. The running counts live in the state
+store of the streaming aggregation, as part of the checkpoint, and are read from
+there: a count is stored once, and only with the files that it covers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pubflow.plans.papers import papers
 from pubflow.sources.tables import ARTICLE_SCHEMA, INPROC_SCHEMA
-from pubflow.streaming.sinks import compact, read_batches, write_batch_once
-
-
-COUNTS_LOG_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("decade", T.IntegerType()),
-    T.StructField("papers", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
 
 
 def running_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
@@ -32,47 +21,24 @@ def running_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     return p.groupBy("kind", "decade").agg(F.count(F.lit(1)).alias("papers"))
 
 
-# Batches between compactions of the counts log.
-COMPACT_EVERY = 50
-
-
-def merge_counts(log: DataFrame) -> DataFrame:
-    """Per (kind, decade), the row of the latest batch; idempotent."""
-    latest = F.max_by(F.struct("papers", "batch_id"), F.col("batch_id")).alias("r")
-    return log.groupBy("kind", "decade").agg(latest).select("kind", "decade", "r.papers", "r.batch_id")
-
-
 def start(
-    spark: SparkSession, article_source: str, inproc_source: str, checkpoint: str, sink: str,
-    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
+    spark: SparkSession, article_source: str, inproc_source: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Process every file that has arrived in the two source folders, then stop.
-
-    Every ``compact_every`` batches the counts log is compacted.
-    """
+    """Count the papers of every file that has arrived in the two source folders, then stop."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     art = reader.schema(ARTICLE_SCHEMA).parquet(article_source)
     inp = reader.schema(INPROC_SCHEMA).parquet(inproc_source)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, sink, COUNTS_LOG_SCHEMA, merge_counts)
-
     return (
-        running_counts(art, inp).writeStream.outputMode("update")
-        .foreachBatch(write)
+        running_counts(art, inp).writeStream.outputMode("update").format("noop")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The counts after every committed batch: the latest row per (kind, decade)."""
-    log = read_batches(spark, sink, COUNTS_LOG_SCHEMA)
-    return merge_counts(log).select(
-        "kind", F.col("decade").cast("int").alias("decade"), F.col("papers").cast("bigint").alias("papers")
-    )
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``kind, decade, papers`` after the last complete batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.kind", "key.decade", F.col("value.count").alias("papers"))

@@ -1,16 +1,12 @@
 """Dump files loaded into the publication table as they arrive.
 
-Each dump file arrives whole as one file of lines. Every micro-batch finds
-and parses its files' records and appends them, with the result of the
-per-record checks, to the staging sink. The duplicate-key rule spans all
-files, so it is applied when the current table is read: a row loaded
-earlier disappears, into the quarantine, as soon as a record with the same
-key arrives.
-
-Every ``compact_every`` batches the staging log is compacted: the records
-staged so far are rewritten once into one folder (nothing is merged away,
-the duplicate-key rule still needs them all), so reading the current table
-lists one compaction plus at most that many batches.
+Each dump file arrives whole as one file of lines. Every batch finds and parses
+its files' records and adds them to the staged records. A key that occurs twice,
+in whatever files, bars all its records, so a row loaded earlier leaves the table
+for the quarantine as soon as another record with its key arrives.
+
+A batch that was interrupted is stored again. A record is known by its file and
+first line and counts once, however often it is stored.
 """
 
 from __future__ import annotations
@@ -19,64 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pubflow.plans.ingest import loaded_papers, rejected_records, resolve_stored_duplicates, screen_records
+from pubflow.plans.ingest import REJECT_COLUMNS, loaded_papers, rejected_records, resolve_stored_duplicates, screen_records
 from pubflow.sources.dump import parse_records, scan_records
 from pubflow.sources.tables import DUMP_LINES_SCHEMA
 from pubflow.sources.writers import write_new_table
-from pubflow.streaming.sinks import compact, read_batches, write_batch_once
 
+RECORD = ["file_name", "start_line"]
 
-# Batches between compactions of the staging log.
-COMPACT_EVERY = 50
 
+def start(spark: SparkSession, lines_source: str, folder: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Load every dump file that has arrived, then stop.
 
-def start(
-    spark: SparkSession, lines_source: str, checkpoint: str, staging_sink: str,
-    max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
-) -> StreamingQuery:
-    """Process every dump file that has arrived, then stop."""
+    Each batch also adds to the quarantine: its own rejected records, and staged
+    ones that share a key with it.
+    """
     reader = spark.readStream.schema(DUMP_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(lines_source)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(_screened(batch).withColumn("batch_id", F.lit(batch_id)), staging_sink, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, staging_sink, _staged_schema(spark), lambda staged: staged)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _screened(batch).write.mode("append").parquet(f"{folder}/staged")
+        files = batch.select("file_name").distinct()
+        staged = _staged(spark, folder).select(*REJECT_COLUMNS[:-1], "early_reason")
+        own = staged.join(files, "file_name", "left_semi")
+        shared = staged.join(own.where("early_reason is null").select("pubkey").distinct(), "pubkey", "left_semi").where("early_reason is null")
+        touched = own.where("early_reason is not null").unionByName(shared)
+        rejected_records(resolve_stored_duplicates(touched)).write.mode("append").parquet(f"{folder}/quarantine")
 
     return (
-        lines.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+        reader.parquet(lines_source).writeStream.foreachBatch(load)
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _screened(batch: DataFrame) -> DataFrame:
-    return screen_records(parse_records(scan_records(batch)))
-
-
-def _staged_schema(spark: SparkSession):
-    return _screened(spark.createDataFrame([], DUMP_LINES_SCHEMA)).withColumn("batch_id", F.lit(0)).schema
+def _screened(lines: DataFrame) -> DataFrame:
+    return screen_records(parse_records(scan_records(lines)))
 
 
-def _resolved(spark: SparkSession, staging_sink: str) -> DataFrame:
-    staged = read_batches(spark, staging_sink, _staged_schema(spark)).drop("batch_id")
-    return resolve_stored_duplicates(staged)
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    schema = _screened(spark.createDataFrame([], DUMP_LINES_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(f"{folder}/staged").dropDuplicates(RECORD)
 
 
-def current_publications(spark: SparkSession, staging_sink: str) -> DataFrame:
+def current_publications(spark: SparkSession, folder: str) -> DataFrame:
     """The publication table over every file loaded so far."""
-    return loaded_papers(_resolved(spark, staging_sink))
+    return loaded_papers(resolve_stored_duplicates(_staged(spark, folder)))
 
 
-def current_rejects(spark: SparkSession, staging_sink: str) -> DataFrame:
+def current_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine over every file loaded so far."""
-    return rejected_records(_resolved(spark, staging_sink))
+    return spark.read.parquet(f"{folder}/quarantine").dropDuplicates(RECORD)
 
 
-def publish(spark: SparkSession, staging_sink: str, table_path: str, quarantine_path: str) -> str:
-    """Write the current table (partitioned by kind) and quarantine to new folders."""
-    write_new_table(current_rejects(spark, staging_sink), quarantine_path)
-    return write_new_table(current_publications(spark, staging_sink), table_path, ["kind"])
+def publish(spark: SparkSession, folder: str, table_path: str) -> str:
+    """Write the current table, partitioned by kind, to a new folder."""
+    return write_new_table(current_publications(spark, folder), table_path, ["kind"])

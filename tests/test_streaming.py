@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from pubflow.functions.areas import Taxonomy
 from pubflow.plans import decades, ingest, updates
 from pubflow.sources.tables import ARTICLE_SCHEMA, AREA_UPDATES_SCHEMA, DUMP_LINES_SCHEMA, INPROC_SCHEMA, VENUE_AREAS_SCHEMA
@@ -20,15 +18,15 @@ def test_decade_counts_survive_restarts(spark, tmp_path):
     art = [(f"a{i}", "t", ["X"], "J", str(1950 + i * 7)) for i in range(10)] + [("a-n", "t", [], "J", "n/a")]
     inp = [(f"c{i}", "t", ["Y"], "VLDB", f" {1960 + i * 5}", None) for i in range(8)]
     a_src, i_src = str(tmp_path / "a"), str(tmp_path / "i")
-    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    ck = str(tmp_path / "ck")
     for lo, hi in ((0, 5), (5, 11)):
         spark.createDataFrame(art[lo:hi], ARTICLE_SCHEMA).write.mode("append").parquet(a_src)
         spark.createDataFrame(inp[lo:hi], INPROC_SCHEMA).write.mode("append").parquet(i_src)
-        decade_counts.start(spark, a_src, i_src, ck, sink, max_files_per_trigger=1).awaitTermination()
+        decade_counts.start(spark, a_src, i_src, ck, max_files_per_trigger=1).awaitTermination()
         # A run with nothing new must not count anything twice.
-        decade_counts.start(spark, a_src, i_src, ck, sink).awaitTermination()
+        decade_counts.start(spark, a_src, i_src, ck).awaitTermination()
     want = decades.papers_per_decade_all(spark.createDataFrame(art, ARTICLE_SCHEMA), spark.createDataFrame(inp, INPROC_SCHEMA))
-    assert rows(decade_counts.current_counts(spark, sink)) == rows(want)
+    assert rows(decade_counts.current_counts(spark, ck)) == rows(want)
 
 
 def test_area_changes_survive_restarts(spark, tmp_path):
@@ -40,101 +38,41 @@ def test_area_changes_survive_restarts(spark, tmp_path):
         (4, "c2", "bad", t(5), t(5), "bob"), (5, "zz", "Theory", t(5), t(5), "cat"),
     ]
     tax = Taxonomy.of(spark.createDataFrame(TAXONOMY, VENUE_AREAS_SCHEMA))
-    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
-    win, quar = str(tmp_path / "win"), str(tmp_path / "quar")
+    src, folder = str(tmp_path / "src"), str(tmp_path / "changes")
     for chunk in (log[:2], log[2:4], log[4:]):
         spark.createDataFrame(chunk, AREA_UPDATES_SCHEMA).write.mode("append").parquet(src)
-        area_changes.start(spark, src, ck, win, quar, max_files_per_trigger=1).awaitTermination()
+        area_changes.start(spark, src, folder, max_files_per_trigger=1).awaitTermination()
     full = spark.createDataFrame(log, AREA_UPDATES_SCHEMA)
-    assert rows(area_changes.current_table(spark, inp, tax, win)) == rows(updates.apply_area_updates(inp, tax, full))
-    assert rows(area_changes.current_quarantine(spark, quar)) == rows(updates.rejected_area_updates(full))
+    assert rows(area_changes.current_table(spark, inp, tax, folder)) == rows(updates.apply_area_updates(inp, tax, full))
+    assert rows(area_changes.current_quarantine(spark, folder)) == rows(updates.rejected_area_updates(full))
 
 
-@pytest.mark.parametrize("compact_every", [50, 1])
-def test_dump_files_survive_restarts_and_late_duplicates(spark, tmp_path, compact_every):
-    src, ck, stage = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "stage")
-    all_lines = []
+def test_dump_files_survive_restarts_and_late_duplicates(spark, tmp_path):
+    src, folder = str(tmp_path / "src"), str(tmp_path / "dump")
+    seen = []
     for name, text in (("a.xml", ODD_FILE_A), ("b.xml", ODD_FILE_B)):
         lines = [(name, i + 1, t) for i, t in enumerate(text.split("\n"))]
-        all_lines += lines
-        spark.createDataFrame(lines, DUMP_LINES_SCHEMA).write.mode("append").parquet(src)
-        dump_ingest.start(spark, src, ck, stage, compact_every=compact_every).awaitTermination()
-        if name == "a.xml":
-            keys = {r["pubkey"] for r in dump_ingest.current_publications(spark, stage).collect()}
-            assert "dup/1" in keys
-    from pubflow.streaming.sinks import latest_compaction
-    assert (latest_compaction(spark, stage) is not None) == (compact_every == 1)
-    whole = spark.createDataFrame(all_lines, DUMP_LINES_SCHEMA)
-    assert rows(dump_ingest.current_publications(spark, stage)) == rows(ingest.ingest_dump(whole))
-    assert rows(dump_ingest.current_rejects(spark, stage)) == rows(ingest.ingest_rejects(whole))
-
-
-def test_batch_written_once_and_partial_attempts_ignored(spark, tmp_path):
-    from pubflow.streaming.sinks import read_batches, write_batch_once
-    sink = str(tmp_path / "sink")
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    write_batch_once(df, sink, 0)
-    write_batch_once(df, sink, 0)  # a replay of the same batch
-    # An attempt that stopped before committing: data files but no _SUCCESS marker.
-    df.write.parquet(str(tmp_path / "sink" / "batch_id=1" / "attempt=zzz"))
-    (tmp_path / "sink" / "batch_id=1" / "attempt=zzz" / "_SUCCESS").unlink()
-    got = sorted(tuple(r) for r in read_batches(spark, sink, df.schema).collect())
-    assert got == [(1, "a"), (2, "b")]
-    write_batch_once(df.limit(1), sink, 1)
-    assert read_batches(spark, sink, df.schema).count() == 3
-
-
-def test_compacted_logs_read_the_same(spark, tmp_path):
-    from pubflow.streaming.sinks import committed_batches, latest_compaction
-    art = [(f"a{i}", "t", ["X"], "J", str(1950 + i * 7)) for i in range(10)]
-    inp = [(f"c{i}", "t", ["Y"], "VLDB", f" {1960 + i * 5}", None) for i in range(8)]
-    a_src, i_src = str(tmp_path / "a"), str(tmp_path / "i")
-    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    for lo, hi in ((0, 3), (3, 6), (6, 10)):
-        spark.createDataFrame(art[lo:hi], ARTICLE_SCHEMA).write.mode("append").parquet(a_src)
-        spark.createDataFrame(inp[lo:hi], INPROC_SCHEMA).write.mode("append").parquet(i_src)
-        decade_counts.start(spark, a_src, i_src, ck, sink, max_files_per_trigger=1, compact_every=2).awaitTermination()
-    assert latest_compaction(spark, sink) is not None
-    want = decades.papers_per_decade_all(spark.createDataFrame(art, ARTICLE_SCHEMA), spark.createDataFrame(inp, INPROC_SCHEMA))
-    assert rows(decade_counts.current_counts(spark, sink)) == rows(want)
-
-    t = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
-    log = [
-        (1, "c1", "Theory", t(1), t(1), "ann"), (2, "c1", "Systems", t(3), t(2), "ann"),
-        (3, "c1", "ML-AI", t(2), t(4), "bob"), (3, "c1", "ML-AI", t(2), t(4), "bob"),
-        (4, "c2", "bad", t(5), t(5), "bob"), (4, "c2", "bad", t(5), t(5), "bob"),
-        (5, "c2", "Theory", t(6), t(6), "cat"), (6, "c2", "Systems", t(4), t(7), "cat"),
-    ]
-    tax = Taxonomy.of(spark.createDataFrame(TAXONOMY, VENUE_AREAS_SCHEMA))
-    inp_t = spark.createDataFrame([("c1", "T", ["A"], "VLDB", "2001", None), ("c2", "T", ["B"], "X", "2002", None)], INPROC_SCHEMA)
-    src, ck2 = str(tmp_path / "src"), str(tmp_path / "ck2")
-    win, quar = str(tmp_path / "win"), str(tmp_path / "quar")
-    for lo in range(0, len(log), 2):
-        spark.createDataFrame(log[lo:lo + 2], AREA_UPDATES_SCHEMA).write.mode("append").parquet(src)
-        area_changes.start(spark, src, ck2, win, quar, max_files_per_trigger=1, compact_every=1).awaitTermination()
-        # A second compaction pass with nothing new leaves the logs unchanged.
-        area_changes.compact_logs(spark, win, quar)
-    full = spark.createDataFrame(log, AREA_UPDATES_SCHEMA)
-    # compact_every=1 folds every batch, so the newest compaction covers the newest batch.
-    newest = max(int(p.split("batch_id=")[1].split("/")[0]) for p in committed_batches(spark, win))
-    assert latest_compaction(spark, win)[0] == newest
-    assert rows(area_changes.current_table(spark, inp_t, tax, win)) == rows(updates.apply_area_updates(inp_t, tax, full))
-    assert rows(area_changes.current_quarantine(spark, quar)) == rows(updates.rejected_area_updates(full))
-
-
-def test_uncommitted_compaction_is_ignored(spark, tmp_path):
-    from pubflow.streaming.sinks import compact, latest_compaction, read_batches, write_batch_once
-    sink = str(tmp_path / "sink")
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    write_batch_once(df, sink, 0)
-    write_batch_once(df.where("id = 1"), sink, 1)
-    assert compact(spark, sink, df.schema, lambda log: log) == 1
-    assert compact(spark, sink, df.schema, lambda log: log) == 1  # nothing new: no second compaction
-    # A compaction that stopped before committing: data files but no _SUCCESS marker.
-    stray = tmp_path / "sink" / "compacted" / "upto=9" / "attempt=zzz"
-    df.write.parquet(str(stray))
-    (stray / "_SUCCESS").unlink()
-    assert latest_compaction(spark, sink)[0] == 1
-    write_batch_once(df, sink, 2)
-    got = sorted(tuple(r) for r in read_batches(spark, sink, df.schema).collect())
-    assert got == sorted([(1, "a"), (2, "b"), (1, "a"), (1, "a"), (2, "b")])
+        seen += lines
+        spark.createDataFrame(lines, DUMP_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        dump_ingest.start(spark, src, folder).awaitTermination()
+        # Both tables are right after every file, not only after the last.
+        whole = spark.createDataFrame(seen, DUMP_LINES_SCHEMA)
+        assert rows(dump_ingest.current_publications(spark, folder)) == rows(ingest.ingest_dump(whole))
+        assert ("dup/1" in {r["pubkey"] for r in dump_ingest.current_publications(spark, folder).collect()}) == (name == "a.xml")
+        assert rows(dump_ingest.current_rejects(spark, folder)) == rows(ingest.ingest_rejects(whole))
+
+
+def test_records_stored_again_after_an_interruption_count_once(spark, tmp_path):
+    src, folder = str(tmp_path / "src"), tmp_path / "dump"
+    lines = [(name, i + 1, t) for name, text in (("a.xml", ODD_FILE_A), ("b.xml", ODD_FILE_B)) for i, t in enumerate(text.split("\n"))]
+    whole = spark.createDataFrame(lines, DUMP_LINES_SCHEMA)
+    whole.coalesce(1).write.parquet(src)
+    dump_ingest.start(spark, src, str(folder)).awaitTermination()
+    # Without its commit, the batch counts as interrupted after it had stored everything.
+    for mark in ("0", ".0.crc"):
+        (folder / "checkpoint" / "commits" / mark).unlink(missing_ok=True)
+    dump_ingest.start(spark, src, str(folder)).awaitTermination()
+    stored = spark.read.parquet(str(folder / "staged"))
+    assert stored.count() == 2 * stored.distinct().count()
+    assert rows(dump_ingest.current_publications(spark, str(folder))) == rows(ingest.ingest_dump(whole))
+    assert rows(dump_ingest.current_rejects(spark, str(folder))) == rows(ingest.ingest_rejects(whole))
