@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pubflow.llm.spans import GLUE, NONE, find_all, glued
 from pubflow.llm.text import bind, whole, written
 
-#: Documents whose spans the trees are trained on, at most.
-SAMPLE_ROWS = 20_000
+#: Different texts whose spans the trees are trained on, about, and the number of hash values they are chosen by.
+SAMPLE_ROWS, HASHES = 20_000, 1 << 30
 
 #: Share of selected spans that may be wrong when a threshold is set.
 MISTAKES = 0.01
@@ -156,11 +156,18 @@ def examples(text: Column) -> Column:
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SpanSelector:
-    """Train on the strict patterns' matches in at most ``rows`` documents, chosen by a hash of their text."""
+    """Train on the strict patterns' matches in about ``rows`` different texts.
+
+    A text is chosen if its hash lies below a bound that follows from their number,
+    so every task chooses on its own and none gathers the sample.
+    """
     text = F.col("text")
-    chosen = docs.select(whole(text).alias("text")).where(text.rlike("[0-9@]")).orderBy(F.xxhash64("text")).limit(rows)
+    able = docs.select(whole(text).alias("text")).where(text.rlike("[0-9@]")).withColumn("id", F.xxhash64("text"))
+    different = able.agg(F.approx_count_distinct("id")).first()[0]
+    bound = min(HASHES, HASHES * rows // max(different, 1))
+    chosen = able.where(F.pmod(F.xxhash64("id"), F.lit(HASHES)) < bound).dropDuplicates(["id"])
     spans = written(
-        chosen.select(F.xxhash64("text").alias("id"), F.explode(examples(text)).alias("s")).select(
+        chosen.select("id", F.explode(examples(text)).alias("s")).select(
             "id", "s.kind", "s.label", *[F.col("s.f")[k].alias(name) for k, name in enumerate(FEATURES)]
         ),
         "judged_spans",
