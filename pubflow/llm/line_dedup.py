@@ -28,9 +28,9 @@ LEAST_EDITED_WORDS = 100 // EDITED - 1
 SAMPLED, OFTEN, MOST_FREQUENT = 64, 20, 2000
 
 
-def normalised(line: Column) -> Column:
-    """The line in small letters, with each stretch of white space as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+def normalised(text: Column) -> Column:
+    """The text in small letters, with each stretch of white space inside a line as one space."""
+    return F.regexp_replace(F.lower(text), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
 
 
 def word_hashes(line: Column) -> Column:
@@ -61,10 +61,10 @@ def parities(hashes: Column) -> list[Column]:
 
 def occurrences(docs: DataFrame) -> DataFrame:
     """``row, doc_id, place, text, n`` of every line of ``docs`` with a word, normalised; ``n`` counts the words."""
-    lines = docs.select("row", "doc_id", F.posexplode(F.split(whole(F.col("text")), "\n")).alias("place", "line"))
-    return lines.select("row", "doc_id", "place", normalised(F.col("line")).alias("text")).withColumn(
-        "n", F.length("text") - F.length(F.translate("text", " ", "")) + 1
-    ).where("text != ''")
+    lines = docs.select("row", "doc_id", F.posexplode(F.split(normalised(whole(F.col("text"))), "\n")).alias("place", "line"))
+    return lines.select("row", "doc_id", "place", F.trim("line").alias("text")).where("text != ''").withColumn(
+        "n", F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    )
 
 
 def frequent_pairs(lines: DataFrame) -> list[int]:
@@ -85,7 +85,7 @@ def with_early_pairs(lines: DataFrame) -> DataFrame:
     frequent = frequent_pairs(lines)
     order = lambda p: F.when(p.isin(frequent), p.bitwiseOR(F.lit(1 << 62))).otherwise(p) if frequent else p
     first = lambda h: F.slice(
-        F.array_sort(F.array_distinct(F.transform(word_pairs(h), order))), F.lit(1), F.floor(F.size(h) * 2 * EDITED / 100).cast("int") + 1
+        F.sort_array(F.array_distinct(F.transform(word_pairs(h), order))), F.lit(1), F.floor(F.size(h) * 2 * EDITED / 100).cast("int") + 1
     )
     early = lambda h: F.transform(first(h), lambda p: F.shiftright(F.shiftleft(p, 32), 32).cast("int"))
     features = lambda h: F.struct(*[p.alias(name) for p, name in zip(parities(h), ("odd_a", "odd_b"))], early(h).alias("early"))
