@@ -12,11 +12,16 @@ groups, and the first occurrence of each group stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubflow.llm.line_codes import COUNTER_BITS, counter, first_pairs, text_lines, word_pairs
 from pubflow.llm.linking import connected
-from pubflow.llm.text import bind, whole, written
+from pubflow.llm.text import written
 
 #: Two lines are alike if at most this share of the longer one's words, in percent, needs to be edited.
 EDITED = 20
@@ -24,79 +29,88 @@ EDITED = 20
 #: Lines with fewer words are alike only if they are equal, as an edit is too much for them and for one that is a word longer.
 LEAST_EDITED_WORDS = 100 // EDITED - 1
 
-#: One document in so many is searched for frequent pairs of words; those found so often, and at most so many, come last.
-SAMPLED, OFTEN, MOST_FREQUENT = 64, 20, 2000
-
-
-def normalised(text: Column) -> Column:
-    """The text in small letters, with each stretch of white space inside a line as one space."""
-    return F.regexp_replace(F.lower(text), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
-
-
-def word_hashes(line: Column) -> Column:
-    """The hash of each word, with the word's length in the lowest six bits."""
-    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(w), F.lit(63))))
-
-
-def word_pairs(hashes: Column) -> Column:
-    """A number below 2 ** 62 for each two neighbouring words; long words, which are mostly rare, give small ones."""
-
-    def pair(a: Column, b: Column) -> Column:
-        short = F.lit(126).cast("long") - a.bitwiseAND(F.lit(63)) - b.bitwiseAND(F.lit(63))
-        return F.shiftleft(short, 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 9))
-
-    return F.zip_with(F.slice(hashes, F.lit(1), F.size(hashes) - 1), F.slice(hashes, F.lit(2), F.size(hashes) - 1), pair)
+#: One line in so many is searched for frequent pairs of words, which come last in the order.
+SAMPLED = 64
 
 
-def parities(hashes: Column) -> list[Column]:
-    """Two numbers with a bit for each class of words, set if their count is odd. An edit changes at most two of all bits."""
+def occurrences(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, place, id, n, odd_a, odd_b, letters`` of every line of ``docs`` (``row, doc_id, text``) with a word."""
 
-    def flipped(half: int) -> Column:
-        own = lambda h: F.shiftrightunsigned(h, 40).bitwiseAND(F.lit(1)) == half
-        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 50).bitwiseAND(F.lit(63)).cast("int"))
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(own(h), bits.bitwiseXOR(bit(h))).otherwise(bits))
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, found in text_lines(batch["text"]):
+                own = [batch[name].take(pa.array(texts)) for name in ("row", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*own, *found.columns], ["row", "doc_id", *found.schema.names])
 
-    return [flipped(0), flipped(1)]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("row", "doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+        lines, f"row long, doc_id {kind}, place int, id long, n int, odd_a long, odd_b long, letters binary"
+    )
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, place, text, n`` of every line of ``docs`` with a word, normalised; ``n`` counts the words."""
-    lines = docs.select("row", "doc_id", F.posexplode(F.split(normalised(whole(F.col("text"))), "\n")).alias("place", "line"))
-    return lines.select("row", "doc_id", "place", F.trim("line").alias("text")).where("text != ''").withColumn(
-        "n", F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    )
+def pair_frequency(lines: DataFrame) -> np.ndarray:
+    """How often each counter of word pairs is hit in a sample of the lines, as a power of two; the counters' number is fixed."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            hits += np.bincount(counter(word_pairs(batch["letters"])[0]), minlength=len(hits))
+        hit = np.flatnonzero(hits)
+        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(hits[hit])], ["counter", "hits"])
 
-def frequent_pairs(lines: DataFrame) -> list[int]:
-    """Pairs of words that many lines share, by a sample of the documents."""
-    some = lines.where(F.pmod("row", F.lit(SAMPLED)) == 0).select(F.explode(F.array_distinct(word_pairs(word_hashes(F.col("text"))))).alias("pair"))
-    found = some.groupBy("pair").count().where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "pair").limit(MOST_FREQUENT)
-    return [r["pair"] for r in found.collect()]
+    some = lines.where(F.pmod("id", F.lit(SAMPLED)) == 0).select("letters").mapInArrow(count, "counter long, hits long")
+    total = some.groupBy("counter").agg(F.sum("hits").alias("hits")).toArrow()
+    frequency = np.zeros(1 << COUNTER_BITS, np.uint8)
+    frequency[total["counter"].to_numpy()] = np.minimum(np.log2(total["hits"].to_numpy()) + 1, 31).astype(np.uint8)
+    return frequency
 
 
-def with_early_pairs(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``odd_a, odd_b``, the parities of its words, and ``early``, the pairs of words to index, in place of ``text``.
+def meetings(lines: DataFrame) -> DataFrame:
+    """``hub, node`` of lines that share an early pair of words; the hub is the least of them and its own node too.
 
     A line of ``n`` words can lack at most ``2 * EDITED`` percent of ``n`` pairs in
     an alike line, be it the longer or the shorter one. One pair more is indexed.
-    The last 32 bits stand for a pair, which makes the index smaller. Lines that
-    agree in them by chance are told apart when they are compared.
+    Sorted by pair, the index is read once, and only the current pair's hub is kept.
     """
-    frequent = frequent_pairs(lines)
-    order = lambda p: F.when(p.isin(frequent), p.bitwiseOR(F.lit(1 << 62))).otherwise(p) if frequent else p
-    first = lambda h: F.slice(
-        F.sort_array(F.array_distinct(F.transform(word_pairs(h), order))), F.lit(1), F.floor(F.size(h) * 2 * EDITED / 100).cast("int") + 1
-    )
-    early = lambda h: F.transform(first(h), lambda p: F.shiftright(F.shiftleft(p, 32), 32).cast("int"))
-    features = lambda h: F.struct(*[p.alias(name) for p, name in zip(parities(h), ("odd_a", "odd_b"))], early(h).alias("early"))
-    keys = [c for c in lines.columns if c != "text"]
-    return lines.select(*keys, bind(word_hashes(F.col("text")), features).alias("f")).select(*keys, "f.*")
-
-
-def letters(line: Column) -> Column:
-    """The line with each word as one of 32,768 letters, so that edits are counted in words."""
-    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x4000)
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    frequency = pair_frequency(lines)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, line = first_pairs(batch["letters"], frequency, 2 * EDITED)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["id"].take(pa.array(line))], ["key", "node"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, hub = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, nodes = batch["key"].to_numpy(), batch["node"].to_numpy()
+            new = np.concatenate(([keys[0] != key], keys[1:] != keys[:-1]))
+            begin = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
+            hubs = np.where(begin < 0, hub, nodes[begin])
+            key, hub = keys[-1], hubs[-1]
+            own = np.unique(hubs[~new])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate((hubs[~new], own))), pa.array(np.concatenate((nodes[~new], own)))], ["hub", "node"]
+            )
+
+    keyed = lines.select("id", "letters").mapInArrow(index, "key int, node long").repartition("key").sortWithinPartitions("key", "node")
+    return keyed.mapInArrow(meet, "hub long, node long").distinct()
+
+
+def comparable(lines: DataFrame) -> DataFrame:
+    """``id, text, pairs`` of ``lines``: the text has a letter for each word, and ``pairs`` holds the different word pairs."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, line, n = word_pairs(batch["letters"])
+            different = np.unique(line.astype(np.uint64) << np.uint64(32) | keys)
+            offsets = np.searchsorted(different >> np.uint64(32), np.arange(len(n) + 1, dtype=np.uint64)).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(different.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["letters"], found], ["id", "letters", "pairs"])
+
+    found = lines.select("id", "letters").mapInArrow(pairs, "id long, letters binary, pairs array<int>")
+    return found.select("id", F.decode("letters", "UTF-16BE").alias("text"), "pairs")
 
 
 def possible(x: str, y: str) -> str:
@@ -106,25 +120,17 @@ def possible(x: str, y: str) -> str:
     return f"100 * abs({x}.n - {y}.n) <= {most} and 50 * ({differing}) <= {most}"
 
 
-def alike(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, label`` of different lines that are alike.
-
-    ``lines`` holds ``id, n, odd_a, odd_b, early`` once per line, ``texts`` the ``text`` by ``id``.
-    """
+def alike(lines: DataFrame) -> DataFrame:
+    """``node, label`` of different lines that are alike; ``lines`` holds ``id, n, odd_a, odd_b, letters`` once per line."""
     sketch = ["n", "odd_a", "odd_b"]
-    keyed = lines.select(F.col("id").alias("node"), F.explode("early").alias("key"))
-    # Spark adds this condition to a join's side. With it in place, both uses of the index share one shuffle.
-    keyed = keyed.where("key is not null").repartition("key")
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    met = written(keyed.join(hubs.select("key", "hub"), "key").select("hub", "node").distinct(), "line_meetings")
+    met = written(meetings(lines), "line_meetings")
     cells = met.join(lines.select(F.col("id").alias("node"), *sketch), "node").select("hub", "node", *sketch)
 
     def measure(pairs: DataFrame) -> DataFrame:
         a, b = (lines.select(F.col("id").alias(x), F.struct(*sketch).alias(f"{x}_line")) for x in "ab")
         near = written(pairs.join(a, "a").join(b, "b").where(possible("a_line", "b_line")).select("a", "b"), "near_lines")
         ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        both = F.array_distinct(word_pairs(word_hashes(F.col("text")))).alias("pairs")
-        known = written(texts.join(ids, "id", "left_semi").select("id", letters(F.col("text")).alias("text"), both).dropDuplicates(["id"]), "near_texts")
+        known = written(comparable(lines.join(ids, "id", "left_semi")), "near_texts")
         a, b = (known.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text"), F.col("pairs").alias(f"{x}_pairs")) for x in "ab")
         most = f"cast(floor({EDITED} * greatest(length(a_text), length(b_text)) / 100) as int)"
         # Counting the pairs that one line lacks costs far less than the edit distance of two long strangers.
@@ -144,13 +150,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     rows = docs.drop("removed").withColumn("__row", F.xxhash64("doc_id", "text"))
-    lines = occurrences(rows.select(F.col("__row").alias("row"), "doc_id", "text")).withColumn("id", F.xxhash64("text"))
-    found = written(lines.select("id", "doc_id", "row", "place"), "line_places")
+    lines = written(occurrences(rows.select(F.col("__row").alias("row"), "doc_id", "text")), "lines")
+    found = lines.select("id", "doc_id", "row", "place")
     place = F.struct("doc_id", "row", "place")
     each = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    features = with_early_pairs(lines.where(F.col("n") >= LEAST_EDITED_WORDS).select("row", "id", "text", "n")).drop("row")
-    different = written(features.groupBy("id").agg(*[F.first(c).alias(c) for c in features.columns if c != "id"]), "different_lines")
-    labels = alike(different, lines.select("id", "text")).withColumnRenamed("node", "id")
+    long_enough = lines.where(F.col("n") >= LEAST_EDITED_WORDS).select("id", "n", "odd_a", "odd_b", "letters")
+    labels = alike(written(long_enough.dropDuplicates(["id"]), "different_lines")).withColumnRenamed("node", "id")
     grouped = each.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     groups = grouped.groupBy("label").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept != last")
     repeated = written(grouped.join(groups.select("label", "kept"), "label").select("id", "kept"), "repeated_lines")

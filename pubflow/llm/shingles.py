@@ -7,6 +7,8 @@ number, modulo 2**64, give the hash of any stretch of bytes from two partial sum
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,20 +64,27 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, np.diff(np.searchsorted(starts, np.concatenate(([0], ends))))
 
 
+def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts in portions of about ``BLOCK_BYTES``: the first one's number, their bytes, and where each one ends. Null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+        yield at, data[offsets[at] : offsets[to]], offsets[at + 1 : to + 1] - offsets[at]
+        at = to
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words as sorted 64-bit hashes.
 
     A text with fewer words has one shingle, its whole word sequence. One without
     words, or null, has none.
     """
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     sets: list[np.ndarray] = []
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-        words, counts = word_hashes(data[offsets[at] : offsets[to]], offsets[at + 1 : to + 1] - offsets[at])
+    for _, data, ends in blocks(texts):
+        words, counts = word_hashes(data, ends)
         joined = np.zeros(max(len(words) - width + 1, 0), np.uint64)
         for k in range(width):
             joined = joined * np.uint64(BASE) + words[k : k + len(joined)]
@@ -93,5 +102,4 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
             else:
                 sets.append(np.zeros(0, np.uint64))
             begin += n
-        at = to
     return sets
