@@ -19,8 +19,11 @@ from pubflow.llm.shingles import BASE, blocks, powers, spread, word_hashes
 #: The first letter that stands for a word; none of the 32,768 from here on is half of a surrogate pair.
 FIRST_LETTER = 0x4000
 
-#: An odd multiplier that scatters the 32-bit keys of word pairs, and the bits of a key that choose its counter.
-SCATTER, COUNTER_BITS = 0x9E3779B1, 18
+#: Different word codes.
+CODES = 1 << 15
+
+#: An odd multiplier that scatters the 30-bit keys of word pairs.
+SCATTER = 0x9E3779B1
 
 
 def text_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -55,29 +58,40 @@ def text_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
         yield at + np.repeat(np.arange(len(ends)), lines)[held], pa.RecordBatch.from_arrays(columns, ["place", "id", "n", "odd_a", "odd_b", "letters"])
 
 
-def word_pairs(letters: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A key for each two neighbouring words of every line, the number of its line, and how many words each line has."""
+def word_codes(letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all lines' words, one line after another, and how many words each line has."""
     offsets = np.frombuffer(letters.buffers()[1], np.int32)[letters.offset : letters.offset + len(letters) + 1] // 2
     codes = np.frombuffer(letters.buffers()[2] or b"", ">u2")[offsets[0] : offsets[-1]].astype(np.uint32) - np.uint32(FIRST_LETTER)
-    n = np.diff(offsets)
+    return codes, np.diff(offsets)
+
+
+def word_pairs(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each two neighbouring words of a line begin among the codes, and the number of their line."""
     line = np.repeat(np.arange(len(n)), n)
-    inside = np.flatnonzero(line[1:] == line[:-1])
-    return (codes[inside] << np.uint32(15) | codes[inside + 1]) * np.uint32(SCATTER), line[inside], n
+    at = np.flatnonzero(line[1:] == line[:-1])
+    return at, line[at]
 
 
-def counter(keys: np.ndarray) -> np.ndarray:
-    """Which counter counts each key."""
-    return keys >> np.uint32(32 - COUNTER_BITS)
+def different_pairs(letters: pa.Array) -> pa.Array:
+    """Each line's different word pairs as numbers."""
+    codes, n = word_codes(letters)
+    at, line = word_pairs(codes, n)
+    found = np.unique(line.astype(np.uint64) << np.uint64(32) | codes[at] << np.uint32(15) | codes[at + 1])
+    offsets = np.searchsorted(found >> np.uint64(32), np.arange(len(n) + 1, dtype=np.uint64)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.uint32).view(np.int32)))
 
 
-def first_pairs(letters: pa.Array, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each line's different word pairs, by ``frequency`` of their counter and then by key, and their lines.
+def first_pairs(letters: pa.Array, commonness: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the first of each line's different word pairs, those of uncommon words first, and the numbers of their lines.
 
-    There are ``percent`` of the line's words, and one more.
+    There are ``percent`` of the line's words, and one more. ``commonness`` gives
+    each word code a number below 64.
     """
-    keys, line, n = word_pairs(letters)
-    ordered = np.unique(line.astype(np.uint64) << np.uint64(37) | frequency[counter(keys)].astype(np.uint64) << np.uint64(32) | keys)
+    codes, n = word_codes(letters)
+    at, line = word_pairs(codes, n)
+    keys = (codes[at] << np.uint32(15) | codes[at + 1]) * np.uint32(SCATTER) & np.uint32((1 << 30) - 1)
+    common = (commonness[codes[at]] + commonness[codes[at + 1]]).astype(np.uint64)
+    ordered = np.unique(line.astype(np.uint64) << np.uint64(37) | common << np.uint64(30) | keys)
     line = (ordered >> np.uint64(37)).astype(np.int64)
-    rank = np.arange(len(line)) - np.searchsorted(line, line)
-    first = rank <= n[line] * percent // 100
-    return ordered[first].astype(np.uint32).view(np.int32), line[first]
+    first = np.arange(len(line)) - np.searchsorted(line, line) <= n[line] * percent // 100
+    return (ordered[first] & np.uint64((1 << 30) - 1)).astype(np.int32), line[first]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubflow.llm.line_codes import COUNTER_BITS, counter, first_pairs, text_lines, word_pairs
+from pubflow.llm.line_codes import CODES, different_pairs, first_pairs, text_lines, word_codes
 from pubflow.llm.linking import connected
 from pubflow.llm.text import written
 
@@ -29,9 +29,6 @@ EDITED = 20
 #: Lines with fewer words are alike only if they are equal, as an edit is too much for them and for one that is a word longer.
 LEAST_EDITED_WORDS = 100 // EDITED - 1
 
-#: One line in so many is searched for frequent pairs of words, which come last in the order.
-SAMPLED = 64
-
 
 def occurrences(docs: DataFrame) -> DataFrame:
     """``row, doc_id, place, id, n, odd_a, odd_b, letters`` of every line of ``docs`` (``row, doc_id, text``) with a word."""
@@ -48,35 +45,34 @@ def occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def pair_frequency(lines: DataFrame) -> np.ndarray:
-    """How often each counter of word pairs is hit in a sample of the lines, as a power of two; the counters' number is fixed."""
+def word_commonness(lines: DataFrame) -> np.ndarray:
+    """Twice the binary logarithm of how often each word code occurs in ``lines``; the codes' number is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(1 << COUNTER_BITS, np.int64)
+        uses = np.zeros(CODES, np.int64)
         for batch in batches:
-            hits += np.bincount(counter(word_pairs(batch["letters"])[0]), minlength=len(hits))
-        hit = np.flatnonzero(hits)
-        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(hits[hit])], ["counter", "hits"])
+            uses += np.bincount(word_codes(batch["letters"])[0], minlength=CODES)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["code", "uses"])
 
-    some = lines.where(F.pmod("id", F.lit(SAMPLED)) == 0).select("letters").mapInArrow(count, "counter long, hits long")
-    total = some.groupBy("counter").agg(F.sum("hits").alias("hits")).toArrow()
-    frequency = np.zeros(1 << COUNTER_BITS, np.uint8)
-    frequency[total["counter"].to_numpy()] = np.minimum(np.log2(total["hits"].to_numpy()) + 1, 31).astype(np.uint8)
-    return frequency
+    total = lines.select("letters").mapInArrow(count, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses")).toArrow()
+    commonness = np.zeros(CODES, np.uint8)
+    commonness[total["code"].to_numpy()] = np.minimum(2 * np.log2(total["uses"].to_numpy()), 63).astype(np.uint8)
+    return commonness
 
 
 def meetings(lines: DataFrame) -> DataFrame:
-    """``hub, node`` of lines that share an early pair of words; the hub is the least of them and its own node too.
+    """``hub, node`` of lines that share an early pair of words; the hub is one of them and its own node too.
 
     A line of ``n`` words can lack at most ``2 * EDITED`` percent of ``n`` pairs in
     an alike line, be it the longer or the shorter one. One pair more is indexed.
     Sorted by pair, the index is read once, and only the current pair's hub is kept.
     """
-    frequency = pair_frequency(lines)
+    commonness = word_commonness(lines)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, line = first_pairs(batch["letters"], frequency, 2 * EDITED)
+            keys, line = first_pairs(batch["letters"], commonness, 2 * EDITED)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch["id"].take(pa.array(line))], ["key", "node"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +90,10 @@ def meetings(lines: DataFrame) -> DataFrame:
                 [pa.array(np.concatenate((hubs[~new], own))), pa.array(np.concatenate((nodes[~new], own)))], ["hub", "node"]
             )
 
-    keyed = lines.select("id", "letters").mapInArrow(index, "key int, node long").repartition("key").sortWithinPartitions("key", "node")
-    return keyed.mapInArrow(meet, "hub long, node long").distinct()
+    keyed = lines.select("id", "letters").mapInArrow(index, "key int, node long").repartition("key")
+    # One number is sorted much faster than two columns: the pair's 30 bits, then the first 34 of the line's id.
+    order = F.shiftleft(F.col("key").cast("long"), 34).bitwiseOR(F.shiftrightunsigned("node", 30))
+    return keyed.sortWithinPartitions(order).mapInArrow(meet, "hub long, node long").distinct()
 
 
 def comparable(lines: DataFrame) -> DataFrame:
@@ -103,11 +101,7 @@ def comparable(lines: DataFrame) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, line, n = word_pairs(batch["letters"])
-            different = np.unique(line.astype(np.uint64) << np.uint64(32) | keys)
-            offsets = np.searchsorted(different >> np.uint64(32), np.arange(len(n) + 1, dtype=np.uint64)).astype(np.int32)
-            found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(different.astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["letters"], found], ["id", "letters", "pairs"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["letters"], different_pairs(batch["letters"])], ["id", "letters", "pairs"])
 
     found = lines.select("id", "letters").mapInArrow(pairs, "id long, letters binary, pairs array<int>")
     return found.select("id", F.decode("letters", "UTF-16BE").alias("text"), "pairs")
@@ -135,7 +129,9 @@ def alike(lines: DataFrame) -> DataFrame:
         most = f"cast(floor({EDITED} * greatest(length(a_text), length(b_text)) / 100) as int)"
         # Counting the pairs that one line lacks costs far less than the edit distance of two long strangers.
         lacking = f"100 * size(array_except(a_pairs, b_pairs)) > {2 * EDITED} * length(a_text)"
-        score = F.expr(f"case when {lacking} then -1 else levenshtein(a_text, b_text, {most}) end")
+        # Most alike lines differ in few words, which a search for few edits finds much sooner.
+        edits = f"coalesce(nullif(levenshtein(a_text, b_text, cast({most} div 8 as int)), -1), levenshtein(a_text, b_text, {most}))"
+        score = F.expr(f"case when {lacking} then -1 else {edits} end")
         return near.join(a, "a").join(b, "b").select("a", "b", score.alias("score"))
 
     return connected(cells, measure, F.col("score") >= 0, possible)
