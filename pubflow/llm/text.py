@@ -16,6 +16,9 @@ from pubflow.config import new_table_path
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
+#: Spark's setting for deleting a job's shuffle files as soon as the job ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole(text: Column) -> Column:
     """The text itself, with null read as the empty text."""
@@ -50,9 +53,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps then start from stored rows, which survive lost executors, and
-    Spark knows the table's true size when it chooses a join.
+    Spark knows the table's true size when it chooses a join. The shuffle files
+    that led to the table are of no more use and would otherwise stay on the
+    executors' disks until the driver happens to collect garbage.
     """
     spark: SparkSession = df.sparkSession
     path = new_table_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
