@@ -7,7 +7,8 @@ If the pairs of every line are put in the same order, the first common one comes
 early in both lines, and only the early pairs are indexed. No alike lines are
 missed, whatever the order; one that puts rare pairs first brings few strangers
 together. The edit distance of candidates is verified, alike lines form connected
-groups, and the first occurrence of each group stays.
+groups, and the first occurrence of each group stays. Lines are split, hashed and
+indexed with array operations, many at a time; Spark sorts, joins and compares.
 """
 
 from __future__ import annotations
