@@ -93,3 +93,15 @@ def test_block_split_gives_every_pair_once(spark):
         got = sorted(tuple(r) for r in unordered_pairs(df, "names", block=spread).collect())
         want = sorted([(a, b) for i, a in enumerate(names) for b in names[i + 1:]] + [(names[0], names[1])])
         assert got == want
+
+
+def test_pairs_of_few_long_lists_are_dealt_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from pubflow.operators.pairs import TASK_PAIRS, unordered_pairs
+
+    names = F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.concat_ws(" ", F.col("id"), i))
+    pairs = unordered_pairs(spark.range(3).select(names.alias("names")), "names")
+    held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 3 * 1500 * 1499 // 2
+    assert max(held) < 1.5 * TASK_PAIRS
