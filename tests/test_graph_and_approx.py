@@ -107,3 +107,14 @@ def test_approximations_within_bounds(spark):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
     assert pairs.count() > 0
+
+
+def test_network_steps_get_numbers_in_the_order_of_names(spark):
+    from pubflow.plans.graph import numbered
+
+    listed = spark.createDataFrame([("p", "Bo"), ("p", "Ann"), ("q", "Cy"), ("q", "Bo"), ("q", "Bo")], "group string, node string")
+    people, teams = numbered(listed)
+    names = {r["node"]: r["author"] for r in people.collect()}
+    assert [names[k] for k in sorted(names)] == ["Ann", "Bo", "Cy"]
+    assert sorted(sorted(names[k] for k in r["names"]) for r in teams.collect()) == [["Ann", "Bo"], ["Bo", "Cy"]]
+    assert teams.select("group").distinct().count() == 2
