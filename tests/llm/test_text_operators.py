@@ -243,3 +243,12 @@ def test_empty_tables(odd):
         assert result.count() == 0
     vectors = none.selectExpr("doc_id vec_id", "cast(array() as array<double>) vector")
     assert neighbours.search(vectors, F.lit(True), 5).count() == 0
+
+
+def test_personal_data_is_learned_from_all_texts(spark):
+    """Few of many texts show what a mistake looks like. All addresses and numbers are made up for the test."""
+    few = F.when(F.col("id") % 20_000 == 7, F.concat(F.lit("build 999.1.1."), "id")).otherwise(F.concat(F.lit("mail a"), "id", F.lit("@example.org")))
+    selector = personal_data.train(spark.range(60_000).select(few.alias("text")))
+    assert selector.trees is not None
+    stored = spark.range(3).select(F.lit("mail a@example.org or 999.1.1.1").alias("text"))
+    assert personal_data.find_personal_data(stored, selector).count() == 3
