@@ -164,6 +164,21 @@ def test_lines_with_up_to_a_fifth_of_their_words_edited_are_repeats(spark):
     assert {r.doc_id for r in found} == gone | {1001}
 
 
+def test_long_lines_without_common_words_are_told_apart_before_they_are_compared(spark):
+    own = words(300, 200)
+    texts = [" ".join(own), " ".join(words(301, 200)), " ".join(["new"] * 40 + own[40:]), " ".join(own[:90])]
+    lines = line_dedup.occurrences(table(spark, enumerate(texts)).withColumn("row", F.col("doc_id")))
+    met = lines.alias("x").join(lines.alias("y"), F.expr(f"x.doc_id < y.doc_id and {line_dedup.possible('x', 'y')}"))
+    assert [tuple(r) for r in met.select("x.doc_id", "y.doc_id").collect()] == [(0, 2)]
+
+
+def test_lines_on_both_sides_of_the_long_ones_limit_meet(spark):
+    own = words(302, line_dedup.LONG + 10)
+    rows = table(spark, [(1, " ".join(own)), (2, " ".join(own[:-20])), (3, " ".join(words(303, 90)))])
+    found = line_dedup.drop_repeated_lines(rows).where("removed > 0").collect()
+    assert [r.doc_id for r in found] == [2]
+
+
 def test_a_word_put_into_a_very_long_line_leaves_a_repeat(spark):
     lines = [" ".join(words(200 + k, 6000)) for k in range(5)]
     rows = [(k, line) for k, line in enumerate(lines)] + [(10 + k, f"new {line}") for k, line in enumerate(lines)]
