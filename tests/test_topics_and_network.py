@@ -137,3 +137,13 @@ def test_history_ends_with_the_merged_areas(spark, stored):
     now = {r["_id"]: r["area"] for r in history.where("valid_to is null").collect()}
     merged = updates.apply_area_updates(c.inproceedings, Taxonomy.of(c.venue_areas), c.area_updates).collect()
     assert now == {r["_id"]: r["area"] for r in merged}
+
+
+def test_names_and_words_are_not_moved_to_find_journal_versions(spark):
+    title = "Fast joins of large and skewed tables"
+    articles = spark.createDataFrame([("j1", f"{title} extended", ["A", "B"], "J", None), (None, title, ["A"], "J", None), ("j2", title, ["C"], "J", None)], ARTICLE_SCHEMA)
+    papers = spark.createDataFrame([("c1", title, ["B", "A"], "V", None, None)], INPROC_SCHEMA)
+    found = versions.journal_versions(articles, papers)
+    assert [tuple(r) for r in found.collect()] == [("c1", "j1", 7 / 8, 2)]
+    joined = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert joined and not any("author#" in line or "word#" in line for line in joined)
