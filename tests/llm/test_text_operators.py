@@ -110,6 +110,14 @@ def test_encoding_matches_a_public_tokenizer(spark):
         assert bytes(r.back).decode() == text
 
 
+def test_each_text_is_encoded_once(spark):
+    ranks = {bytes([b]): b for b in range(256)}
+    ids = byte_bpe.encode_documents(table(spark, [(1, "ab")]), ranks).select("ids", byte_bpe.decoder(ranks)("ids").alias("back"))
+    steps = ids._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("encode(coalesce(") == 1
+    assert [tuple(map(bytes, r)) for r in ids.collect()] == [(b"a\0\0\0b\0\0\0", b"ab")]
+
+
 def test_secrets(spark):
     # These credentials are made up for the test.
     identifier, secret = "AKIA" + "Q7" * 8, "aB3d" * 10
