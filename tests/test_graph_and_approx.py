@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import pubflow.jobs as jobs
+from pubflow.operators.graph import neighbour_lists
 from tests.support import data_root
 
 
@@ -118,3 +119,11 @@ def test_network_steps_get_numbers_in_the_order_of_names(spark):
     assert [names[k] for k in sorted(names)] == ["Ann", "Bo", "Cy"]
     assert sorted(sorted(names[k] for k in r["names"]) for r in teams.collect()) == [["Ann", "Bo"], ["Bo", "Cy"]]
     assert teams.select("group").distinct().count() == 2
+
+
+def test_neighbours_are_listed_by_node(spark):
+    links = [(a, 0) for a in range(1, 12_001)] + [(0, a) for a in range(1, 12_001)]
+    rows = neighbour_lists(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(rows) < 12_100
+    assert sorted((a, r.b) for r in rows for a in r.neighbours) == sorted(links)
+    assert neighbour_lists(spark.createDataFrame([], "a string, b string")).collect() == []
