@@ -118,6 +118,17 @@ def test_each_text_is_encoded_once(spark):
     assert [tuple(map(bytes, r)) for r in ids.collect()] == [(b"a\0\0\0b\0\0\0", b"ab")]
 
 
+def test_words_in_use_are_remembered_while_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 40)
+    own = byte_bpe.Encoder({bytes([b]): b for b in range(256)})
+    encoded, fold = [], own.fold
+    monkeypatch.setattr(own, "fold", lambda pieces: encoded.extend(pieces) or fold(pieces))
+    for k in range(100):
+        text = f"often {chr(97 + k // 26)}{chr(97 + k % 26)}"
+        assert own.encode([text]) == [np.frombuffer(text.encode(), np.uint8).astype("<u4").tobytes()]
+    assert encoded.count(b"often") == 1 and len(own.known) + len(own.earlier) <= 44
+
+
 def test_secrets(spark):
     # These credentials are made up for the test.
     identifier, secret = "AKIA" + "Q7" * 8, "aB3d" * 10
