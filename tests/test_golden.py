@@ -105,3 +105,22 @@ def test_pairs_of_few_long_lists_are_dealt_over_tasks(spark):
     held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == 3 * 1500 * 1499 // 2
     assert max(held) < 1.5 * TASK_PAIRS
+
+
+def test_partners_in_large_teams_are_counted_without_listing_their_pairs(spark):
+    from itertools import combinations
+
+    from pubflow.operators.pairs import LISTED, partner_counts
+
+    size = 4 * LISTED
+    teams = [(1, range(size)), (1, range(size - 9, 2 * size)), (2, range(size)), (1, [0, 1, 2 * size + 1]), (1, [0, 2 * size - 1]), (1, [0, 1]), (1, [5]), (2, [-1, -2])]
+    partners = {}
+    for decade, names in teams:
+        for a, b in combinations(names, 2):
+            partners.setdefault((decade, str(a)), set()).add(b)
+            partners.setdefault((decade, str(b)), set()).add(a)
+    rows = spark.createDataFrame([(d, [str(x) for x in names]) for d, names in teams], "decade int, names array<string>")
+    counts = partner_counts(rows, keep=["decade"])
+    assert {(r.decade, r.author): r.collaborators for r in counts.collect()} == {k: len(v) for k, v in partners.items()}
+    steps = counts._jdf.queryExecution().executedPlan().toString()
+    assert f"<= {LISTED}" in steps
